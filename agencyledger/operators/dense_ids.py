@@ -3,7 +3,8 @@
 A global ``row_number().over(orderBy(...))`` moves every row to one task, and
 ``monotonically_increasing_id`` is neither dense nor stable.  Instead the
 table is range-partitioned on the ordering key (Spark samples balanced
-bounds), rows are numbered inside each range, and each range adds the number
+bounds), the range of every row is written once to the shared checkpoint
+folder, rows are numbered inside each range, and each range adds the number
 of rows in all earlier ranges.  The per-range counts have one row per
 partition, so broadcasting them has a proven size bound.  Numbers depend only
 on the ordering, not on how the input happened to be partitioned.
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agencyledger.session import checkpoint_root
+
 
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -27,7 +30,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     order (end it with a unique column)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or _default_partitions(df)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id())
+    # Range bounds come from a sample of the input; an input produced by a
+    # shuffle has no stable row order, so the tagged ranges are checkpointed
+    # once and both the counts and the numbering read that same copy.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id()) \
+        .checkpoint(eager=True)
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__range",

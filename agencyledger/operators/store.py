@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
+
 LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -65,21 +67,33 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def write_together(self, frames: Mapping[str, DataFrame], tag: str | None = None,
-                       partition_by: Mapping[str, list[str]] | None = None) -> str:
-        """Write each frame to a new folder, then publish all in one commit."""
+                       partition_by: Mapping[str, list[str]] | None = None,
+                       spread_by: Mapping[str, list[str]] | None = None) -> str:
+        """Write each frame to a new folder, then publish all in one commit.
+
+        A partitioned table is first range-partitioned on its partition
+        columns, then ``spread_by`` columns, so each task writes a contiguous
+        run of partition values (few files) while one hot value can still
+        span several tasks.
+        """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         entries = []
         for table, df in frames.items():
             path = os.path.join(self.root, table, version)
-            writer = df.write.mode("errorifexists")
+            # Files become visible through the commit log, not the folder, so
+            # tasks may move their files in place (no serial job-commit renames).
+            writer = df.write.mode("errorifexists").option(COMMITTER_OPTION, "2")
             cols = (partition_by or {}).get(table)
             if cols:
-                writer = writer.partitionBy(*cols)
+                spread = (spread_by or {}).get(table, [])
+                writer = df.repartitionByRange(*[F.col(c) for c in cols + spread]) \
+                    .write.mode("errorifexists").option(COMMITTER_OPTION, "2").partitionBy(*cols)
             writer.parquet(path)
             entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
     def write(self, table: str, df: DataFrame, tag: str | None = None,
-              partition_by: list[str] | None = None) -> str:
-        return self.write_together({table: df}, tag, {table: partition_by} if partition_by else None)
+              partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> str:
+        return self.write_together({table: df}, tag, {table: partition_by} if partition_by else None,
+                                   {table: spread_by} if spread_by else None)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agencyledger.operators.joins import join_null_safe
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    smallest: bool = False) -> DataFrame:
@@ -33,10 +35,6 @@ def version_flags(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     rank = F.struct(*[F.col(c) for c in order])
     best = df.groupBy(*keys).agg(F.max(rank).alias("__best"))
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(best[k])
-        cond = term if cond is None else cond & term
-    joined = df.join(best, cond, "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         (F.struct(*[df[c] for c in order]) == F.col("__best")).alias(flag))
+    joined = join_null_safe(df, best, keys)
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.struct(*[F.col(c) for c in order]) == F.col("__best")).alias(flag))

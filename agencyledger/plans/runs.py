@@ -1,15 +1,160 @@
 """Runnable jobs: each reads the domain tables from folder ``base`` and
-returns the job's result.  These are the entry points a scheduler calls."""
+returns the job's result.  These are the entry points a scheduler calls;
+parameters default to the whole data span."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agencyledger.plans import reports
+from agencyledger.operators.store import TableStore
+from agencyledger.plans import loading, reports
+from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import Tables
 
 
+# -- reports -----------------------------------------------------------------
+
 def run_commission_statement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
     t = Tables(spark, base)
     return reports.commission_statement(t.credits, t.periods, t.transactions, t.brokers,
                                         t.assignments, period_names)
+
+
+def run_service_income_report(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.service_income_report(t.credits, t.periods, t.transactions, t.brokers,
+                                         t.assignments, period_names)
+
+
+def run_other_concepts_report(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.other_concepts_report(t.credits, t.periods, t.brokers, period_names)
+
+
+def run_daily_result_counts(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    return reports.daily_result_counts(run_commission_statement(spark, base, period_names))
+
+
+def run_daily_load_counts(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    return reports.daily_load_counts(Tables(spark, base).receipt_moves, start, end)
+
+
+def run_movement_mix(spark: SparkSession, base: str) -> DataFrame:
+    return reports.movement_mix(Tables(spark, base).receipt_moves)
+
+
+def run_commission_by_position_month(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.commission_by_position_month(t.credits, t.periods)
+
+
+def run_policy_receipt_balance(spark: SparkSession, base: str) -> DataFrame:
+    return reports.policy_receipt_balance(reports.current_receipts(Tables(spark, base).receipt_moves))
+
+
+def run_settlement_summary(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.settlement_summary(t.settlements, t.periods, period_names)
+
+
+def run_settlement_detail(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.settlement_detail(t.settlements, t.periods, period_names)
+
+
+def run_direct_channel_report(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    return reports.direct_channel_report(Tables(spark, base).transactions, start, end)
+
+
+def run_uncredited_transactions(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.uncredited_transactions(t.transactions, t.assignments, t.credits, start, end)
+
+
+def run_participant_directory(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    return reports.participant_directory(Tables(spark, base).brokers, day)
+
+
+def run_policy_trace(spark: SparkSession, base: str, policies=None) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.policy_trace(t.portfolio, t.portfolio_moves, t.receipt_moves, policies)
+
+
+def run_batch_inventory(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.batch_inventory({"receipt_moves": t.receipt_moves,
+                                    "portfolio_moves": t.portfolio_moves,
+                                    "transactions": t.transactions})
+
+
+# -- loading -----------------------------------------------------------------
+
+def run_derive_credit_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    d = loading.derive_credit_portfolio(Tables(spark, base).portfolio_moves)
+    return d.select("policy", "policy_year", "effect_on", "expires_on", "country", "broker", "subcode",
+                    "share", "bond", "active", "is_principal", "starts_on", "ends_on")
+
+
+def run_derive_surety_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    d = loading.derive_surety_portfolio(Tables(spark, base).portfolio_moves)
+    return d.select("policy", "bond", "modality", "submodality", "effect_on", "expires_on", "country",
+                    "broker", "subcode", "share", "policy_year", "active", "is_principal",
+                    "starts_on", "ends_on")
+
+
+def run_stage_transactions(spark: SparkSession, base: str) -> DataFrame:
+    staged = loading.stage_transactions(Tables(spark, base).transactions)
+    return staged.select("txn_id", "stage_id", "order_id", "line_no", "subline", "event_type",
+                         "already_staged", "stage_status", "batch_name")
+
+
+def run_stage_assignments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    staged = loading.stage_assignments(t.assignments, t.transactions)
+    return staged.select("txn_id", "position", "share", "order_id", "line_no", "subline", "event_type",
+                         "new_set_no")
+
+
+def run_assign_batches(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
+    moves = Tables(spark, base).receipt_moves.select("id", "data_date")
+    return loading.assign_batches(moves, ["data_date", "id"], size).select("id", "row_no", "batch_no")
+
+
+def run_parse_delimited_feed(spark: SparkSession, base: str) -> DataFrame:
+    lines = loading.receipt_lines(Tables(spark, base).receipt_moves)
+    parsed = loading.parse_delimited_feed(lines, loading.RECEIPT_LINE_LAYOUT)
+    return parsed.filter(F.col("reject_reason").isNull()).select(*[c for c, _ in loading.RECEIPT_LINE_LAYOUT])
+
+
+def run_clone_rate_plan(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return loading.clone_rate_plan(t.rate_plan, loading.positions_missing_plan(t.brokers, t.rate_plan))
+
+
+def run_ingest_receipt_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the receipt files in two arrivals (the first half of the data
+    dates, then every file again), exercising replay of already loaded files."""
+    feed = Tables(spark, base).receipt_moves
+    store = TableStore(spark, new_run_folder(spark, "ingest_receipt_feed"))
+    middle = feed.select(F.percentile_approx("data_date", 0.5).alias("m"))
+    loading.ingest_receipt_feed(store, feed.filter(F.col("data_date") <= middle.scalar()))
+    out = loading.ingest_receipt_feed(store, feed)["receipts_current"]
+    return out.select("id", "operation_code", "bond", "receipt_no", "move_no",
+                      "levy_code", "risk_code", "move_type", "amount", "data_date", "batch_name", "status")
+
+
+def run_ingest_portfolio_moves(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the movement feed, then load its first half of batches again."""
+    feed = Tables(spark, base).portfolio_moves
+    store = TableStore(spark, new_run_folder(spark, "ingest_portfolio_moves"))
+    loading.ingest_portfolio_moves(store, feed)
+    middle = feed.select(F.percentile_approx("data_date", 0.5).alias("m"))
+    out = loading.ingest_portfolio_moves(store, feed.filter(F.col("data_date") <= middle.scalar()))
+    return out.select("policy", "line", "data_date", "move_type", "bond", "policy_year", "effect_on",
+                      "broker", "batch_name", "created_at", "late")
+
+
+def run_archive_receipt_versions(spark: SparkSession, base: str, run_id: int = 1) -> DataFrame:
+    store = TableStore(spark, new_run_folder(spark, "archive_receipt_versions"))
+    return loading.archive_receipt_versions(store, Tables(spark, base).receipt_moves, run_id)
