@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import loading, reports
+from agencyledger.plans import audits, identity_checks, loading, reports
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import Tables
 
@@ -158,3 +158,84 @@ def run_ingest_portfolio_moves(spark: SparkSession, base: str) -> DataFrame:
 def run_archive_receipt_versions(spark: SparkSession, base: str, run_id: int = 1) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "archive_receipt_versions"))
     return loading.archive_receipt_versions(store, Tables(spark, base).receipt_moves, run_id)
+
+
+# -- audits ------------------------------------------------------------------
+
+def run_unknown_portfolio_brokers(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    t = Tables(spark, base)
+    return audits.unknown_portfolio_brokers(t.portfolio, t.brokers, day)
+
+
+def run_unknown_assigned_positions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return audits.unknown_assigned_positions(t.transactions, t.assignments, t.brokers)
+
+
+def run_reconcile_settlement_totals(spark: SparkSession, base: str) -> DataFrame:
+    return audits.reconcile_totals(Tables(spark, base).settlements)
+
+
+def run_duplicate_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    d = audits.duplicate_portfolio(Tables(spark, base).portfolio)
+    return d.select("product", "policy", "bond", "policy_year", "broker", "subcode", "active", "effect_on")
+
+
+def run_subcode_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    d = audits.subcode_conflicts(Tables(spark, base).portfolio)
+    return d.select("policy", "policy_year", "broker", "subcode", "active")
+
+
+def run_orphan_renewals(spark: SparkSession, base: str, since="2023-01-01") -> DataFrame:
+    t = Tables(spark, base)
+    return audits.orphan_renewals(t.portfolio_moves, t.portfolio, since)
+
+
+def run_sole_broker_not_principal(spark: SparkSession, base: str) -> DataFrame:
+    d = audits.sole_broker_not_principal(Tables(spark, base).portfolio)
+    return d.select("policy", "bond", "policy_year", "broker", "subcode", "is_principal", "active")
+
+
+def run_brokers_without_plan(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    t = Tables(spark, base)
+    return audits.brokers_without_plan(t.brokers, t.rate_plan, day)
+
+
+def run_future_mediations(spark: SparkSession, base: str) -> DataFrame:
+    d = audits.future_mediations(Tables(spark, base).portfolio)
+    return d.select("policy", "policy_year", "broker", "starts_on", "expires_on")
+
+
+def run_table_diff(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    cols = ["policy", "bond", "policy_year", "broker", "subcode"]
+    derived = loading.derive_credit_portfolio(t.portfolio_moves).select(*cols).unionByName(
+        loading.derive_surety_portfolio(t.portfolio_moves).select(*cols))
+    return audits.table_diff(t.portfolio, derived, cols)
+
+
+def run_diagnose_unmatched_receipts(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, base)
+    return audits.diagnose_unmatched(t.receipt_moves, t.portfolio, start, end)
+
+
+# -- identifier quality ------------------------------------------------------
+
+def run_audit_personal_ids(spark: SparkSession, base: str) -> DataFrame:
+    return identity_checks.audit_personal_ids(Tables(spark, base).brokers)
+
+
+def run_audit_company_ids(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return identity_checks.audit_company_ids(t.brokers, t.portfolio)
+
+
+def run_audit_bank_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return identity_checks.audit_bank_accounts(Tables(spark, base).brokers)
+
+
+def run_id_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return identity_checks.id_quality_summary(identity_checks.audit_personal_ids(t.brokers),
+                                              identity_checks.audit_company_ids(t.brokers, t.portfolio),
+                                              identity_checks.audit_bank_accounts(t.brokers))
