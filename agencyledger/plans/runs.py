@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import audits, identity_checks, loading, reports
+from agencyledger.plans import audits, identity_checks, loading, lookups, reports
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import Tables
 
@@ -239,3 +239,73 @@ def run_id_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     return identity_checks.id_quality_summary(identity_checks.audit_personal_ids(t.brokers),
                                               identity_checks.audit_company_ids(t.brokers, t.portfolio),
                                               identity_checks.audit_bank_accounts(t.brokers))
+
+
+# -- lookups and hierarchy -----------------------------------------------------
+
+def run_brokers_as_of(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    b = lookups.brokers_as_of(Tables(spark, base).brokers, day)
+    return b.select("version_id", "position_id", "position", "title", "valid_from", "valid_to")
+
+
+def run_as_of_position(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.as_of_position(t.credits, t.periods, t.brokers)
+
+
+def run_rate_candidates(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    req = t.portfolio.select(F.concat(F.col("broker"), F.lit("-"), F.col("subcode")).alias("position"),
+                             "product", F.col("effect_on").alias("as_of"))
+    return lookups.rate_candidates(req, t.rate_plan).drop("valid_from")
+
+
+def run_resolve_rate(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.resolve_rate(t.portfolio, t.rate_plan)
+
+
+def run_position_by_tax_id(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    return lookups.position_by_tax_id(Tables(spark, base).brokers, day)
+
+
+def run_position_by_code(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.position_by_code(t.assignments, t.transactions, t.brokers)
+
+
+def run_manager_chain(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    return lookups.manager_chain(Tables(spark, base).brokers, day)
+
+
+def run_business_unit_of(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.business_unit_of(t.assignments, t.brokers, day)
+
+
+def run_run_cutoff(spark: SparkSession, base: str, now="2025-06-30 00:00:00", variant="first") -> DataFrame:
+    import datetime as dt
+    now_value = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
+    return lookups.run_cutoff(Tables(spark, base).pay_runs, now_value, variant)
+
+
+def run_find_pay_runs(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.find_pay_runs(t.pay_runs, t.periods, period_names)
+
+
+def run_enrich_runs(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.enrich_runs(t.pay_runs, t.periods)
+
+
+def run_redirect_collector(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lookups.redirect_collector(lookups.position_by_code(t.assignments, t.transactions, t.brokers), t.brokers)
+
+
+def run_related_position(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """Children of every position named in the assignments."""
+    t = Tables(spark, base)
+    return lookups.related_position(t.assignments.select(F.col("position").alias("parent_position")),
+                                    t.brokers, day)
