@@ -11,6 +11,7 @@ from agencyledger.operators.store import TableStore
 from agencyledger.plans import audits, identity_checks, loading, lookups, reports
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import Tables
+from agencyledger.streaming import load_control
 
 
 # -- reports -----------------------------------------------------------------
@@ -309,3 +310,9 @@ def run_related_position(spark: SparkSession, base: str, day="2024-06-30") -> Da
     t = Tables(spark, base)
     return lookups.related_position(t.assignments.select(F.col("position").alias("parent_position")),
                                     t.brokers, day)
+
+
+# -- load control --------------------------------------------------------------
+
+def run_load_readiness(spark: SparkSession, base: str) -> DataFrame:
+    return load_control.load_readiness(Tables(spark, base).file_arrivals)

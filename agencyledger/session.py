@@ -82,3 +82,25 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of a writing job."""
     return os.path.join(warehouse_root(spark), job, uuid.uuid4().hex)
+
+
+_SHIPPED_CONF = "spark.agencyledger.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python on executors (the streaming state machine) need the
+    package there; it is zipped into the shared folder and added with
+    ``addPyFile``, the same as ``--py-files`` on submission.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "pyfiles", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "agencyledger"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="agencyledger")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, archive)
