@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import audits, identity_checks, loading, lookups, reports
+from agencyledger.plans import audits, identity_checks, loading, lookups, maintenance, reports
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -316,3 +316,79 @@ def run_related_position(spark: SparkSession, base: str, day="2024-06-30") -> Da
 
 def run_load_readiness(spark: SparkSession, base: str) -> DataFrame:
     return load_control.load_readiness(Tables(spark, base).file_arrivals)
+
+
+# -- table maintenance ---------------------------------------------------------
+
+PORTFOLIO_KEY_COLUMNS = ["policy", "bond", "policy_year", "broker", "subcode", "active"]
+
+
+def run_snapshot_table(spark: SparkSession, base: str, table: str = "portfolio", day=None) -> DataFrame:
+    import datetime as dt
+    day = day or dt.date.today().isoformat()
+    store = TableStore(spark, new_run_folder(spark, "snapshots"))
+    copy = maintenance.snapshot_table(store, table, getattr(Tables(spark, base), table), day)
+    return copy.select(*PORTFOLIO_KEY_COLUMNS) if table == "portfolio" else copy
+
+
+def run_restore_snapshot(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    """Keep a copy of the portfolio, publish a later change (lines whose
+    mediation starts after expiry deactivated), then restore the copy."""
+    portfolio = Tables(spark, base).portfolio
+    store = TableStore(spark, new_run_folder(spark, "snapshots"))
+    maintenance.snapshot_table(store, "portfolio", portfolio, day)
+    changed = maintenance.update_where(portfolio, (F.col("line") == "CREDITO") & (F.col("starts_on") > F.col("expires_on")),
+                                       {"active": 0}, user="audit")
+    store.write("portfolio", changed)
+    return maintenance.restore_snapshot(store, "portfolio", day).select(*PORTFOLIO_KEY_COLUMNS)
+
+
+def run_purge_batches(spark: SparkSession, base: str, pattern="REC_202401%", start=None, end=None) -> DataFrame:
+    store = TableStore(spark, new_run_folder(spark, "purge_batches"))
+    kept = maintenance.purge_batches(Tables(spark, base).receipt_moves, pattern, start, end)
+    store.write("receipt_moves", kept)
+    return store.read("receipt_moves").select("id", "batch_name", "data_date")
+
+
+def run_cascade_delete_settlement(spark: SparkSession, base: str, period_name="Diciembre 2024",
+                                  since="2024-12-26 00:00:00") -> DataFrame:
+    import datetime as dt
+    t = Tables(spark, base)
+    when = dt.datetime.fromisoformat(since) if isinstance(since, str) else since
+    remaining, removed = maintenance.cascade_delete_settlement(t.settlements, t.periods, period_name, when)
+    store = TableStore(spark, new_run_folder(spark, "cascade_delete_settlement"))
+    store.write_together({"settlements": remaining, "removed_settlements": removed})
+    return store.read("settlements").select("settlement_id", F.size("lines").cast("int").alias("lines"))
+
+
+def run_collected_before_issued(spark: SparkSession, base: str) -> DataFrame:
+    moves = Tables(spark, base).receipt_moves
+    held = audits.collected_before_issued(moves)
+    store = TableStore(spark, new_run_folder(spark, "collected_before_issued"))
+    store.write("receipt_moves", maintenance.hold_to_pending(moves, held))
+    fixed = store.read("receipt_moves").select("id", F.col("status").alias("new_status"))
+    return held.select("id", "operation_code", "receipt_no", "move_no", "status").join(fixed, "id")
+
+
+def _latest_live_period(periods: DataFrame) -> str:
+    return periods.filter(F.col("removed_on") == F.lit(__import__("datetime").date(2200, 1, 1))) \
+        .orderBy(F.col("starts_on").desc()).select("name").first()["name"]
+
+
+def run_materialize_period(spark: SparkSession, base: str, period_name=None) -> DataFrame:
+    t = Tables(spark, base)
+    name = period_name or _latest_live_period(t.periods)
+    rows = reports.commission_statement_lineage(t.credits, t.periods, t.transactions, t.brokers,
+                                                t.assignments, [name])
+    path = new_run_folder(spark, "monthly_statement")
+    maintenance.materialize_period(rows, path)
+    back = spark.read.parquet(path).filter(F.col("period_name") == name)
+    return back.select("period_name", "credit_id", "txn_id", "position_id", "commission_type",
+                       "premium", "rate", "commission")
+
+
+def run_export_commission_statement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    statement = run_commission_statement(spark, base, period_names)
+    path = new_run_folder(spark, "statement_export")
+    maintenance.write_export(maintenance.export_statement(statement), path)
+    return maintenance.read_export(spark, path).select(*maintenance.EXPORT_COLUMNS)
