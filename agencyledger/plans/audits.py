@@ -148,6 +148,15 @@ def unregistered_transfers(moves: DataFrame, classifier: DataFrame,
 
 def diagnose_unmatched(receipt_moves: DataFrame, portfolio: DataFrame, start=None, end=None) -> DataFrame:
     """First applicable reason why each ``NO_CARTERA`` receipt found no
+    portfolio line: ``id``, ``operation_code``, ``branch`` (the receipt's
+    country), ``reason`` and ``portfolio_effect_on``."""
+    return diagnose_unmatched_detail(receipt_moves, portfolio, start, end).select(*DIAGNOSIS_COLUMNS)
+
+
+def diagnose_unmatched_detail(receipt_moves: DataFrame, portfolio: DataFrame, start=None,
+                              end=None) -> DataFrame:
+    """The diagnosis with the receipt's policy, policy year, bond, branch
+    and effect date kept for the repair.  First applicable reason why each ``NO_CARTERA`` receipt found no
     portfolio line.
 
     Credit receipts match on policy and policy year; surety receipts
@@ -177,6 +186,10 @@ def diagnose_unmatched(receipt_moves: DataFrame, portfolio: DataFrame, start=Non
         .otherwise(MANUAL_REVIEW)
     surety_reason = F.when(~found, NO_POLICY).when(date_differs, DATE_MISMATCH).otherwise(MANUAL_REVIEW)
     cols = ["id", "operation_code", F.col("country").cast("string").alias("branch"), "reason",
-            F.col("p_effect_on").alias("portfolio_effect_on")]
+            F.col("p_effect_on").alias("portfolio_effect_on"), "policy", "policy_year", "bond", "is_surety",
+            "effect_on"]
     return credit.withColumn("reason", credit_reason).select(*cols).unionByName(
         surety.withColumn("reason", surety_reason).select(*cols))
+
+
+DIAGNOSIS_COLUMNS = ["id", "operation_code", "branch", "reason", "portfolio_effect_on"]

@@ -302,3 +302,55 @@ def fallback_managers(requests: DataFrame, brokers: DataFrame, day) -> DataFrame
         F.when(mask1 & F.col("company_code").isNotNull(), F.lit(MEDIATION_COMPANY_TITLE)).alias("manager3_title"),
         F.when(mask1, F.col("agency_position")).alias("manager2"),
         F.when(mask1 & F.col("agency_code").isNotNull(), F.lit(MEDIATION_AGENCY_TITLE)).alias("manager2_title"))
+
+
+def gate_by_flag(requests: DataFrame, flags: DataFrame) -> DataFrame:
+    """Effective on/off flag of each named load on its day.
+
+    ``requests`` has ``name`` and ``day``; ``flags`` holds flag versions
+    (``name``, ``flag``, ``valid_from``, ``valid_to``, ``removed_on``).  The
+    live version valid on the day decides (the latest ``valid_from`` when
+    several overlap); no version means off.  ``open`` says whether the load
+    may proceed.
+    """
+    resolved = resolve_requests(requests.select("name", "day"), flags, [("name", "name")], "day",
+                                ["flag"], order=["valid_from"], condition=version_condition)
+    return requests.join(resolved, ["name", "day"], "left").select(
+        "name", "day", F.coalesce(F.col("flag"), F.lit(0)).cast("int").alias("flag"),
+        (F.coalesce(F.col("flag"), F.lit(0)) == 1).alias("open"))
+
+
+def resolve_product(requests: DataFrame, classifiers: DataFrame, products: DataFrame) -> DataFrame:
+    """Product id of each request from its line code and three attributes.
+
+    ``requests``: ``line_code``, ``fund``, ``plan``, ``subplan``, ``as_of``.
+    A classifier matches when its id starts with the line code, its product
+    attributes equal the request's (an empty request attribute also matches
+    a NULL attribute), and both the classifier and its product row are live
+    and valid on ``as_of``.  The request's candidates are counted: one gives
+    ``ok`` and the id, none ``missing``, several ``ambiguous``.  Classifiers
+    are joined by their 2-character line prefix, so the match keeps an
+    equality key; line codes must have that length.
+    """
+    req = requests.select("line_code", "fund", "plan", "subplan", "as_of").distinct()
+    cl = classifiers.filter(is_live()).select(
+        F.col("classifier_id"), F.substring("classifier_id", 1, 2).alias("__prefix"),
+        F.col("valid_from").alias("c_from"), F.col("valid_to").alias("c_to"), "classifier_key")
+    pr = products.filter(is_live()).select("classifier_key", "fund", "plan", "subplan",
+                                           F.col("valid_from").alias("p_from"), F.col("valid_to").alias("p_to"))
+    cat = cl.join(pr, "classifier_key")
+
+    def attr(name: str) -> Column:
+        r, p = req[name], cat[name]
+        return (p == r) | ((F.length(r) == 0) & p.isNull())
+
+    joined = req.join(cat, (F.substring(req["line_code"], 1, 2) == cat["__prefix"])
+                      & cat["classifier_id"].startswith(req["line_code"])
+                      & attr("fund") & attr("plan") & attr("subplan")
+                      & (cat["c_from"] <= req["as_of"]) & (req["as_of"] < cat["c_to"])
+                      & (cat["p_from"] <= req["as_of"]) & (req["as_of"] < cat["p_to"]), "left")
+    agg = joined.groupBy(req["line_code"], req["fund"], req["plan"], req["subplan"], req["as_of"]).agg(
+        F.count(cat["classifier_id"]).alias("match_count"), F.max(cat["classifier_id"]).alias("product_id"))
+    return agg.withColumn("match_status", match_status()).select(
+        "line_code", "fund", "plan", "subplan", "as_of",
+        F.when(F.col("match_status") == OK, F.col("product_id")).alias("product_id"), "match_status")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import audits, identity_checks, loading, lookups, maintenance, reports
-from agencyledger.session import new_run_folder
+from agencyledger.plans import audits, close, identity_checks, loading, lookups, maintenance, points, repair, reports
+from agencyledger.session import checkpoint_root, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
 
@@ -392,3 +392,44 @@ def run_export_commission_statement(spark: SparkSession, base: str, period_names
     path = new_run_folder(spark, "statement_export")
     maintenance.write_export(maintenance.export_statement(statement), path)
     return maintenance.read_export(spark, path).select(*maintenance.EXPORT_COLUMNS)
+
+
+# -- points ----------------------------------------------------------------------
+
+def run_rolling_points(spark: SparkSession, base: str) -> DataFrame:
+    """Six- and eighteen-month points; planned cancellations come from the
+    policy movement feed.  No legacy-points table is delivered, so legacy
+    points count 0."""
+    t = Tables(spark, base)
+    return points.rolling_points(t.credits, t.periods, t.brokers, t.portfolio_moves)
+
+
+def run_repair_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """The changes a repair makes for every unmatched receipt of the data."""
+    t = Tables(spark, base)
+    checkpoint_root(spark)
+    diagnosis = audits.diagnose_unmatched_detail(t.receipt_moves, t.portfolio).checkpoint()
+    _, changes = repair.repair_portfolio(t.portfolio, diagnosis, t.portfolio_moves)
+    return changes
+
+
+def run_month_end_close(spark: SparkSession, base: str, period_name=None, start=None, end=None) -> DataFrame:
+    t = Tables(spark, base)
+    name = period_name or _latest_live_period(t.periods)
+    store = TableStore(spark, new_run_folder(spark, "month_end_close"))
+    return close.month_end_close(store, new_run_folder(spark, "monthly_statement"), t.receipt_moves, t.portfolio,
+                                 t.portfolio_moves, t.credits, t.periods, t.transactions, t.brokers,
+                                 t.assignments, name, start, end)
+
+
+def run_fallback_managers(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """Fallback managers of assigned positions whose manager chain is missing
+    on ``day``: the assignment's broker code names the mediation company, its
+    sub-code the agency."""
+    t = Tables(spark, base)
+    units = lookups.business_unit_of(t.assignments, t.brokers, day).filter(F.col("match_status") == "ok")
+    chain = lookups.manager_chain(t.brokers, day).select("position_id", "manager1_id")
+    missing = units.join(chain, "position_id", "left").filter(F.col("manager1_id").isNull())
+    requests = t.assignments.join(missing.select("position", "unit_mask"), "position").select(
+        "unit_mask", F.col("broker").alias("company_code"), F.col("subcode").alias("agency_code"))
+    return lookups.fallback_managers(requests, t.brokers, day)
