@@ -267,16 +267,21 @@ def dedupe_policy_moves(moves: DataFrame) -> DataFrame:
 
 def ingest_portfolio_moves(store: TableStore, feed: DataFrame) -> DataFrame:
     """Merge a policy movement feed into the movement table, partitioned by
-    data date.  Loading the same batch again changes nothing."""
+    data date.  Loading batches already loaded changes nothing and writes
+    nothing: a new version is published only when the merged table holds a
+    row the current one does not."""
     spark = feed.sparkSession
     path = store.find("policy_moves")
+    schema = T.StructType(feed.schema.fields + [T.StructField("late", T.BooleanType())])
     if path:
-        existing = spark.read.schema(feed.schema.add("late", T.BooleanType())).parquet(path).drop("late")
-        feed = existing.unionByName(feed)
-    table = dedupe_policy_moves(feed)
+        existing = spark.read.schema(schema).parquet(path)
+        table = dedupe_policy_moves(existing.drop("late").unionByName(feed))
+        if table.select(*existing.columns).exceptAll(existing).isEmpty():
+            return existing
+    else:
+        table = dedupe_policy_moves(feed)
     store.write("policy_moves", table, partition_by=["data_date"], spread_by=["policy", "created_at"])
-    schema = table.schema
-    return spark.read.schema(schema).parquet(store.find("policy_moves"))
+    return spark.read.schema(table.schema).parquet(store.find("policy_moves"))
 
 
 def archive_receipt_versions(store: TableStore, receipt_moves: DataFrame, run_id: int) -> DataFrame:

@@ -272,12 +272,8 @@ def batch_inventory(tables: dict[str, DataFrame]) -> DataFrame:
 
 def current_receipts(receipt_moves: DataFrame) -> DataFrame:
     """Latest version (latest data_date, then highest id) per movement key;
-    rows without an operation code are excluded."""
+    rows without an operation code are excluded.  Every input column is
+    carried through the aggregate, so select only the needed ones first."""
     from agencyledger.plans.loading import RECEIPT_KEY
     keyed = receipt_moves.filter(F.col("operation_code").isNotNull())
     return latest_per_key(keyed, RECEIPT_KEY, ["data_date", "id"])
-
-
-def statement_is_live(periods: DataFrame) -> DataFrame:
-    """Live period rows (helper for callers that need the calendar)."""
-    return periods.filter(is_live())

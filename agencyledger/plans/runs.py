@@ -51,7 +51,8 @@ def run_commission_by_position_month(spark: SparkSession, base: str) -> DataFram
 
 
 def run_policy_receipt_balance(spark: SparkSession, base: str) -> DataFrame:
-    return reports.policy_receipt_balance(reports.current_receipts(Tables(spark, base).receipt_moves))
+    moves = Tables(spark, base).receipt_moves.select(*loading.RECEIPT_KEY, "id", "amount", "data_date")
+    return reports.policy_receipt_balance(reports.current_receipts(moves))
 
 
 def run_settlement_summary(spark: SparkSession, base: str, period_names=None) -> DataFrame:
