@@ -28,7 +28,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("tag", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("mode", T.StringType()),
 ])
+REPLACE, APPEND = "replace", "append"
 
 
 class TableStore:
@@ -48,27 +50,42 @@ class TableStore:
                 return None
             raise
 
-    def find(self, table: str, tag: str | None = None) -> str | None:
-        """Path of the latest committed version of ``table`` (with ``tag``)."""
+    def _commits(self, table: str, tag: str | None) -> list:
         log = self._log()
         if log is None:
-            return None
+            return []
         rows = log.filter(F.col("table_name") == table)
         if tag is not None:
             rows = rows.filter(F.col("tag") == tag)
-        latest = rows.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path").first()
-        return None if latest is None else latest["path"]
+        # One row per commit of one table: a short list, read on the driver.
+        return rows.orderBy("committed_at", "version").select("path", "mode").collect()
+
+    def paths(self, table: str, tag: str | None = None) -> list[str]:
+        """Folders of the current version: the latest replacing commit and
+        every append after it."""
+        current: list[str] = []
+        for row in self._commits(table, tag):
+            if row["mode"] == APPEND and current:
+                current.append(row["path"])
+            else:
+                current = [row["path"]]
+        return current
+
+    def find(self, table: str, tag: str | None = None) -> str | None:
+        """Folder of the latest replacing commit of ``table`` (with ``tag``)."""
+        found = self.paths(table, tag)
+        return found[0] if found else None
 
     def read(self, table: str, tag: str | None = None) -> DataFrame:
-        path = self.find(table, tag)
-        if path is None:
+        found = self.paths(table, tag)
+        if not found:
             raise FileNotFoundError(f"no committed version of {table!r}" + (f" tagged {tag!r}" if tag else ""))
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*found)
 
     # -- writing -----------------------------------------------------------
     def write_together(self, frames: Mapping[str, DataFrame], tag: str | None = None,
                        partition_by: Mapping[str, list[str]] | None = None,
-                       spread_by: Mapping[str, list[str]] | None = None) -> str:
+                       spread_by: Mapping[str, list[str]] | None = None, mode: str = REPLACE) -> str:
         """Write each frame to a new folder, then publish all in one commit.
 
         A partitioned table is first range-partitioned on its partition
@@ -89,10 +106,15 @@ class TableStore:
                 writer = df.repartitionByRange(*[F.col(c) for c in cols + spread]) \
                     .write.mode("errorifexists").option(COMMITTER_OPTION, "2").partitionBy(*cols)
             writer.parquet(path)
-            entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+            entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), mode))
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
+    def append(self, table: str, rows: DataFrame, tag: str | None = None) -> str:
+        """Add ``rows`` to the current version of ``table`` (or start it)."""
+        mode = APPEND if self.paths(table, tag) else REPLACE
+        return self.write_together({table: rows}, tag, mode=mode)
+
     def write(self, table: str, df: DataFrame, tag: str | None = None,
               partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> str:
         return self.write_together({table: df}, tag, {table: partition_by} if partition_by else None,

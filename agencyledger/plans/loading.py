@@ -9,7 +9,7 @@ set numbers from a per-key offset plus the row's place in a global order.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,9 @@ STAGING_KEY = ["order_id", "line_no", "subline", "event_type"]
 # arrive in several batches at different times.
 FEED_LINEAGE = ["batch_name", "created_at"]
 
-# Stage statuses of staged rows.
-STAGE_ERROR, STAGE_OK, STAGE_DUPLICATE = 1, 3, 4
+# Stage statuses of staged rows, and pre-stage statuses of feed rows.
+STAGE_LOADING, STAGE_ERROR, STAGE_OK, STAGE_DUPLICATE = 0, 1, 3, 4
+PRESTAGE_LOADING, PRESTAGE_OK, PRESTAGE_ERROR = 1, 2, 3
 
 
 # -- delimited feeds ---------------------------------------------------------
@@ -132,6 +133,29 @@ def flag_existing(rows: DataFrame, existing: DataFrame, keys: Sequence[str] = ST
     return rows.join(known, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def allocate_ids(rows: DataFrame, order: Sequence[str], name: str, *existing: DataFrame) -> DataFrame:
+    """Dense new ids after the highest ``name`` of the ``existing`` tables (0
+    when they are empty), numbered in ``order``."""
+    top = F.lit(0).cast("bigint")
+    for table in existing:
+        top = F.greatest(top, F.coalesce(table.select(F.max(name)).scalar(), F.lit(0)).cast("bigint"))
+    return number_rows(rows, order, name, start=top)
+
+
+def route_rejects(rows: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected): a row breaking any rule is rejected with every
+    broken rule's name in ``reasons``, pre-stage status 3 and stage status 1;
+    accepted rows carry pre-stage status 2 and stage status 0."""
+    broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason))
+                                for reason, cond in rules.items()]), lambda x: x.isNotNull())
+    flagged = rows.withColumn("reasons", broken)
+    accepted = flagged.filter(F.size("reasons") == 0).drop("reasons") \
+        .withColumn("prestage_status", F.lit(PRESTAGE_OK)).withColumn("stage_status", F.lit(STAGE_LOADING))
+    rejected = flagged.filter(F.size("reasons") > 0) \
+        .withColumn("prestage_status", F.lit(PRESTAGE_ERROR)).withColumn("stage_status", F.lit(STAGE_ERROR))
+    return accepted, rejected
+
+
 def assign_batches(df: DataFrame, order: Sequence[str], size: int = 1000) -> DataFrame:
     """Number rows 1..N in ``order`` and cut them into batches of ``size``."""
     numbered = number_rows(df, order, "row_no")

@@ -232,3 +232,45 @@ def access_audit(access_log: DataFrame, admin_user, since=None, n: int = 100) ->
     if since is not None:
         rows = rows.filter(F.col("at") >= F.lit(since).cast("timestamp_ntz"))
     return rows.orderBy(F.col("at").desc(), F.col("user_id").asc(), F.col("event_type").asc()).limit(n)
+
+
+# -- schema and row-set changes ------------------------------------------------
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` in ``schema``'s column order and types; missing columns NULL."""
+    present = set(rows.columns)
+    return rows.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
+def append_rows(store: TableStore, table: str, rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Append ``rows`` (conformed to ``schema`` when given) to ``table`` as one
+    more committed folder; returns the table after the append."""
+    store.append(table, conform(rows, schema) if schema is not None else rows)
+    return store.read(table)
+
+
+def migrate_schema(df: DataFrame, add: Mapping[str, T.DataType] | None = None,
+                   drop: Sequence[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Next table state after adding (NULL) columns, dropping and renaming."""
+    out = df
+    if add:
+        out = out.withColumns({name: F.lit(None).cast(dtype) for name, dtype in add.items()})
+    if drop:
+        out = out.drop(*drop)
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    return out
+
+
+def replace_by_key(df: DataFrame, incoming: DataFrame, keys: Sequence[str], scope: Column | None = None) -> DataFrame:
+    """Rows whose key is being reloaded are removed (within ``scope`` when
+    given), then the incoming rows are added."""
+    reloaded = incoming.select(*keys).distinct()
+    if scope is None:
+        kept = df.join(reloaded, list(keys), "left_anti")
+    else:
+        marked = df.join(reloaded.withColumn("__reloaded", F.lit(True)), list(keys), "left")
+        kept = marked.filter(~(F.coalesce(F.col("__reloaded"), F.lit(False)) & F.coalesce(scope, F.lit(False)))) \
+            .drop("__reloaded")
+    return kept.select(*df.columns).unionByName(conform(incoming, df.schema))

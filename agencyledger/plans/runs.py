@@ -106,16 +106,25 @@ def run_derive_surety_portfolio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stage_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Stage every transaction into an empty staged table (rejects stay, with
+    their status) and return what the table holds."""
+    store = TableStore(spark, new_run_folder(spark, "staging"))
     staged = loading.stage_transactions(Tables(spark, base).transactions)
-    return staged.select("txn_id", "stage_id", "order_id", "line_no", "subline", "event_type",
-                         "already_staged", "stage_status", "batch_name")
+    maintenance.append_rows(store, "staged_transactions", staged)
+    return store.read("staged_transactions").select(
+        "txn_id", "stage_id", "order_id", "line_no", "subline", "event_type", "already_staged", "stage_status",
+        "batch_name")
 
 
 def run_stage_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """Number every assignment against an empty staged table, append them and
+    return what the table holds."""
     t = Tables(spark, base)
+    store = TableStore(spark, new_run_folder(spark, "staging"))
     staged = loading.stage_assignments(t.assignments, t.transactions)
-    return staged.select("txn_id", "position", "share", "order_id", "line_no", "subline", "event_type",
-                         "new_set_no")
+    maintenance.append_rows(store, "staged_assignments", staged)
+    return store.read("staged_assignments").select(
+        "txn_id", "position", "share", "order_id", "line_no", "subline", "event_type", "new_set_no")
 
 
 def run_assign_batches(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
@@ -124,14 +133,32 @@ def run_assign_batches(spark: SparkSession, base: str, size: int = 1000) -> Data
 
 
 def run_parse_delimited_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the receipt lines; accepted and rejected lines (with their
+    reason) are published together, and the accepted ones returned."""
     lines = loading.receipt_lines(Tables(spark, base).receipt_moves)
     parsed = loading.parse_delimited_feed(lines, loading.RECEIPT_LINE_LAYOUT)
-    return parsed.filter(F.col("reject_reason").isNull()).select(*[c for c, _ in loading.RECEIPT_LINE_LAYOUT])
+    store = TableStore(spark, new_run_folder(spark, "parsed_receipts"))
+    store.write_together({"accepted": parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
+                          "rejected": parsed.filter(F.col("reject_reason").isNotNull())})
+    return store.read("accepted").select(*[c for c, _ in loading.RECEIPT_LINE_LAYOUT])
 
 
 def run_clone_rate_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the principal office's plan to sub-code positions that have none,
+    appended to a copy of the plan with new ids after the highest one."""
+    import datetime as dt
     t = Tables(spark, base)
-    return loading.clone_rate_plan(t.rate_plan, loading.positions_missing_plan(t.brokers, t.rate_plan))
+    added = loading.clone_rate_plan(t.rate_plan, loading.positions_missing_plan(t.brokers, t.rate_plan))
+    store = TableStore(spark, new_run_folder(spark, "rate_plan"))
+    store.write("rate_plan", t.rate_plan)
+    now = dt.datetime.now().replace(microsecond=0)
+    new_rows = loading.allocate_ids(added, ["position", "product", "valid_from", "valid_to", "new_rate",
+                                            "renewal_rate", "product_name", "line"], "plan_id", t.rate_plan) \
+        .withColumns({"created_at": F.lit(now).cast("timestamp_ntz"), "modified_at": F.lit(now).cast("timestamp_ntz"),
+                      "modified_by": F.lit("plan_copy"), "source": F.lit("copied from the principal office")})
+    plan = maintenance.append_rows(store, "rate_plan", new_rows, t.rate_plan.schema)
+    return plan.filter(F.col("modified_by") == "plan_copy").select(
+        "position", "product", "product_name", "line", "valid_from", "valid_to", "new_rate", "renewal_rate")
 
 
 def run_ingest_receipt_feed(spark: SparkSession, base: str) -> DataFrame:

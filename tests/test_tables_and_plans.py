@@ -106,3 +106,36 @@ def test_statement_scan_prunes_columns_and_pushes_filters(spark, sf0001):
         or any("credit_id" in line for line in credits_scan)
     # The period name filter reaches the calendar scan.
     assert "EqualTo(name,Junio 2024)" in plan or "In(name, [Junio 2024])" in plan
+
+
+def test_append_adds_a_folder_without_rewriting(spark, workdir):
+    store = TableStore(spark, workdir)
+    first = spark.createDataFrame([(1, "a")], "id long, v string")
+    store.write("t", first)
+    base_path = store.find("t")
+    after = maintenance.append_rows(store, "t", spark.createDataFrame([("b", 2)], "v string, id long"), first.schema)
+    assert sorted(tuple(r) for r in after.collect()) == [(1, "a"), (2, "b")]
+    assert store.find("t") == base_path and len(store.paths("t")) == 2
+    store.write("t", first)
+    assert store.read("t").count() == 1
+
+
+def test_replace_by_key_and_migrate(spark):
+    df = spark.createDataFrame([(1, "a", 10), (1, "b", 11), (2, "a", 12)], "k long, s string, v int")
+    incoming = spark.createDataFrame([(1, "a", 99)], "k long, s string, v int")
+    out = sorted(tuple(r) for r in maintenance.replace_by_key(df, incoming, ["k", "s"]).collect())
+    assert out == [(1, "a", 99), (1, "b", 11), (2, "a", 12)]
+    from pyspark.sql import types as T
+    moved = maintenance.migrate_schema(df, add={"w": T.StringType()}, drop=["v"], rename={"s": "code"})
+    assert moved.columns == ["k", "code", "w"]
+
+
+def test_route_rejects_and_allocate_ids(spark):
+    rows_df = spark.createDataFrame([(1, "x"), (2, None), (3, "")], "n long, code string")
+    ok, bad = loading.route_rejects(rows_df, {"no_code": F.col("code").isNull(), "blank": F.col("code") == ""})
+    assert [r["n"] for r in ok.collect()] == [1]
+    assert sorted((r["n"], tuple(r["reasons"]), r["prestage_status"], r["stage_status"]) for r in bad.collect()) \
+        == [(2, ("no_code",), 3, 1), (3, ("blank",), 3, 1)]
+    existing = spark.createDataFrame([(41,), (7,)], "stage_id long")
+    got = sorted((r["n"], r["stage_id"]) for r in loading.allocate_ids(rows_df, ["n"], "stage_id", existing).collect())
+    assert got == [(1, 42), (2, 43), (3, 44)]
