@@ -13,9 +13,11 @@ arrival order:
 * in any other state the state becomes the request (so an error can move on
   to calculation).
 
-The batch job folds each day's events inside the JVM (``aggregate`` over
-the day's sorted events).  The streaming job keeps the same state per day
-across micro-batches and restarts with ``applyInPandasWithState``.
+The batch job computes the final state of every day with aggregates and
+equi-joins (see :func:`load_readiness`).  The streaming job keeps the same
+state per day across micro-batches and restarts with
+``applyInPandasWithState``; a micro-batch bounds what one day's state
+update sees.
 """
 
 from __future__ import annotations
@@ -47,38 +49,77 @@ DAY_STATE = T.StructType([
 
 
 def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFrame:
-    """Final state of every (unit, day) whose row was created."""
-    ev = F.struct(F.col("arrival_id"), F.col("file_name"), F.col("requested_state"))
-    days = events.groupBy("unit", "day").agg(F.array_sort(F.collect_list(ev)).alias("events"))
-    init = F.struct(F.lit(False).alias("created"), F.lit(None).cast("int").alias("state"),
-                    F.lit(0).alias("file_count"), F.array().cast("array<string>").alias("files"),
-                    F.lit(None).cast("bigint").alias("last"))
-
-    def step(acc, e):
-        req, name = e["requested_state"], e["file_name"]
-        created, state = acc["created"], acc["state"]
-        create = ~created & req.isin(*CREATING_REQUESTS)
-        ignored = created & ((state > req) | ((state == LOADING) & name.isNull()))
-        loading = created & ~ignored & (state == LOADING)
-        repeated = loading & F.coalesce(F.array_contains(acc["files"], name), F.lit(False))
-        new_file = loading & ~repeated
-        other = created & ~ignored & (state != LOADING)
-        count = acc["file_count"] + 1
-        return F.struct(
-            (created | create).alias("created"),
-            F.when(create, req).when(repeated, F.lit(LOAD_ERROR))
-             .when(new_file, F.when(count == expected, F.lit(ALL_LOADED)).otherwise(F.lit(LOADING)))
-             .when(other, req).otherwise(state).alias("state"),
-            F.when(create, F.lit(1)).when(new_file, count).otherwise(acc["file_count"]).alias("file_count"),
-            F.when(create, F.array(name)).when(new_file, F.concat(acc["files"], F.array(name)))
-             .otherwise(acc["files"]).alias("files"),
-            F.when(create | repeated | new_file | other, e["arrival_id"]).otherwise(acc["last"]).alias("last"))
-
-    folded = days.select("unit", "day", F.aggregate("events", init, step).alias("s"))
-    return folded.filter(F.col("s.created")).select(
-        "unit", "day", F.col("s.state").cast("int").alias("state"),
-        F.col("s.file_count").cast("int").alias("file_count"), F.col("s.files").alias("files"),
-        F.col("s.last").alias("last_arrival_id"))
+    """Final state of every (unit, day) whose row was created.
+
+    The event fold is decomposed into aggregates, so a day holding a large
+    share of all events is combined map-side instead of being gathered in
+    one task:
+
+    * the creating event is the first request of 1 or 3;
+    * while loading, only file events with a request of at least 1 count: the
+      day leaves loading at its first repeated file (state 3) or at its
+      ``expected``-th distinct file (state 2), whichever comes first; the
+      ``expected``-th file is found by repeated minimums over first
+      occurrences;
+    * afterwards the state only rises: it ends at the largest request seen,
+      and the last applied event is the last one carrying that request.
+
+    Only the files appended while loading are collected, at most
+    ``expected`` names per day.
+    """
+    k = ["unit", "day"]
+    ev = events.select(*k, F.col("arrival_id").alias("id"), F.col("file_name").alias("name"),
+                       F.col("requested_state").alias("req"))
+    created = ev.filter(F.col("req").isin(*CREATING_REQUESTS)).groupBy(*k) \
+        .agg(F.min_by(F.struct("id", "name", "req"), F.col("id")).alias("c")) \
+        .select(*k, F.col("c.id").alias("c_id"), F.col("c.name").alias("c_name"), F.col("c.req").alias("c_state"))
+
+    loading = created.filter(F.col("c_state") == LOADING)
+    files = ev.join(loading, k).filter((F.col("id") > F.col("c_id")) & F.col("name").isNotNull()
+                                      & (F.col("req") >= LOADING))
+    first_seen = files.groupBy(*k, "name").agg(F.min("id").alias("fo"))
+    repeat = files.join(first_seen, k + ["name"]).filter(F.col("id") > F.col("fo")) \
+        .groupBy(*k).agg(F.min("id").alias("repeat_at"))
+    resent = files.filter(F.col("name") == F.col("c_name")).groupBy(*k).agg(F.min("id").alias("resent_at"))
+    new_files = first_seen.join(loading.select(*k, "c_name"), k) \
+        .filter(~F.col("name").eqNullSafe(F.col("c_name"))).select(*k, "name", "fo")
+    nth = None
+    for _ in range(expected - 1):
+        pool = new_files if nth is None else new_files.join(nth, k).filter(F.col("fo") > F.col("full_at"))
+        nth = pool.groupBy(*k).agg(F.min("fo").alias("full_at"))
+
+    dup = F.least(F.col("repeat_at"), F.col("resent_at"))
+    ends = loading.join(repeat, k, "left").join(resent, k, "left").join(nth, k, "left") \
+        .withColumn("exit_state", F.when(dup.isNotNull() & (F.col("full_at").isNull() | (dup < F.col("full_at"))),
+                                         F.lit(LOAD_ERROR))
+                    .when(F.col("full_at").isNotNull(), F.lit(ALL_LOADED)).otherwise(F.lit(LOADING))) \
+        .withColumn("exit_at", F.when(F.col("exit_state") == LOAD_ERROR, dup)
+                    .when(F.col("exit_state") == ALL_LOADED, F.col("full_at")))
+    appended = new_files.join(ends.select(*k, "exit_at", "exit_state"), k).filter(
+        F.col("exit_at").isNull() | (F.col("fo") < F.col("exit_at"))
+        | ((F.col("exit_state") == ALL_LOADED) & (F.col("fo") == F.col("exit_at")))) \
+        .groupBy(*k).agg(F.array_sort(F.collect_list(F.struct("fo", "name"))).alias("added"),
+                         F.max("fo").alias("last_added"))
+    loaded = ends.join(appended, k, "left").select(
+        *k, F.col("exit_state").alias("state_after"), "exit_at",
+        F.concat(F.array(F.col("c_name")), F.coalesce(F.col("added.name"), F.array().cast("array<string>")))
+         .alias("files"),
+        F.coalesce(F.col("exit_at"), F.col("last_added"), F.col("c_id")).alias("last_applied"))
+    erroring = created.filter(F.col("c_state") == LOAD_ERROR).select(
+        *k, F.col("c_state").alias("state_after"), F.col("c_id").alias("exit_at"),
+        F.array(F.col("c_name")).alias("files"), F.col("c_id").alias("last_applied"))
+    phase = loaded.unionByName(erroring)
+
+    later = ev.join(phase.filter(F.col("exit_at").isNotNull()).select(*k, "exit_at", "state_after"), k) \
+        .filter(F.col("id") > F.col("exit_at"))
+    top = later.groupBy(*k).agg(F.max("req").alias("top_req"))
+    final = phase.join(top, k, "left").withColumn(
+        "state", F.greatest(F.col("state_after"), F.coalesce(F.col("top_req"), F.col("state_after"))))
+    last_top = later.join(final.select(*k, "state"), k).filter(F.col("req") == F.col("state")) \
+        .groupBy(*k).agg(F.max("id").alias("last_top"))
+    return final.join(last_top, k, "left").select(
+        *k, F.col("state").cast("int").alias("state"), F.size("files").cast("int").alias("file_count"), "files",
+        F.coalesce(F.col("last_top"), F.col("last_applied")).alias("last_arrival_id"))
 
 
 # -- streaming ---------------------------------------------------------------

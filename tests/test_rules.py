@@ -257,3 +257,30 @@ def test_load_control_fold_matches_events_one_by_one(spark, odd, sf001):
         want = {k: (d["state"], d["file_count"], tuple(d["files"]), d["last_arrival_id"])
                 for k, d in days.items() if d["created"]}
         assert got == want
+
+
+def test_load_control_random_sequences_match_brute_force(spark):
+    rnd = random.Random(11)
+    events = []
+    aid = 0
+    for day_no in range(40):
+        day = D(2024, 1, 1) + dt.timedelta(days=day_no)
+        size = 60 if day_no == 0 else rnd.randint(1, 12)
+        pool = [f"F{i}" for i in range(rnd.randint(1, 8))]
+        for _ in range(size):
+            aid += 1
+            name = rnd.choice(pool + [None])
+            req = rnd.choice([0, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9])
+            events.append((aid, "U", day, "root", name, req, dt.datetime(2024, 1, 1)))
+    rnd.shuffle(events)
+    df = spark.createDataFrame(events, "arrival_id long, unit string, day date, file_root string, "
+                                       "file_name string, requested_state int, arrived_at timestamp_ntz")
+    got = {r["day"]: (r["state"], r["file_count"], tuple(r["files"]), r["last_arrival_id"])
+           for r in load_readiness(df).collect()}
+    days = {}
+    for a, _, day, _, name, req, _ in sorted(events):
+        d = days.setdefault(day, dict(created=False, state=None, file_count=0, files=[], last_arrival_id=None))
+        apply_event(d, a, name, req)
+    want = {k: (d["state"], d["file_count"], tuple(d["files"]), d["last_arrival_id"])
+            for k, d in days.items() if d["created"]}
+    assert got == want
