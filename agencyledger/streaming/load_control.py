@@ -26,12 +26,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from agencyledger.session import ship_package
+from agencyledger.session import checkpoint_root, ship_package
 from agencyledger.sources.schemas import FILE_ARRIVALS
 
 # Files a feed unit delivers per day.
@@ -59,8 +59,8 @@ def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFra
     * while loading, only file events with a request of at least 1 count: the
       day leaves loading at its first repeated file (state 3) or at its
       ``expected``-th distinct file (state 2), whichever comes first; the
-      ``expected``-th file is found by repeated minimums over first
-      occurrences;
+      ``expected``-th file is the day's (expected - 1)-th new file by first
+      occurrence, a top-k limited before the shuffle;
     * afterwards the state only rises: it ends at the largest request seen,
       and the last applied event is the last one carrying that request.
 
@@ -73,6 +73,10 @@ def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFra
     created = ev.filter(F.col("req").isin(*CREATING_REQUESTS)).groupBy(*k) \
         .agg(F.min_by(F.struct("id", "name", "req"), F.col("id")).alias("c")) \
         .select(*k, F.col("c.id").alias("c_id"), F.col("c.name").alias("c_name"), F.col("c.req").alias("c_state"))
+    # One row per day, read by every later step: computed once and cut from
+    # the lineage in the shared checkpoint folder.
+    checkpoint_root(events.sparkSession)
+    created = created.checkpoint()
 
     loading = created.filter(F.col("c_state") == LOADING)
     files = ev.join(loading, k).filter((F.col("id") > F.col("c_id")) & F.col("name").isNotNull()
@@ -83,10 +87,12 @@ def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFra
     resent = files.filter(F.col("name") == F.col("c_name")).groupBy(*k).agg(F.min("id").alias("resent_at"))
     new_files = first_seen.join(loading.select(*k, "c_name"), k) \
         .filter(~F.col("name").eqNullSafe(F.col("c_name"))).select(*k, "name", "fo")
-    nth = None
-    for _ in range(expected - 1):
-        pool = new_files if nth is None else new_files.join(nth, k).filter(F.col("fo") > F.col("full_at"))
-        nth = pool.groupBy(*k).agg(F.min("fo").alias("full_at"))
+    # The (expected - 1)-th new file completes the day.  A row_number limit is
+    # applied before the shuffle as well (window group limit), so each map
+    # task sends at most that many files per day.
+    rank = F.row_number().over(Window.partitionBy(*k).orderBy("fo"))
+    nth = new_files.withColumn("__rank", rank).filter(F.col("__rank") <= expected - 1) \
+        .filter(F.col("__rank") == expected - 1).select(*k, F.col("fo").alias("full_at"))
 
     dup = F.least(F.col("repeat_at"), F.col("resent_at"))
     ends = loading.join(repeat, k, "left").join(resent, k, "left").join(nth, k, "left") \
@@ -108,7 +114,7 @@ def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFra
     erroring = created.filter(F.col("c_state") == LOAD_ERROR).select(
         *k, F.col("c_state").alias("state_after"), F.col("c_id").alias("exit_at"),
         F.array(F.col("c_name")).alias("files"), F.col("c_id").alias("last_applied"))
-    phase = loaded.unionByName(erroring)
+    phase = loaded.unionByName(erroring).checkpoint()
 
     later = ev.join(phase.filter(F.col("exit_at").isNotNull()).select(*k, "exit_at", "state_after"), k) \
         .filter(F.col("id") > F.col("exit_at"))
