@@ -63,7 +63,7 @@ def company_id_check(col) -> Column:
     Letter-only organisations need the letter control, digit-only ones the
     digit (or the letter when the body starts ``00``), the rest accept either.
     ``legacy_valid`` also passes any well-formed id of a letter-only
-    organisation, as the previous validator did.
+    organisation, as the legacy validator did.
     """
     c = as_column(col)
     shape = c.rlike(CIF_SHAPE)

@@ -1,6 +1,6 @@
 """As-of lookups: attach to each fact the dimension version valid on its date.
 
-The reference answers these one key per call.  Here the distinct
+Answering one key per call does not scale.  Here the distinct
 ``(key, day)`` requests of a whole fact table are resolved once with an
 equi-join plus a range residual, counted, and joined back.  The request set
 is bounded by keys x days, so AQE usually broadcasts it at runtime; when it is

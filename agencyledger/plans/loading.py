@@ -1,8 +1,7 @@
 """Feed loading: parsing, staging, portfolio derivation, replay and ingestion.
 
-Staging in the original system inserted one row per call with a commit
-each, reading the highest id and set number back every time.  Here a whole
-feed is staged in one plan: dense ids come from range-partitioned numbering,
+A whole feed is staged in one plan, never one row per call with the
+highest id and set number read back each time: dense ids come from range-partitioned numbering,
 set numbers from a per-key offset plus the row's place in a global order.
 """
 

@@ -1,6 +1,6 @@
 """Temporal lookups and the sales hierarchy, for whole fact tables.
 
-The original routines answered one key per call.  Here every job resolves
+Rather than answering one key per call, every job resolves
 the distinct ``(key, day)`` requests of a fact table in one join and joins
 the answers back, with an explicit ``match_status`` (``ok``, ``missing``,
 ``ambiguous``) instead of an error or a text ``'NULL'``.

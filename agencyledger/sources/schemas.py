@@ -1,7 +1,7 @@
 """Declared schemas of the domain tables.
 
 Feeds are never read with schema inference: the declared type of every column
-is part of the contract with the upstream systems.  Money is
+is part of the agreement with the upstream systems.  Money is
 ``decimal(25,10)``, ids are ``bigint`` (many exceed 2^53, so they never pass
 through doubles), times are zone-less timestamps.
 """
