@@ -277,3 +277,51 @@ def current_receipts(receipt_moves: DataFrame) -> DataFrame:
     from agencyledger.plans.loading import RECEIPT_KEY
     keyed = receipt_moves.filter(F.col("operation_code").isNotNull())
     return latest_per_key(keyed, RECEIPT_KEY, ["data_date", "id"])
+
+
+# Deposit of manual adjustments, left out of the provisional settlement.
+MANUAL_ADJUSTMENTS_DEPOSIT = "D_SP_Ajustes_Manuales"
+# Earning code of positions that are not paid; it is its own label.
+NO_PAYMENT = "SIN_PAGO"
+# Country whose company settles invoiced ('F') deposits, and the route of
+# every payment of the Portuguese business unit.
+INVOICED_DEPOSIT_COUNTRY = 28
+PORTUGAL_ROUTE = "V"
+
+
+def provisional_settlement(payments: DataFrame, traces: DataFrame, deposits: DataFrame,
+                           earning_codes: DataFrame, brokers: DataFrame, routes: DataFrame,
+                           companies: DataFrame, period_id=None,
+                           portugal_units: Sequence[str] = ("Portugal", "SL_PORTUGAL")) -> DataFrame:
+    """Payments traced to deposits other than manual adjustments, with the
+    broker, concept, amount, company and payment route.
+
+    A payment traced to several deposits appears once per deposit (the
+    ``deposit_id`` column says which), so amounts must not be summed over
+    this report.  The route comes from the broker's payment method and
+    self-billing flag (``V`` for the Portuguese unit); the company is that of
+    country 28 for invoiced deposits, else the broker's country.
+    """
+    p = payments if period_id is None else payments.filter(F.col("period_id") == period_id)
+    dep = deposits.filter(F.col("name") != MANUAL_ADJUSTMENTS_DEPOSIT) \
+        .select("deposit_id", F.col("flag").alias("deposit_flag"))
+    traced = p.join(traces.select("payment_id", "deposit_id"), "payment_id").join(dep, "deposit_id")
+    codes = earning_codes.filter(is_live()).select("earning_code", "label")
+    live = brokers.filter(is_live()).select("position_id", "position", "first_name", "surname", "tax_id",
+                                            "tax_id_type", "business_unit", "country", "payment_method",
+                                            "self_billing", "valid_from", "version_id")
+    broker = latest_per_key(live, ["position_id"], ["valid_from", "version_id"])
+    out = traced.join(codes, "earning_code", "left").join(broker, "position_id", "left")
+    route_key = F.concat(F.col("payment_method"), F.when(F.col("self_billing") == 1, "1").otherwise("0"))
+    out = out.withColumn("route_key", route_key).join(routes.select("route_key", "route"), "route_key", "left")
+    country = F.when(F.col("deposit_flag") == "F", F.lit(INVOICED_DEPOSIT_COUNTRY)).otherwise(F.col("country"))
+    out = out.withColumn("company_country", country) \
+        .join(companies.select(F.col("country").alias("company_country"), "company_id"), "company_country", "left")
+    route = F.when(F.col("business_unit").isin(*portugal_units), F.lit(PORTUGAL_ROUTE)).otherwise(F.col("route"))
+    name = F.concat(F.when(F.col("first_name").isNull(), F.lit("")).otherwise(F.concat(F.col("first_name"), F.lit(" "))),
+                    F.col("surname"))
+    return out.select(
+        F.to_date("run_at").alias("settlement_day"), "position", name.alias("broker_name"),
+        F.when(F.col("earning_code") == NO_PAYMENT, F.lit(NO_PAYMENT)).otherwise(F.col("label")).alias("concept"),
+        rounded("value", 2).alias("amount"), "currency", "tax_id", "tax_id_type", "company_id",
+        F.concat(F.lit("000"), route).alias("payment_terms"), route.alias("route"), "payment_id", "deposit_id")

@@ -284,3 +284,37 @@ def test_load_control_random_sequences_match_brute_force(spark):
     want = {k: (d["state"], d["file_count"], tuple(d["files"]), d["last_arrival_id"])
             for k, d in days.items() if d["created"]}
     assert got == want
+
+
+def test_provisional_settlement_rules(spark):
+    from agencyledger.plans.reports import provisional_settlement
+    run_at = dt.datetime(2024, 7, 3, 10)
+    payments = spark.createDataFrame([(1, 7, 100, "EC_X", Decimal("10.005"), "EUR", run_at),
+                                      (2, 7, 200, "SIN_PAGO", Decimal("0"), "EUR", run_at)],
+                                     "payment_id long, period_id long, position_id long, earning_code string, "
+                                     "value decimal(25,10), currency string, run_at timestamp_ntz")
+    traces = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 13)], "payment_id long, deposit_id long")
+    deposits = spark.createDataFrame([(10, "D_SP_A", "R"), (11, "D_SP_B", "F"), (12, "D_SP_Ajustes_Manuales", "R"),
+                                      (13, "D_SP_A", "R")], "deposit_id long, name string, flag string")
+    codes = spark.createDataFrame([("EC_X", "Comision X", LIVE), ("SIN_PAGO", "Sin pago", LIVE)],
+                                  "earning_code string, label string, removed_on date")
+    b1 = list(_broker(1, 100, "1001-0001", D(2020, 1, 1), LIVE))
+    b2 = list(_broker(2, 200, "1002-0001", D(2020, 1, 1), LIVE))
+    names = [f.name for f in BROKERS.fields]
+    for b, unit, first, method in ((b1, "SL_ESPANA_DIRECTO", "Ana", "TRANSFERENCIA"), (b2, "SL_PORTUGAL", None, "SIN_PAGO")):
+        b[names.index("business_unit")] = unit
+        b[names.index("first_name")] = first
+        b[names.index("surname")] = "Ruiz"
+        b[names.index("payment_method")] = method
+        b[names.index("self_billing")] = 0
+    brokers = spark.createDataFrame([tuple(b1), tuple(b2)], BROKERS)
+    routes = spark.createDataFrame([("TRANSFERENCIA0", "T"), ("SIN_PAGO0", "N")], "route_key string, route string")
+    companies = spark.createDataFrame([(116, "SOC116"), (28, "SOC28")], "country int, company_id string")
+    out = {r["deposit_id"]: r for r in provisional_settlement(payments, traces, deposits, codes, brokers, routes,
+                                                              companies).collect()}
+    assert sorted(out) == [10, 11, 13]
+    assert (out[10]["concept"], out[10]["amount"], out[10]["company_id"], out[10]["route"]) == \
+        ("Comision X", Decimal("10.01"), "SOC116", "T")
+    assert out[11]["company_id"] == "SOC28" and out[11]["payment_terms"] == "000T"
+    assert (out[13]["concept"], out[13]["route"], out[13]["broker_name"]) == ("SIN_PAGO", "V", "Ruiz")
+    assert out[10]["broker_name"] == "Ana Ruiz"
