@@ -40,6 +40,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.log_path = os.path.join(root, "_commits")
+        self._known: list | None = None
 
     # -- reading -----------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -50,15 +51,17 @@ class TableStore:
                 return None
             raise
 
+    def _all_commits(self) -> list:
+        # One row per committed folder: a short list, read once on the
+        # driver and refreshed after each commit made through this store.
+        if self._known is None:
+            log = self._log()
+            self._known = [] if log is None else log.orderBy("committed_at", "version").collect()
+        return self._known
+
     def _commits(self, table: str, tag: str | None) -> list:
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.filter(F.col("table_name") == table)
-        if tag is not None:
-            rows = rows.filter(F.col("tag") == tag)
-        # One row per commit of one table: a short list, read on the driver.
-        return rows.orderBy("committed_at", "version").select("path", "mode").collect()
+        return [row for row in self._all_commits()
+                if row["table_name"] == table and (tag is None or row["tag"] == tag)]
 
     def paths(self, table: str, tag: str | None = None) -> list[str]:
         """Folders of the current version: the latest replacing commit and
@@ -85,9 +88,13 @@ class TableStore:
     # -- writing -----------------------------------------------------------
     def write_together(self, frames: Mapping[str, DataFrame], tag: str | None = None,
                        partition_by: Mapping[str, list[str]] | None = None,
-                       spread_by: Mapping[str, list[str]] | None = None, mode: str = REPLACE) -> str:
+                       spread_by: Mapping[str, list[str]] | None = None, mode: str = REPLACE,
+                       modes: Mapping[str, str] | None = None) -> str:
         """Write each frame to a new folder, then publish all in one commit.
 
+        ``modes`` says per table whether its folder replaces the current
+        version or is appended to it (``mode`` is the default).
+
         A partitioned table is first range-partitioned on its partition
         columns, then ``spread_by`` columns, so each task writes a contiguous
         run of partition values (few files) while one hot value can still
@@ -106,8 +113,13 @@ class TableStore:
                 writer = df.repartitionByRange(*[F.col(c) for c in cols + spread]) \
                     .write.mode("errorifexists").option(COMMITTER_OPTION, "2").partitionBy(*cols)
             writer.parquet(path)
-            entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), mode))
+            table_mode = (modes or {}).get(table, mode)
+            if table_mode == APPEND and not self.paths(table, tag):
+                table_mode = REPLACE
+            entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                            table_mode))
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._known = None
         return version
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> str:

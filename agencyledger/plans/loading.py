@@ -19,7 +19,7 @@ from agencyledger.functions.temporal import LIVE_UNTIL
 from agencyledger.functions.text import after_first, before_first, pad_code
 from agencyledger.operators.dense_ids import number_rows
 from agencyledger.operators.joins import join_null_safe
-from agencyledger.operators.store import TableStore
+from agencyledger.operators.store import APPEND, TableStore
 from agencyledger.operators.versions import latest_per_key, version_flags
 
 # Movement key of a receipt movement.
@@ -258,26 +258,44 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
 
     Keyed rows replace earlier versions of their movement key (latest data
     date, then highest id, stays current); rows without an operation code go
-    to quarantine.  Rows whose id was already ingested are ignored, so
-    replaying files, or restarting after a stop, leaves the tables unchanged.
-    Current, history and quarantine are published together.
+    to quarantine.  Files already loaded are skipped by batch name (rows
+    without one by id), so replaying files, or restarting after a stop,
+    leaves the tables unchanged.
+
+    Only the movement keys the new rows touch are re-ranked; replaced
+    versions and quarantined rows are appended to their tables, and the
+    loaded batch names recorded, all in the same commit as the new current
+    table.
     """
     spark = feed.sparkSession
-    known = []
-    for table in ("receipts_current", "receipts_history", "receipts_quarantine"):
-        path = store.find(table)
-        known.append(spark.read.parquet(path) if path else feed.limit(0))
-    current, history, quarantine = known
-    seen = current.select("id").unionByName(history.select("id")).unionByName(quarantine.select("id"))
-    fresh = feed.join(seen, "id", "left_anti")
-    new_quarantine = quarantine.unionByName(fresh.filter(F.col("operation_code").isNull()))
-    candidates = current.unionByName(fresh.filter(F.col("operation_code").isNotNull()))
-    flagged = version_flags(candidates, RECEIPT_KEY, ["data_date", "id"], "__live")
-    new_current = flagged.filter(F.col("__live")).drop("__live")
-    new_history = history.unionByName(flagged.filter(~F.col("__live")).drop("__live"))
-    store.write_together({"receipts_current": new_current, "receipts_history": new_history,
-                          "receipts_quarantine": new_quarantine})
-    return {name: store.read(name) for name in ("receipts_current", "receipts_history", "receipts_quarantine")}
+    tables = ("receipts_current", "receipts_history", "receipts_quarantine", "receipts_batches")
+    have = {name: bool(store.paths(name)) for name in tables}
+    current = store.read("receipts_current") if have["receipts_current"] else feed.limit(0)
+    fresh = feed
+    if have["receipts_batches"]:
+        fresh = fresh.join(store.read("receipts_batches"), "batch_name", "left_anti")
+    unnamed_seen = [store.read(name).filter(F.col("batch_name").isNull()).select("id")
+                    for name in tables[:3] if have[name]]
+    if unnamed_seen:
+        seen = unnamed_seen[0]
+        for more in unnamed_seen[1:]:
+            seen = seen.unionByName(more)
+        fresh = fresh.filter(F.col("batch_name").isNotNull()).unionByName(
+            fresh.filter(F.col("batch_name").isNull()).join(seen, "id", "left_anti"))
+    keyed = fresh.filter(F.col("operation_code").isNotNull())
+    touched = keyed.select(*RECEIPT_KEY).distinct()
+    untouched = join_null_safe(current, touched, RECEIPT_KEY, "left_anti")
+    contested = join_null_safe(current, touched, RECEIPT_KEY, "left_semi").unionByName(keyed)
+    flagged = version_flags(contested, RECEIPT_KEY, ["data_date", "id"], "__live")
+    new_current = untouched.unionByName(flagged.filter(F.col("__live")).drop("__live"))
+    replaced = flagged.filter(~F.col("__live")).drop("__live")
+    batches = fresh.select("batch_name").filter(F.col("batch_name").isNotNull()).distinct()
+    store.write_together({"receipts_current": new_current, "receipts_history": replaced,
+                          "receipts_quarantine": fresh.filter(F.col("operation_code").isNull()),
+                          "receipts_batches": batches},
+                         modes={"receipts_history": APPEND, "receipts_quarantine": APPEND,
+                                "receipts_batches": APPEND})
+    return {name: store.read(name) for name in tables[:3]}
 
 
 def dedupe_policy_moves(moves: DataFrame) -> DataFrame:
