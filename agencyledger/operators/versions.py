@@ -31,10 +31,11 @@ def version_flags(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     The latest ``order`` value per key is a partial aggregate; joining it back
     on the key (null-safe) marks the winner without a per-key window.  ``order``
-    must be unique within a key.
+    must be unique within a key; the flag is never NULL, so every row lands on
+    exactly one side.
     """
     rank = F.struct(*[F.col(c) for c in order])
     best = df.groupBy(*keys).agg(F.max(rank).alias("__best"))
     joined = join_null_safe(df, best, keys)
     return joined.select(*[F.col(c) for c in df.columns],
-                         (F.struct(*[F.col(c) for c in order]) == F.col("__best")).alias(flag))
+                         F.struct(*[F.col(c) for c in order]).eqNullSafe(F.col("__best")).alias(flag))

@@ -318,3 +318,11 @@ def test_provisional_settlement_rules(spark):
     assert out[11]["company_id"] == "SOC28" and out[11]["payment_terms"] == "000T"
     assert (out[13]["concept"], out[13]["route"], out[13]["broker_name"]) == ("SIN_PAGO", "V", "Ruiz")
     assert out[10]["broker_name"] == "Ana Ruiz"
+
+
+def test_version_flags_split_every_row(spark):
+    from agencyledger.operators.versions import version_flags
+    df = spark.createDataFrame([("a", None, 1), ("a", D(2024, 1, 1), 2), (None, None, 3), (None, None, 4)],
+                               "k string, d date, id long")
+    flags = {r["id"]: r["latest"] for r in version_flags(df, ["k"], ["d", "id"], "latest").collect()}
+    assert flags == {1: False, 2: True, 3: False, 4: True}
