@@ -138,8 +138,9 @@ def run_parse_delimited_feed(spark: SparkSession, base: str) -> DataFrame:
     lines = loading.receipt_lines(Tables(spark, base).receipt_moves)
     parsed = loading.parse_delimited_feed(lines, loading.RECEIPT_LINE_LAYOUT)
     store = TableStore(spark, new_run_folder(spark, "parsed_receipts"))
-    store.write_together({"accepted": parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
-                          "rejected": parsed.filter(F.col("reject_reason").isNotNull())})
+    typed = [c for c, _ in loading.RECEIPT_LINE_LAYOUT]
+    store.write_together({"accepted": parsed.filter(F.col("reject_reason").isNull()).select(*typed),
+                          "rejected": parsed.filter(F.col("reject_reason").isNotNull()).select("line", "reject_reason")})
     return store.read("accepted").select(*[c for c, _ in loading.RECEIPT_LINE_LAYOUT])
 
 
