@@ -52,19 +52,22 @@ def parse_delimited_feed(lines: DataFrame, layout: Sequence[tuple[str, T.DataTyp
     Text fields turn ``''`` into NULL.  A non-empty field that fails its cast
     rejects the line with reason ``cast:<column>``; accepted lines have a NULL
     reason.  Filter on it to split accepted and rejected lines.
+
+    The line is split once and each field cast once, in separate
+    projections, so the generated code stays small and no field is
+    recomputed per reference.
     """
-    cols, failures = [], []
-    for k, (name, dtype) in enumerate(layout, start=1):
-        raw = field(line_col, k, sep)
-        text = F.when(raw != "", raw)
-        if isinstance(dtype, T.StringType):
-            cols.append(text.alias(name))
-            continue
-        typed = text.try_cast(dtype)
-        cols.append(typed.alias(name))
-        failures.append(F.when(text.isNotNull() & typed.isNull(), F.lit("cast:" + name)))
+    split = lines.select(F.col(line_col), F.split(F.col(line_col), re.escape(sep), -1).alias("__fields"))
+    texts = split.select(F.col(line_col), *[
+        F.when(F.get(F.col("__fields"), k) != "", F.get(F.col("__fields"), k)).alias(f"__text{k}")
+        for k in range(len(layout))])
+    typed = texts.select(F.col(line_col), *[F.col(f"__text{k}") for k in range(len(layout))], *[
+        (F.col(f"__text{k}") if isinstance(dtype, T.StringType) else F.col(f"__text{k}").try_cast(dtype)).alias(name)
+        for k, (name, dtype) in enumerate(layout)])
+    failures = [F.when(F.col(f"__text{k}").isNotNull() & F.col(name).isNull(), F.lit("cast:" + name))
+                for k, (name, dtype) in enumerate(layout) if not isinstance(dtype, T.StringType)]
     reason = F.coalesce(*failures) if failures else F.lit(None).cast("string")
-    return lines.select(F.col(line_col), *cols, reason.alias("reject_reason"))
+    return typed.select(F.col(line_col), *[F.col(name) for name, _ in layout], reason.alias("reject_reason"))
 
 
 def receipt_lines(receipt_moves: DataFrame, sep: str = ";") -> DataFrame:

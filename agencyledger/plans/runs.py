@@ -133,15 +133,18 @@ def run_assign_batches(spark: SparkSession, base: str, size: int = 1000) -> Data
 
 
 def run_parse_delimited_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the receipt lines; accepted and rejected lines (with their
-    reason) are published together, and the accepted ones returned."""
+    """Parse the receipt lines into one table partitioned by outcome:
+    accepted lines typed, rejected lines with their raw text and reason.
+    Returns the accepted lines, read by partition."""
     lines = loading.receipt_lines(Tables(spark, base).receipt_moves)
     parsed = loading.parse_delimited_feed(lines, loading.RECEIPT_LINE_LAYOUT)
-    store = TableStore(spark, new_run_folder(spark, "parsed_receipts"))
     typed = [c for c, _ in loading.RECEIPT_LINE_LAYOUT]
-    store.write_together({"accepted": parsed.filter(F.col("reject_reason").isNull()).select(*typed),
-                          "rejected": parsed.filter(F.col("reject_reason").isNotNull()).select("line", "reject_reason")})
-    return store.read("accepted").select(*[c for c, _ in loading.RECEIPT_LINE_LAYOUT])
+    outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    kept = parsed.select(*typed, F.when(outcome == "rejected", F.col("line")).alias("line"), "reject_reason",
+                         outcome.alias("outcome"))
+    store = TableStore(spark, new_run_folder(spark, "parsed_receipts"))
+    store.write("parsed_receipts", kept, partition_by=["outcome"], spread_by=["id"])
+    return store.read("parsed_receipts").filter(F.col("outcome") == "accepted").select(*typed)
 
 
 def run_clone_rate_plan(spark: SparkSession, base: str) -> DataFrame:
