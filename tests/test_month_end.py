@@ -27,3 +27,14 @@ def test_repair_clears_repairable_receipts(spark, sf001):
     # Repairs never lose a portfolio row: inserts are added, others updated.
     assert repaired.count() == t.portfolio.count() + changes.filter(F.col("action") == "insert").count()
     diagnosis.unpersist()
+
+
+def test_lookups_keep_the_fact_count(spark, odd):
+    from agencyledger.plans import lookups, reports
+    t = Tables(spark, odd)
+    assert lookups.as_of_position(t.credits, t.periods, t.brokers).count() == t.credits.count()
+    assert lookups.position_by_code(t.assignments, t.transactions, t.brokers).count() == t.assignments.count()
+    assert lookups.business_unit_of(t.assignments, t.brokers, "2024-06-30").count() == \
+        t.assignments.select("position").distinct().count()
+    statement = reports.commission_statement(t.credits, t.periods, t.transactions, t.brokers, t.assignments)
+    assert statement.count() == statement.select("credit_id").distinct().count()
