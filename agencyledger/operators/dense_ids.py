@@ -27,12 +27,16 @@ def _default_partitions(df: DataFrame) -> int:
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_no",
                 start: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N (plus ``start``) in ``order``, which must be a total
-    order (end it with a unique column)."""
+    order (end it with a unique column).
+
+    The range tags are always checkpointed: Spark seeds the range sampler
+    with the id of the shuffled RDD, so two evaluations of the same range
+    partitioning may choose different bounds even over the same file scan.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or _default_partitions(df)
-    # Range bounds come from a sample of the input; an input produced by a
-    # shuffle has no stable row order, so the tagged ranges are checkpointed
-    # once and both the counts and the numbering read that same copy.
+    # The counts and the numbering must see the same ranges, so the tagged
+    # rows are checkpointed once and both read that copy.
     checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id()) \
         .checkpoint(eager=True)

@@ -93,10 +93,10 @@ def stage_transactions(rows: DataFrame, id_offset: Column | int = 0) -> DataFram
     """Staged transactions with a dense ``stage_id`` in ``txn_id`` order,
     ``already_staged`` for later repeats of a staging key, and a status:
     4 duplicate, 1 error, 3 ok."""
+    numbered = number_rows(rows, ["txn_id"], "stage_id", start=id_offset)
     first = rows.groupBy(*STAGING_KEY).agg(F.min("txn_id").alias("__first"))
-    flagged = join_null_safe(rows, first, STAGING_KEY) \
+    numbered = join_null_safe(numbered, first, STAGING_KEY) \
         .withColumn("already_staged", F.col("txn_id") > F.col("__first")).drop("__first")
-    numbered = number_rows(flagged, ["txn_id"], "stage_id", start=id_offset)
     status = F.when(F.col("already_staged"), F.lit(STAGE_DUPLICATE)) \
         .when(F.col("status") == "ERROR", F.lit(STAGE_ERROR)).otherwise(F.lit(STAGE_OK))
     return numbered.withColumn("stage_status", status.cast("int"))
