@@ -4,11 +4,14 @@ parameters default to the whole data span."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import audits, close, identity_checks, loading, lookups, maintenance, points, repair, reports
+from agencyledger.functions.temporal import is_live
 from agencyledger.session import checkpoint_root, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -150,7 +153,6 @@ def run_parse_delimited_feed(spark: SparkSession, base: str) -> DataFrame:
 def run_clone_rate_plan(spark: SparkSession, base: str) -> DataFrame:
     """Copy the principal office's plan to sub-code positions that have none,
     appended to a copy of the plan with new ids after the highest one."""
-    import datetime as dt
     t = Tables(spark, base)
     added = loading.clone_rate_plan(t.rate_plan, loading.positions_missing_plan(t.brokers, t.rate_plan))
     store = TableStore(spark, new_run_folder(spark, "rate_plan"))
@@ -317,7 +319,6 @@ def run_business_unit_of(spark: SparkSession, base: str, day="2024-06-30") -> Da
 
 
 def run_run_cutoff(spark: SparkSession, base: str, now="2025-06-30 00:00:00", variant="first") -> DataFrame:
-    import datetime as dt
     now_value = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
     return lookups.run_cutoff(Tables(spark, base).pay_runs, now_value, variant)
 
@@ -356,7 +357,6 @@ PORTFOLIO_KEY_COLUMNS = ["policy", "bond", "policy_year", "broker", "subcode", "
 
 
 def run_snapshot_table(spark: SparkSession, base: str, table: str = "portfolio", day=None) -> DataFrame:
-    import datetime as dt
     day = day or dt.date.today().isoformat()
     store = TableStore(spark, new_run_folder(spark, "snapshots"))
     copy = maintenance.snapshot_table(store, table, getattr(Tables(spark, base), table), day)
@@ -384,7 +384,6 @@ def run_purge_batches(spark: SparkSession, base: str, pattern="REC_202401%", sta
 
 def run_cascade_delete_settlement(spark: SparkSession, base: str, period_name="Diciembre 2024",
                                   since="2024-12-26 00:00:00") -> DataFrame:
-    import datetime as dt
     t = Tables(spark, base)
     when = dt.datetime.fromisoformat(since) if isinstance(since, str) else since
     remaining, removed = maintenance.cascade_delete_settlement(t.settlements, t.periods, period_name, when)
@@ -403,8 +402,8 @@ def run_collected_before_issued(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _latest_live_period(periods: DataFrame) -> str:
-    return periods.filter(F.col("removed_on") == F.lit(__import__("datetime").date(2200, 1, 1))) \
-        .orderBy(F.col("starts_on").desc()).select("name").first()["name"]
+    """Name of the live period that starts last (one row read)."""
+    return periods.filter(is_live()).orderBy(F.col("starts_on").desc()).select("name").first()["name"]
 
 
 def run_materialize_period(spark: SparkSession, base: str, period_name=None) -> DataFrame:
