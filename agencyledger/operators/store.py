@@ -83,7 +83,13 @@ class TableStore:
         found = self.paths(table, tag)
         if not found:
             raise FileNotFoundError(f"no committed version of {table!r}" + (f" tagged {tag!r}" if tag else ""))
-        return self.spark.read.parquet(*found)
+        # Each folder is its own root (partitioned folders cannot be read as
+        # one path list), so folders are read separately and unioned.
+        frames = [self.spark.read.parquet(path) for path in found]
+        out = frames[0]
+        for more in frames[1:]:
+            out = out.unionByName(more, allowMissingColumns=True)
+        return out
 
     # -- writing -----------------------------------------------------------
     def write_together(self, frames: Mapping[str, DataFrame], tag: str | None = None,
@@ -127,6 +133,11 @@ class TableStore:
         mode = APPEND if self.paths(table, tag) else REPLACE
         return self.write_together({table: rows}, tag, mode=mode)
 
+    def compact(self, table: str, partition_by: list[str] | None = None) -> str:
+        """Rewrite the current version (base plus appended folders) as one
+        folder, so reads stop growing with the number of appends."""
+        return self.write(table, self.read(table), partition_by=partition_by)
+
     def write(self, table: str, df: DataFrame, tag: str | None = None,
               partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> str:
         return self.write_together({table: df}, tag, {table: partition_by} if partition_by else None,

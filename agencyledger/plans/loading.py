@@ -311,21 +311,45 @@ def dedupe_policy_moves(moves: DataFrame) -> DataFrame:
 
 def ingest_portfolio_moves(store: TableStore, feed: DataFrame) -> DataFrame:
     """Merge a policy movement feed into the movement table, partitioned by
-    data date.  Loading batches already loaded changes nothing and writes
-    nothing: a new version is published only when the merged table holds a
-    row the current one does not."""
+    data date.
+
+    Movements are matched on every column but the batch name and arrival
+    time.  New movements are appended as one more committed folder; the
+    existing table is read only for the batch's data dates (partition
+    pruning), never rewritten.  Only when the batch holds an earlier copy of
+    a movement already loaded is the table merged and rewritten.  Loading
+    batches already loaded changes nothing and writes nothing.
+    """
     spark = feed.sparkSession
-    path = store.find("policy_moves")
-    schema = T.StructType(feed.schema.fields + [T.StructField("late", T.BooleanType())])
-    if path:
-        existing = spark.read.schema(schema).parquet(path)
-        table = dedupe_policy_moves(existing.drop("late").unionByName(feed))
-        if table.select(*existing.columns).exceptAll(existing).isEmpty():
-            return existing
-    else:
-        table = dedupe_policy_moves(feed)
-    store.write("policy_moves", table, partition_by=["data_date"], spread_by=["policy", "created_at"])
-    return spark.read.schema(table.schema).parquet(store.find("policy_moves"))
+    identity = [c for c in feed.columns if c not in FEED_LINEAGE]
+    incoming = dedupe_policy_moves(feed)
+    schema = incoming.schema
+    if not store.paths("policy_moves"):
+        store.write("policy_moves", incoming, partition_by=["data_date"], spread_by=["policy", "created_at"])
+        return store.read("policy_moves")
+    # The batch's data dates: one row per calendar day it touches.
+    days = [r[0] for r in incoming.select("data_date").distinct().collect()]
+    existing = store.read("policy_moves").filter(F.col("data_date").isin(days))
+    ident = F.xxhash64(*[F.col(c) for c in identity])
+    old = existing.select(*[F.col(c).alias("__o_" + c) for c in identity + list(FEED_LINEAGE)],
+                          ident.alias("__ident"))
+    inc = incoming.withColumn("__ident", ident)
+    cond = inc["__ident"] == old["__ident"]
+    for c in identity:
+        cond = cond & inc[c].eqNullSafe(old["__o_" + c])
+    matched = inc.join(old, cond, "left")
+    known = F.col("__o_data_date").isNotNull() | F.col("__o_policy").isNotNull() | F.col("__o_created_at").isNotNull()
+    earlier = known & (F.struct(F.col("created_at"), F.col("batch_name"))
+                       < F.struct(F.col("__o_created_at"), F.col("__o_batch_name")))
+    if not matched.filter(earlier).isEmpty():
+        merged = dedupe_policy_moves(store.read("policy_moves").drop("late").unionByName(feed))
+        store.write("policy_moves", merged, partition_by=["data_date"], spread_by=["policy", "created_at"])
+        return store.read("policy_moves")
+    fresh = matched.filter(~known).select(*schema.names)
+    if not fresh.isEmpty():
+        store.write_together({"policy_moves": fresh}, partition_by={"policy_moves": ["data_date"]},
+                             spread_by={"policy_moves": ["policy", "created_at"]}, mode=APPEND)
+    return store.read("policy_moves")
 
 
 def archive_receipt_versions(store: TableStore, receipt_moves: DataFrame, run_id: int) -> DataFrame:

@@ -138,3 +138,25 @@ def test_route_rejects_and_allocate_ids(spark):
     existing = spark.createDataFrame([(41,), (7,)], "stage_id long")
     got = sorted((r["n"], r["stage_id"]) for r in loading.allocate_ids(rows_df, ["n"], "stage_id", existing).collect())
     assert got == [(1, 42), (2, 43), (3, 44)]
+
+
+def test_movement_ingest_appends_new_and_merges_earlier_copies(spark, workdir):
+    import datetime as dt
+    from agencyledger.sources.schemas import PORTFOLIO_MOVES
+
+    def move(policy, batch, created):
+        values = dict(policy=policy, line="CREDITO", data_date=dt.date(2024, 1, 1), move_type=1, modality=4,
+                      broker="7", country=1, effect_on=dt.date(2024, 1, 1), batch_name=batch,
+                      created_at=dt.datetime(2024, 1, 1, created), status="OK")
+        return tuple(values.get(f.name) for f in PORTFOLIO_MOVES.fields)
+
+    store = TableStore(spark, workdir)
+    loading.ingest_portfolio_moves(store, spark.createDataFrame([move(1, "B1", 5), move(2, "B1", 5)], PORTFOLIO_MOVES))
+    again = loading.ingest_portfolio_moves(store, spark.createDataFrame([move(1, "B1", 5)], PORTFOLIO_MOVES))
+    assert again.count() == 2 and len(store.paths("policy_moves")) == 1
+    grown = loading.ingest_portfolio_moves(store, spark.createDataFrame([move(3, "B2", 6), move(1, "B2", 7)],
+                                                                        PORTFOLIO_MOVES))
+    assert sorted(r["policy"] for r in grown.collect()) == [1, 2, 3] and len(store.paths("policy_moves")) == 2
+    merged = loading.ingest_portfolio_moves(store, spark.createDataFrame([move(2, "B0", 1)], PORTFOLIO_MOVES))
+    kept = {r["policy"]: r["batch_name"] for r in merged.collect()}
+    assert kept == {1: "B1", 2: "B0", 3: "B2"} and len(store.paths("policy_moves")) == 1
