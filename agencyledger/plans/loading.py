@@ -270,7 +270,6 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
     loaded batch names recorded, all in the same commit as the new current
     table.
     """
-    spark = feed.sparkSession
     tables = ("receipts_current", "receipts_history", "receipts_quarantine", "receipts_batches")
     have = {name: bool(store.paths(name)) for name in tables}
     current = store.read("receipts_current") if have["receipts_current"] else feed.limit(0)
@@ -320,7 +319,6 @@ def ingest_portfolio_moves(store: TableStore, feed: DataFrame) -> DataFrame:
     a movement already loaded is the table merged and rewritten.  Loading
     batches already loaded changes nothing and writes nothing.
     """
-    spark = feed.sparkSession
     identity = [c for c in feed.columns if c not in FEED_LINEAGE]
     incoming = dedupe_policy_moves(feed)
     schema = incoming.schema
