@@ -354,3 +354,34 @@ def resolve_product(requests: DataFrame, classifiers: DataFrame, products: DataF
     return agg.withColumn("match_status", match_status()).select(
         "line_code", "fund", "plan", "subplan", "as_of",
         F.when(F.col("match_status") == OK, F.col("product_id")).alias("product_id"), "match_status")
+
+
+def pay_runs_since(runs: DataFrame, since) -> DataFrame:
+    """Successful pay runs started after ``since`` (a timestamp), latest first."""
+    start = F.lit(since).cast("timestamp_ntz")
+    return runs.filter((F.col("status") == SUCCESSFUL) & F.col("stage").isin(*PAY_STAGES)
+                       & (F.col("started_at") > start)).orderBy(F.col("started_at").desc(), F.col("run_id").desc())
+
+
+def business_unit_masks(brokers: DataFrame) -> DataFrame:
+    """The business-unit map: each unit name of the live broker master with
+    its mask, and how many distinct masks the name carries."""
+    units = brokers.filter(is_live() & F.col("business_unit").isNotNull()) \
+        .groupBy("business_unit").agg(F.countDistinct("unit_mask").alias("match_count"),
+                                      F.min("unit_mask").alias("unit_mask"))
+    return units
+
+
+def enrich_codes(facts: DataFrame, unit_col: str, units: DataFrame) -> DataFrame:
+    """Attach the unit mask of each fact's business-unit name, with a match
+    status; a name with several masks is ``ambiguous`` and gets none."""
+    u = units.select(F.col("business_unit").alias(unit_col), "unit_mask", "match_count")
+    out = facts.join(u, unit_col, "left").withColumn("match_status", match_status())
+    return out.withColumn("unit_mask", F.when(F.col("match_status") == OK, F.col("unit_mask"))).drop("match_count")
+
+
+def single_value(df: DataFrame, col: str) -> DataFrame:
+    """The one distinct value of ``col`` (such as the tenant of a table) as a
+    one-row frame with ``values``, the number of distinct values found, so a
+    caller can refuse to go on when it is not exactly one."""
+    return df.agg(F.min(col).alias(col), F.countDistinct(col).alias("values"))

@@ -326,3 +326,17 @@ def test_version_flags_split_every_row(spark):
                                "k string, d date, id long")
     flags = {r["id"]: r["latest"] for r in version_flags(df, ["k"], ["d", "id"], "latest").collect()}
     assert flags == {1: False, 2: True, 3: False, 4: True}
+
+
+def test_code_lookups(spark):
+    brokers = spark.createDataFrame([
+        _broker(1, 1, "1001-0001", D(2020, 1, 1), LIVE), _broker(2, 2, "1002-0001", D(2020, 1, 1), LIVE),
+    ], BROKERS).withColumn("business_unit", F.when(F.col("position_id") == 1, "A").otherwise("B")) \
+        .withColumn("unit_mask", F.when(F.col("position_id") == 1, F.lit(1)).otherwise(F.lit(8)).cast("bigint"))
+    doubled = brokers.unionByName(brokers.filter("position_id = 2").withColumn("unit_mask", F.lit(16).cast("bigint")))
+    facts = spark.createDataFrame([("A",), ("B",), ("C",), (None,)], "unit string")
+    out = {r["unit"]: (r["unit_mask"], r["match_status"])
+           for r in lookups.enrich_codes(facts, "unit", lookups.business_unit_masks(doubled)).collect()}
+    assert out == {"A": (1, "ok"), "B": (None, "ambiguous"), "C": (None, "missing"), None: (None, "missing")}
+    one = lookups.single_value(facts.filter(F.col("unit").isNotNull()), "unit").first()
+    assert one["values"] == 3
