@@ -234,6 +234,7 @@ def read_day_states(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def read_out_of_order(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Events reported as out of order (not applied)."""
+    """Events reported as out of order (not applied); a micro-batch run again
+    after a failure reports the same events, which count once."""
     return spark.read.parquet(output_dir).filter(F.col("kind") == "out_of_order") \
-        .select("unit", "day", "arrival_id", "batch_id")
+        .select("unit", "day", "arrival_id", "batch_id").dropDuplicates(["unit", "day", "arrival_id", "batch_id"])
