@@ -193,3 +193,21 @@ def diagnose_unmatched_detail(receipt_moves: DataFrame, portfolio: DataFrame, st
 
 
 DIAGNOSIS_COLUMNS = ["id", "operation_code", "branch", "reason", "portfolio_effect_on"]
+
+
+def reloaded_receipts(receipt_moves: DataFrame) -> DataFrame:
+    """Movement keys loaded more than once: how many versions, the first and
+    the current version (by data date, then id) and how the amount changed.
+    Rows without an operation code cannot be keyed and are left out."""
+    from agencyledger.plans.loading import RECEIPT_KEY
+    keyed = receipt_moves.filter(F.col("operation_code").isNotNull())
+    version = F.struct(F.col("data_date"), F.col("id"))
+    picked = F.struct(F.col("id"), F.col("amount"), F.col("data_date"))
+    per_key = keyed.groupBy(*RECEIPT_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by(picked, version).alias("first"), F.max_by(picked, version).alias("current"))
+    return per_key.filter(F.col("versions") > 1).select(
+        *RECEIPT_KEY, "versions", F.col("first.id").alias("first_id"), F.col("first.amount").alias("first_amount"),
+        F.col("current.id").alias("current_id"), F.col("current.amount").alias("current_amount"),
+        F.col("current.data_date").alias("current_data_date"),
+        (F.col("current.amount") - F.col("first.amount")).cast("decimal(26,10)").alias("amount_change"))

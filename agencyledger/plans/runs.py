@@ -464,3 +464,7 @@ def run_fallback_managers(spark: SparkSession, base: str, day="2024-06-30") -> D
     requests = t.assignments.join(missing.select("position", "unit_mask"), "position").select(
         "unit_mask", F.col("broker").alias("company_code"), F.col("subcode").alias("agency_code"))
     return lookups.fallback_managers(requests, t.brokers, day)
+
+
+def run_reloaded_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return audits.reloaded_receipts(Tables(spark, base).receipt_moves)
