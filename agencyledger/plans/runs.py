@@ -20,73 +20,88 @@ from agencyledger.streaming import load_control
 # -- reports -----------------------------------------------------------------
 
 def run_commission_statement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Month-end statement of new-business and renewal commission credits with their transaction, broker and share."""
     t = Tables(spark, base)
     return reports.commission_statement(t.credits, t.periods, t.transactions, t.brokers,
                                         t.assignments, period_names)
 
 
 def run_service_income_report(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Service-income credits of the chosen periods in the statement's shape, rate to 2 places."""
     t = Tables(spark, base)
     return reports.service_income_report(t.credits, t.periods, t.transactions, t.brokers,
                                          t.assignments, period_names)
 
 
 def run_other_concepts_report(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Credits of the four non-sale concepts (subsidies, agency costs, loan instalments) with their broker."""
     t = Tables(spark, base)
     return reports.other_concepts_report(t.credits, t.periods, t.brokers, period_names)
 
 
 def run_daily_result_counts(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Statement rows per compensation day, to check a month's result before sending it."""
     return reports.daily_result_counts(run_commission_statement(spark, base, period_names))
 
 
 def run_daily_load_counts(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Receipt movement rows loaded per data date, to check that every day's files were loaded."""
     return reports.daily_load_counts(Tables(spark, base).receipt_moves, start, end)
 
 
 def run_movement_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt movements by month number, movement type and label, to spot unusual load mixes."""
     return reports.movement_mix(Tables(spark, base).receipt_moves)
 
 
 def run_commission_by_position_month(spark: SparkSession, base: str) -> DataFrame:
+    """Credited value and commission per position and live period, for settlement preparation."""
     t = Tables(spark, base)
     return reports.commission_by_position_month(t.credits, t.periods)
 
 
 def run_policy_receipt_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Net amount and movement counts per policy over the current receipt versions."""
     moves = Tables(spark, base).receipt_moves.select(*loading.RECEIPT_KEY, "id", "amount", "data_date")
     return reports.policy_receipt_balance(reports.current_receipts(moves))
 
 
 def run_settlement_summary(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Settlement receipts and invoices of the chosen periods with the country label for Spain."""
     t = Tables(spark, base)
     return reports.settlement_summary(t.settlements, t.periods, period_names)
 
 
 def run_settlement_detail(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Settlement headers of the chosen periods with one row per line."""
     t = Tables(spark, base)
     return reports.settlement_detail(t.settlements, t.periods, period_names)
 
 
 def run_direct_channel_report(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Direct-channel sales in a date range never also sent to a broker, for the direct-sales report."""
     return reports.direct_channel_report(Tables(spark, base).transactions, start, end)
 
 
 def run_uncredited_transactions(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Transactions in a date range that produced no credit, one row per assignment, to chase missing commissions."""
     t = Tables(spark, base)
     return reports.uncredited_transactions(t.transactions, t.assignments, t.credits, start, end)
 
 
 def run_participant_directory(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    """Live positions with an email linked to their principal office, for the broker portal directory."""
     return reports.participant_directory(Tables(spark, base).brokers, day)
 
 
 def run_policy_trace(spark: SparkSession, base: str, policies=None) -> DataFrame:
+    """Every portfolio, movement and receipt row of chosen policies (default: those with special rates)."""
     t = Tables(spark, base)
     return reports.policy_trace(t.portfolio, t.portfolio_moves, t.receipt_moves, policies)
 
 
 def run_batch_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct load batches per feed table with their row counts."""
     t = Tables(spark, base)
     return reports.batch_inventory({"receipt_moves": t.receipt_moves,
                                     "portfolio_moves": t.portfolio_moves,
@@ -96,12 +111,14 @@ def run_batch_inventory(spark: SparkSession, base: str) -> DataFrame:
 # -- loading -----------------------------------------------------------------
 
 def run_derive_credit_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio lines derived from credit-line new-business and renewal movements."""
     d = loading.derive_credit_portfolio(Tables(spark, base).portfolio_moves)
     return d.select("policy", "policy_year", "effect_on", "expires_on", "country", "broker", "subcode",
                     "share", "bond", "active", "is_principal", "starts_on", "ends_on")
 
 
 def run_derive_surety_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio lines derived from surety movements."""
     d = loading.derive_surety_portfolio(Tables(spark, base).portfolio_moves)
     return d.select("policy", "bond", "modality", "submodality", "effect_on", "expires_on", "country",
                     "broker", "subcode", "share", "policy_year", "active", "is_principal",
@@ -131,6 +148,7 @@ def run_stage_assignments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_assign_batches(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
+    """Receipt movements numbered in creation order and cut into processing batches of 1,000."""
     moves = Tables(spark, base).receipt_moves.select("id", "data_date")
     return loading.assign_batches(moves, ["data_date", "id"], size).select("id", "row_no", "batch_no")
 
@@ -191,6 +209,7 @@ def run_ingest_portfolio_moves(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_archive_receipt_versions(spark: SparkSession, base: str, run_id: int = 1) -> DataFrame:
+    """Superseded receipt versions moved to history with a process id; live and history published together."""
     store = TableStore(spark, new_run_folder(spark, "archive_receipt_versions"))
     return loading.archive_receipt_versions(store, Tables(spark, base).receipt_moves, run_id)
 
@@ -198,50 +217,60 @@ def run_archive_receipt_versions(spark: SparkSession, base: str, run_id: int = 1
 # -- audits ------------------------------------------------------------------
 
 def run_unknown_portfolio_brokers(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    """Broker codes on in-force portfolio lines that the broker master does not know."""
     t = Tables(spark, base)
     return audits.unknown_portfolio_brokers(t.portfolio, t.brokers, day)
 
 
 def run_unknown_assigned_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Assigned positions missing from the broker master (NULL for unassigned transactions)."""
     t = Tables(spark, base)
     return audits.unknown_assigned_positions(t.transactions, t.assignments, t.brokers)
 
 
 def run_reconcile_settlement_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Each settlement header amount beside the sum of its lines and the difference."""
     return audits.reconcile_totals(Tables(spark, base).settlements)
 
 
 def run_duplicate_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Every portfolio row of policy lines that hold a duplicate line."""
     d = audits.duplicate_portfolio(Tables(spark, base).portfolio)
     return d.select("product", "policy", "bond", "policy_year", "broker", "subcode", "active", "effect_on")
 
 
 def run_subcode_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Credit policy years whose active lines have fewer distinct brokers than sub-codes."""
     d = audits.subcode_conflicts(Tables(spark, base).portfolio)
     return d.select("policy", "policy_year", "broker", "subcode", "active")
 
 
 def run_orphan_renewals(spark: SparkSession, base: str, since="2023-01-01") -> DataFrame:
+    """Renewal movements with no portfolio line, or whose line has no active flag."""
     t = Tables(spark, base)
     return audits.orphan_renewals(t.portfolio_moves, t.portfolio, since)
 
 
 def run_sole_broker_not_principal(spark: SparkSession, base: str) -> DataFrame:
+    """Lines with a single active broker row that is not flagged principal."""
     d = audits.sole_broker_not_principal(Tables(spark, base).portfolio)
     return d.select("policy", "bond", "policy_year", "broker", "subcode", "is_principal", "active")
 
 
 def run_brokers_without_plan(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    """Spanish broker positions lacking a current surety plan for product 091."""
     t = Tables(spark, base)
     return audits.brokers_without_plan(t.brokers, t.rate_plan, day)
 
 
 def run_future_mediations(spark: SparkSession, base: str) -> DataFrame:
+    """Credit portfolio rows whose mediation starts after the policy expires."""
     d = audits.future_mediations(Tables(spark, base).portfolio)
     return d.select("policy", "policy_year", "broker", "starts_on", "expires_on")
 
 
 def run_table_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct portfolio lines missing from the lines derived from the movement feed."""
     t = Tables(spark, base)
     cols = ["policy", "bond", "policy_year", "broker", "subcode"]
     derived = loading.derive_credit_portfolio(t.portfolio_moves).select(*cols).unionByName(
@@ -250,6 +279,7 @@ def run_table_diff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_diagnose_unmatched_receipts(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """First reason why each receipt marked NO_CARTERA found no portfolio line, to guide the repair."""
     t = Tables(spark, base)
     return audits.diagnose_unmatched(t.receipt_moves, t.portfolio, start, end)
 
@@ -257,19 +287,23 @@ def run_diagnose_unmatched_receipts(spark: SparkSession, base: str, start=None,
 # -- identifier quality ------------------------------------------------------
 
 def run_audit_personal_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict and reason for every personal tax id (NIF/NIE) of the broker master."""
     return identity_checks.audit_personal_ids(Tables(spark, base).brokers)
 
 
 def run_audit_company_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Strict and legacy verdicts for company tax ids of brokers and portfolio holders."""
     t = Tables(spark, base)
     return identity_checks.audit_company_ids(t.brokers, t.portfolio)
 
 
 def run_audit_bank_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict and reason for every broker IBAN."""
     return identity_checks.audit_bank_accounts(Tables(spark, base).brokers)
 
 
 def run_id_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of identifier verdicts per check, source and reason, for data-quality monitoring."""
     t = Tables(spark, base)
     return identity_checks.id_quality_summary(identity_checks.audit_personal_ids(t.brokers),
                                               identity_checks.audit_company_ids(t.brokers, t.portfolio),
@@ -279,16 +313,19 @@ def run_id_quality_summary(spark: SparkSession, base: str) -> DataFrame:
 # -- lookups and hierarchy -----------------------------------------------------
 
 def run_brokers_as_of(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """The broker master as it stood on a day."""
     b = lookups.brokers_as_of(Tables(spark, base).brokers, day)
     return b.select("version_id", "position_id", "position", "title", "valid_from", "valid_to")
 
 
 def run_as_of_position(spark: SparkSession, base: str) -> DataFrame:
+    """Every credit with the broker version valid on its period's start and a match status."""
     t = Tables(spark, base)
     return lookups.as_of_position(t.credits, t.periods, t.brokers)
 
 
 def run_rate_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Plan rows valid on each portfolio line's effect date for its exact product or its prefix."""
     t = Tables(spark, base)
     req = t.portfolio.select(F.concat(F.col("broker"), F.lit("-"), F.col("subcode")).alias("position"),
                              "product", F.col("effect_on").alias("as_of"))
@@ -296,44 +333,53 @@ def run_rate_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_resolve_rate(spark: SparkSession, base: str) -> DataFrame:
+    """New-business and renewal rates of every active portfolio line with the source of each."""
     t = Tables(spark, base)
     return lookups.resolve_rate(t.portfolio, t.rate_plan)
 
 
 def run_position_by_tax_id(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """Positions, titles and business units each tax id holds on a day."""
     return lookups.position_by_tax_id(Tables(spark, base).brokers, day)
 
 
 def run_position_by_code(spark: SparkSession, base: str) -> DataFrame:
+    """Each assignment's position resolved on its transaction's date, co-broker titles excluded."""
     t = Tables(spark, base)
     return lookups.position_by_code(t.assignments, t.transactions, t.brokers)
 
 
 def run_manager_chain(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """Three levels of managers with titles of every position on a hierarchy date."""
     return lookups.manager_chain(Tables(spark, base).brokers, day)
 
 
 def run_business_unit_of(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:
+    """Business unit, mask, position and title of each assigned position code on a day."""
     t = Tables(spark, base)
     return lookups.business_unit_of(t.assignments, t.brokers, day)
 
 
 def run_run_cutoff(spark: SparkSession, base: str, now="2025-06-30 00:00:00", variant="first") -> DataFrame:
+    """Per period and unit, the pay run that is the cut-off for month-end extracts."""
     now_value = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
     return lookups.run_cutoff(Tables(spark, base).pay_runs, now_value, variant)
 
 
 def run_find_pay_runs(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """The latest successful pay run of each chosen period."""
     t = Tables(spark, base)
     return lookups.find_pay_runs(t.pay_runs, t.periods, period_names)
 
 
 def run_enrich_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Every pay run with its live period's name and start."""
     t = Tables(spark, base)
     return lookups.enrich_runs(t.pay_runs, t.periods)
 
 
 def run_redirect_collector(spark: SparkSession, base: str) -> DataFrame:
+    """Assignments of collectors without plan redirected to the same payee's open position."""
     t = Tables(spark, base)
     return lookups.redirect_collector(lookups.position_by_code(t.assignments, t.transactions, t.brokers), t.brokers)
 
@@ -348,6 +394,7 @@ def run_related_position(spark: SparkSession, base: str, day="2024-06-30") -> Da
 # -- load control --------------------------------------------------------------
 
 def run_load_readiness(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed unit and day, whether all files arrived and the later processing state."""
     return load_control.load_readiness(Tables(spark, base).file_arrivals)
 
 
@@ -357,6 +404,7 @@ PORTFOLIO_KEY_COLUMNS = ["policy", "bond", "policy_year", "broker", "subcode", "
 
 
 def run_snapshot_table(spark: SparkSession, base: str, table: str = "portfolio", day=None) -> DataFrame:
+    """A dated full copy of a table, kept once per day, read back."""
     day = day or dt.date.today().isoformat()
     store = TableStore(spark, new_run_folder(spark, "snapshots"))
     copy = maintenance.snapshot_table(store, table, getattr(Tables(spark, base), table), day)
@@ -376,6 +424,7 @@ def run_restore_snapshot(spark: SparkSession, base: str, day="2024-12-31") -> Da
 
 
 def run_purge_batches(spark: SparkSession, base: str, pattern="REC_202401%", start=None, end=None) -> DataFrame:
+    """The receipt table after deleting batches by name pattern and date range (unknown conditions kept)."""
     store = TableStore(spark, new_run_folder(spark, "purge_batches"))
     kept = maintenance.purge_batches(Tables(spark, base).receipt_moves, pattern, start, end)
     store.write("receipt_moves", kept)
@@ -384,6 +433,7 @@ def run_purge_batches(spark: SparkSession, base: str, pattern="REC_202401%", sta
 
 def run_cascade_delete_settlement(spark: SparkSession, base: str, period_name="Diciembre 2024",
                                   since="2024-12-26 00:00:00") -> DataFrame:
+    """Settlements left after undoing one period's settlement run from a given time, with line counts."""
     t = Tables(spark, base)
     when = dt.datetime.fromisoformat(since) if isinstance(since, str) else since
     remaining, removed = maintenance.cascade_delete_settlement(t.settlements, t.periods, period_name, when)
@@ -393,6 +443,7 @@ def run_cascade_delete_settlement(spark: SparkSession, base: str, period_name="D
 
 
 def run_collected_before_issued(spark: SparkSession, base: str) -> DataFrame:
+    """Collections held in order status, set back to pending issue in a new table version."""
     moves = Tables(spark, base).receipt_moves
     held = audits.collected_before_issued(moves)
     store = TableStore(spark, new_run_folder(spark, "collected_before_issued"))
@@ -407,6 +458,7 @@ def _latest_live_period(periods: DataFrame) -> str:
 
 
 def run_materialize_period(spark: SparkSession, base: str, period_name=None) -> DataFrame:
+    """One month of the statement kept as a table partition; rerunning the month replaces it."""
     t = Tables(spark, base)
     name = period_name or _latest_live_period(t.periods)
     rows = reports.commission_statement_lineage(t.credits, t.periods, t.transactions, t.brokers,
@@ -419,6 +471,7 @@ def run_materialize_period(spark: SparkSession, base: str, period_name=None) ->
 
 
 def run_export_commission_statement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """The statement as delimited text files per period, decimal comma and ISO dates, read back."""
     statement = run_commission_statement(spark, base, period_names)
     path = new_run_folder(spark, "statement_export")
     maintenance.write_export(maintenance.export_statement(statement), path)
@@ -445,6 +498,7 @@ def run_repair_portfolio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_month_end_close(spark: SparkSession, base: str, period_name=None, start=None, end=None) -> DataFrame:
+    """The month-end run: load check, diagnosis, repair, replay and the kept statement, as a step summary."""
     t = Tables(spark, base)
     name = period_name or _latest_live_period(t.periods)
     store = TableStore(spark, new_run_folder(spark, "month_end_close"))
@@ -467,4 +521,5 @@ def run_fallback_managers(spark: SparkSession, base: str, day="2024-06-30") -> D
 
 
 def run_reloaded_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt movement keys loaded more than once with first and current amounts, to review reloads."""
     return audits.reloaded_receipts(Tables(spark, base).receipt_moves)
