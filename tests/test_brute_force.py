@@ -98,3 +98,50 @@ def test_plan_copy_takes_distinct_terms(spark, sf0001):
         for row in {tuple(p[k] for k in terms) for p in plan if p["position"] == src}:
             want[(dst, *row)] += 1
     assert got == want
+
+
+def _versions_at(brokers, day):
+    best = {}
+    for b in brokers:
+        if b["removed_on"] == LIVE and b["valid_from"] <= day < b["valid_to"]:
+            k = b["position_id"]
+            if k not in best or (b["valid_from"], b["version_id"]) > (best[k]["valid_from"], best[k]["version_id"]):
+                best[k] = b
+    return best
+
+
+def test_related_positions_follow_manager_pointers(spark, sf0001):
+    from agencyledger.plans import lookups
+    t = Tables(spark, sf0001)
+    day = dt.date(2024, 6, 30)
+    requests = t.assignments.selectExpr("position as parent_position")
+    got = Counter((r["parent_position"], r["child_id"]) for r in lookups.related_position(requests, t.brokers, day).collect())
+    current = _versions_at([r.asDict() for r in t.brokers.collect()], day)
+    by_name = defaultdict(list)
+    for v in current.values():
+        by_name[v["position"]].append(v["position_id"])
+    want = Counter()
+    for name in {r["position"] for r in t.assignments.collect()}:
+        children = [v["position_id"] for parent in by_name.get(name, []) for v in current.values()
+                    if v["manager_id"] == parent]
+        if children:
+            for child in children:
+                want[(name, child)] += 1
+        else:
+            want[(name, None)] += max(1, len(by_name.get(name, [])))
+    assert got == want
+
+
+def test_collector_redirect_keeps_every_assignment(spark, sf0001):
+    from agencyledger.plans import lookups
+    t = Tables(spark, sf0001)
+    resolved = lookups.position_by_code(t.assignments, t.transactions, t.brokers)
+    out = lookups.redirect_collector(resolved, t.brokers)
+    assert out.count() == resolved.count()
+    rows = out.collect()
+    assert all(r["new_position_id"] == r["position_id"] for r in rows if r["title"] != lookups.COLLECTOR_WITHOUT_PLAN_TITLE)
+    brokers = [r.asDict() for r in t.brokers.collect()]
+    for r in rows:
+        if r["redirected"]:
+            target = [b for b in brokers if b["position_id"] == r["new_position_id"]]
+            assert target and all(b["title"] != lookups.COLLECTOR_WITHOUT_PLAN_TITLE for b in target)
