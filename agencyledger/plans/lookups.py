@@ -141,18 +141,20 @@ def versions_at(brokers: DataFrame, day) -> DataFrame:
     return latest_per_key(brokers.filter(live_and_valid_on(day)), ["position_id"], ["valid_from", "version_id"])
 
 
-def manager_chain(brokers: DataFrame, day, depth: int = 3, open_ended_managers: bool = False) -> DataFrame:
+def manager_chain(brokers: DataFrame, day, depth: int = 3, open_ended_managers: bool = False,
+                  role_test: bool = True) -> DataFrame:
     """``depth`` levels of managers with titles of every position on ``day``.
 
     A manager counts only while its role is active on ``day``; a NULL role end
-    never counts unless ``open_ended_managers``.  A missing level empties all
-    higher levels, because each level is looked up from the one below.
+    never counts unless ``open_ended_managers``; ``role_test=False`` skips the
+    role dates altogether.  A missing level empties all higher levels,
+    because each level is looked up from the one below.
     Each level is one equi-join against the (bounded) set of positions.
     """
     d = day_literal(day)
     current = versions_at(brokers, day)
-    managers = current.filter(role_active_on(d, open_end=open_ended_managers)).select(
-        "position_id", "title", "manager_id")
+    active = role_active_on(d, open_end=open_ended_managers) if role_test else F.lit(True)
+    managers = current.filter(active).select("position_id", "title", "manager_id")
     out = current.select("position_id", F.col("manager_id").alias("__next"))
     cols = ["position_id"]
     for level in range(1, depth + 1):
@@ -222,9 +224,10 @@ def enrich_runs(runs: DataFrame, periods: DataFrame) -> DataFrame:
         "run_id", "period_id", "period_name", "period_start", "processing_unit", "stage", "status", "started_at")
 
 
-def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "as_of") -> DataFrame:
+def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "as_of",
+                       chain_day="2024-06-30") -> DataFrame:
     """Replace collector-without-plan positions by the same payee's other open
-    position, with that position's managers.
+    position, with that position's three managers.
 
     ``resolved`` is the output of :func:`position_by_code`.  The payee of a
     position is identified by its tax id.  The other position must be live,
@@ -255,7 +258,12 @@ def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "
         *resolved.columns, F.col("position_id").alias("new_position_id"), F.col("position").alias("new_position"),
         F.col("title").alias("new_title"), F.lit(None).cast("bigint").alias("manager1_id"),
         F.lit(False).alias("redirected"))
-    return redirected.unionByName(plain)
+    chain = manager_chain(brokers, chain_day, role_test=False).withColumnRenamed("position_id", "new_position_id")
+    with_chain = redirected.drop("manager1_id").join(chain, "new_position_id", "left")
+    plain = plain.drop("manager1_id").select(
+        *plain.drop("manager1_id").columns,
+        *[F.lit(None).cast(chain.schema[c].dataType).alias(c) for c in chain.columns if c != "new_position_id"])
+    return with_chain.unionByName(plain)
 
 
 def related_position(requests: DataFrame, brokers: DataFrame, day) -> DataFrame:
