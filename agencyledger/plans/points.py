@@ -88,8 +88,17 @@ def _drop_cancelled(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
 
 
 def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, policy_moves: DataFrame,
-                   legacy: DataFrame | None = None, windows: Sequence[int] = (6, 18)) -> DataFrame:
-    """Points per (position, period end, window)."""
+                   legacy: DataFrame | None = None, windows: Sequence[int] = (6, 18),
+                   legacy_offset: str = "before_credits") -> DataFrame:
+    """Points per (position, period end, window).
+
+    ``legacy_offset`` places the end of the legacy window: ``before_credits``
+    (default) ends it where the earliest credited period begins;
+    ``after_end`` reads the month distance the other way round and extends
+    the window past the period end by that many months.
+    """
+    if legacy_offset not in ("before_credits", "after_end"):
+        raise ValueError("legacy_offset is 'before_credits' or 'after_end'")
     ends = period_ends(periods)
     live = periods.filter(is_live()).select("period_id", F.col("starts_on").alias("period_start"))
     c = credits.filter(earns_points(F.col("product"))).join(live, "period_id") \
@@ -120,6 +129,8 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
         "position", line_of(F.col("product")).alias("line"), "policy", "compensation_on",
         F.when(F.col("concept") == NEGATIVE_CONCEPT, -F.col("points")).otherwise(F.col("points")).alias("points"))
     dif = F.floor(F.months_between("first_start", "period_end")).cast("int")
+    if legacy_offset == "after_end":
+        dif = -dif
     windows_df = per_window.withColumn("legacy_until", F.add_months("period_end", dif)).join(ends, "period_end")
     lg = lg.join(windows_df.select("position", "period_end", "months", "first_start", "legacy_until", "close_on"),
                  "position")
