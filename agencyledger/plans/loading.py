@@ -256,6 +256,19 @@ def positions_missing_plan(brokers: DataFrame, plan: DataFrame) -> DataFrame:
 
 # -- ingestion ---------------------------------------------------------------
 
+RECEIPT_TABLES = ("receipts_current", "receipts_history", "receipts_quarantine", "receipts_batches",
+                  "receipts_superseded")
+
+
+def current_receipts_view(store: TableStore) -> DataFrame:
+    """The current receipt versions: every stored current row whose id has
+    not been superseded (merge on read)."""
+    current = store.read("receipts_current")
+    if not store.paths("receipts_superseded"):
+        return current
+    return current.join(store.read("receipts_superseded"), "id", "left_anti")
+
+
 def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFrame]:
     """Merge arriving receipt files into the current receipt table.
 
@@ -265,39 +278,41 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
     without one by id), so replaying files, or restarting after a stop,
     leaves the tables unchanged.
 
-    Only the movement keys the new rows touch are re-ranked; replaced
-    versions and quarantined rows are appended to their tables, and the
-    loaded batch names recorded, all in the same commit as the new current
-    table.
+    Nothing is rewritten: the winning new versions are appended to the
+    current table, the ids of the versions they replace are appended to a
+    superseded list that readers subtract, and replaced versions go to
+    history.  Only the movement keys the batch touches are re-ranked, and
+    all tables are published in one commit.  ``TableStore.compact`` on the
+    current view folds the superseded list in from time to time.
     """
-    tables = ("receipts_current", "receipts_history", "receipts_quarantine", "receipts_batches")
-    have = {name: bool(store.paths(name)) for name in tables}
-    current = store.read("receipts_current") if have["receipts_current"] else feed.limit(0)
+    have = {name: bool(store.paths(name)) for name in RECEIPT_TABLES}
+    current = current_receipts_view(store) if have["receipts_current"] else feed.limit(0)
     fresh = feed
     if have["receipts_batches"]:
         fresh = fresh.join(store.read("receipts_batches"), "batch_name", "left_anti")
     unnamed_seen = [store.read(name).filter(F.col("batch_name").isNull()).select("id")
-                    for name in tables[:3] if have[name]]
+                    for name in RECEIPT_TABLES[:3] if have[name]]
     if unnamed_seen:
         seen = unnamed_seen[0]
         for more in unnamed_seen[1:]:
             seen = seen.unionByName(more)
         fresh = fresh.filter(F.col("batch_name").isNotNull()).unionByName(
             fresh.filter(F.col("batch_name").isNull()).join(seen, "id", "left_anti"))
-    keyed = fresh.filter(F.col("operation_code").isNotNull())
+    keyed = fresh.filter(F.col("operation_code").isNotNull()).withColumn("__stored", F.lit(False))
     touched = keyed.select(*RECEIPT_KEY).distinct()
-    untouched = join_null_safe(current, touched, RECEIPT_KEY, "left_anti")
-    contested = join_null_safe(current, touched, RECEIPT_KEY, "left_semi").unionByName(keyed)
+    contested = join_null_safe(current, touched, RECEIPT_KEY, "left_semi").withColumn("__stored", F.lit(True)) \
+        .unionByName(keyed)
     flagged = version_flags(contested, RECEIPT_KEY, ["data_date", "id"], "__live")
-    new_current = untouched.unionByName(flagged.filter(F.col("__live")).drop("__live"))
-    replaced = flagged.filter(~F.col("__live")).drop("__live")
+    added = flagged.filter(F.col("__live") & ~F.col("__stored")).drop("__live", "__stored")
+    replaced = flagged.filter(~F.col("__live"))
+    superseded = replaced.filter(F.col("__stored")).select("id")
     batches = fresh.select("batch_name").filter(F.col("batch_name").isNotNull()).distinct()
-    store.write_together({"receipts_current": new_current, "receipts_history": replaced,
+    store.write_together({"receipts_current": added, "receipts_history": replaced.drop("__live", "__stored"),
                           "receipts_quarantine": fresh.filter(F.col("operation_code").isNull()),
-                          "receipts_batches": batches},
-                         modes={"receipts_history": APPEND, "receipts_quarantine": APPEND,
-                                "receipts_batches": APPEND})
-    return {name: store.read(name) for name in tables[:3]}
+                          "receipts_batches": batches, "receipts_superseded": superseded},
+                         mode=APPEND)
+    return {"receipts_current": current_receipts_view(store), "receipts_history": store.read("receipts_history"),
+            "receipts_quarantine": store.read("receipts_quarantine")}
 
 
 def dedupe_policy_moves(moves: DataFrame) -> DataFrame:
