@@ -315,6 +315,14 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
             "receipts_quarantine": store.read("receipts_quarantine")}
 
 
+def compact_receipts(store: TableStore) -> DataFrame:
+    """Rewrite the current receipt view as one folder and empty the
+    superseded list, in one commit."""
+    view = current_receipts_view(store)
+    store.write_together({"receipts_current": view, "receipts_superseded": view.select("id").limit(0)})
+    return current_receipts_view(store)
+
+
 def dedupe_policy_moves(moves: DataFrame) -> DataFrame:
     """One row per distinct policy movement: the earliest arrival (smallest
     batch name on ties), with ``late`` when it arrived after its data day."""

@@ -160,3 +160,18 @@ def test_movement_ingest_appends_new_and_merges_earlier_copies(spark, workdir):
     merged = loading.ingest_portfolio_moves(store, spark.createDataFrame([move(2, "B0", 1)], PORTFOLIO_MOVES))
     kept = {r["policy"]: r["batch_name"] for r in merged.collect()}
     assert kept == {1: "B1", 2: "B0", 3: "B2"} and len(store.paths("policy_moves")) == 1
+
+
+def test_receipt_ingest_appends_and_compacts(spark, sf0001, workdir):
+    feed = Tables(spark, sf0001).receipt_moves
+    store = TableStore(spark, workdir)
+    middle = sorted(r[0] for r in feed.select("data_date").distinct().collect())[10]
+    loading.ingest_receipt_feed(store, feed.filter(F.col("data_date") <= middle))
+    out = loading.ingest_receipt_feed(store, feed)
+    assert len(store.paths("receipts_current")) == 2
+    view = multiset(out["receipts_current"], ["id"])
+    latest = multiset(loading.latest_per_key(feed.filter(F.col("operation_code").isNotNull()), loading.RECEIPT_KEY,
+                                             ["data_date", "id"]), ["id"])
+    assert view == latest
+    compacted = loading.compact_receipts(store)
+    assert multiset(compacted, ["id"]) == view and len(store.paths("receipts_current")) == 1
