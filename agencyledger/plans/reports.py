@@ -325,3 +325,16 @@ def provisional_settlement(payments: DataFrame, traces: DataFrame, deposits: Dat
         F.when(F.col("earning_code") == NO_PAYMENT, F.lit(NO_PAYMENT)).otherwise(F.col("label")).alias("concept"),
         rounded("value", 2).alias("amount"), "currency", "tax_id", "tax_id_type", "company_id",
         F.concat(F.lit("000"), route).alias("payment_terms"), route.alias("route"), "payment_id", "deposit_id")
+
+
+def late_movements(policy_moves: DataFrame) -> DataFrame:
+    """Per data date and line: distinct movements, how many arrived on a
+    later day than their data date, and the longest delay in days.  Repeats
+    of a movement across batches count once, at their first arrival."""
+    from agencyledger.plans.loading import dedupe_policy_moves
+    first = dedupe_policy_moves(policy_moves)
+    delay = F.datediff(F.to_date("created_at"), F.col("data_date"))
+    return first.groupBy("data_date", "line").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.count(F.when(F.col("late"), 1)).alias("late"),
+        F.max(F.when(F.col("late"), delay)).alias("max_delay_days"))

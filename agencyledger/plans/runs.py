@@ -523,3 +523,8 @@ def run_fallback_managers(spark: SparkSession, base: str, day="2024-06-30") -> D
 def run_reloaded_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Receipt movement keys loaded more than once with first and current amounts, to review reloads."""
     return audits.reloaded_receipts(Tables(spark, base).receipt_moves)
+
+
+def run_late_movements(spark: SparkSession, base: str) -> DataFrame:
+    """Movements per data date and line with how many arrived late and the longest delay, to watch the feeds."""
+    return reports.late_movements(Tables(spark, base).portfolio_moves)
