@@ -116,3 +116,18 @@ def iban_check(col) -> Column:
         .when(~check_ok, "check").otherwise("ok")
     return F.struct(cleaned.alias("cleaned"), (reason == "ok").alias("is_valid"),
                     reason.alias("reason"))
+
+
+def iban_legacy_valid(col) -> Column:
+    """The verdict of the legacy account check, kept for comparison with old
+    results: the check digits were compared with the expected value written
+    without a leading zero, so accounts whose check digits are 02 to 09 never
+    passed.  Malformed or NULL accounts are not legacy-valid."""
+    cleaned = iban_cleaned(col)
+
+    def letter_value(pos: int) -> Column:
+        return (F.ascii(F.substring(cleaned, pos, 1)) - F.lit(55)).cast("string")
+
+    n = F.concat(F.substring(cleaned, 5, 20), letter_value(1), letter_value(2), F.lit("00")).try_cast("decimal(38,0)")
+    expected = (F.lit(98) - F.pmod(n, F.lit(97)).cast("int")).cast("string")
+    return F.coalesce(cleaned.rlike(IBAN_SHAPE) & (F.substring(cleaned, 3, 2) == expected), F.lit(False))

@@ -66,3 +66,27 @@ def test_checks_stay_in_the_jvm(spark):
     plan = df.select(personal_id_check("v"), company_id_check("v"), iban_check(F.col("v")))._jdf \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("value,legacy", [
+    ("ES91 2100 0418 4502 0005 1332", True),
+    ("ES92 2100 0418 4502 0005 1332", False),
+    (None, False),
+])
+def test_legacy_bank_account_verdict(spark, value, legacy):
+    from agencyledger.functions.identifiers import iban_legacy_valid
+    assert _one(spark, iban_legacy_valid, value) is legacy
+
+
+def test_legacy_verdict_rejects_single_digit_checks(spark):
+    from agencyledger.functions.identifiers import iban_legacy_valid
+    # Made-up account numbers for the test: search one whose check digits are 02-09.
+    df = spark.range(0, 3000).select(F.concat(F.lit("ES"), F.lit("00"), F.lpad(F.col("id").cast("string"), 20, "0"))
+                                     .alias("raw"))
+    fixed = df.select(iban_check("raw")["cleaned"].alias("c")).select(
+        F.col("c"), (F.lit(98) - F.pmod(F.concat(F.substring("c", 5, 20), F.lit("142800")).cast("decimal(38,0)"),
+                                        F.lit(97)).cast("int")).alias("k"))
+    small = fixed.filter(F.col("k") < 10).select(
+        F.concat(F.lit("ES0"), F.col("k").cast("string"), F.substring("c", 5, 20)).alias("iban")).first()["iban"]
+    assert _one(spark, lambda c: iban_check(c)["is_valid"], small) is True
+    assert _one(spark, iban_legacy_valid, small) is False
