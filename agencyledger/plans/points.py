@@ -11,7 +11,7 @@ For a position, period end ``E`` and window ``N`` months:
   ``[E - N months, E + dif months)``, where ``dif`` is the whole months
   (rounded down) from ``E`` back to the earliest credited period, so legacy
   points end where the new credits begin; with no credits there is no
-  ``dif`` and no legacy points;
+  ``dif`` and no legacy points, so such a position scores 0;
 * points = legacy + current, each missing part counting 0.
 
 Credits are pre-aggregated per (position, period, line, policy) and each
@@ -138,6 +138,17 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
                    & (F.col("compensation_on") < F.col("legacy_until")))
     lg = _drop_cancelled(lg, cancelled_policies(policy_moves)).groupBy("position", "period_end", "months") \
         .agg(F.round(F.sum("points"), 2).alias("legacy_points"))
-    out = per_window.join(lg, ["position", "period_end", "months"], "left")
+    # Positions with legacy points but no credits in a window still get a
+    # row, worth 0: without credits there is no legacy window either.
+    keys = ["position", "period_end", "months"]
+    legacy_keys = legacy.filter(earns_points(F.col("product"))).select("position", "compensation_on") \
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(widest - 1)))) \
+        .withColumn("period_end", F.last_day(F.add_months("compensation_on", F.col("k")))) \
+        .join(ends.select("period_end"), "period_end") \
+        .withColumn("months", F.explode(F.array(*[F.lit(n) for n in windows]))) \
+        .filter((F.col("compensation_on") >= F.add_months("period_end", -F.col("months")))
+                & (F.col("compensation_on") < F.col("period_end"))).select(*keys)
+    every = per_window.select(*keys).unionByName(legacy_keys).distinct()
+    out = every.join(per_window, keys, "left").join(lg, keys, "left")
     total = (F.coalesce("legacy_points", F.lit(0)) + F.coalesce("current_points", F.lit(0))).cast(T.DecimalType(25, 4))
     return out.select("position", "period_end", "months", "current_points", "legacy_points", total.alias("points"))

@@ -225,7 +225,7 @@ def test_points_with_legacy_but_no_credits(spark):
            for r in rolling_points(credits, periods, brokers, moves, legacy).collect()}
     assert out[("1001-0001", 6)] == Decimal("10")
     assert out[("1001-0001", 18)] == Decimal("15")
-    assert ("1001-0002", 6) not in out
+    assert out[("1001-0002", 6)] == Decimal("0")
     later = spark.createDataFrame([("1001-0001", "04_10", "P2", "NMPRODUC", Decimal("2"), D(2024, 7, 15))],
                                   "position string, product string, policy string, concept string, "
                                   "points decimal(25,10), compensation_on date")
