@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from agencyledger.functions.temporal import LIVE_UNTIL
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import loading, maintenance, runs
 from agencyledger.sources.tables import Tables
@@ -175,3 +176,24 @@ def test_receipt_ingest_appends_and_compacts(spark, sf0001, workdir):
     assert view == latest
     compacted = loading.compact_receipts(store)
     assert multiset(compacted, ["id"]) == view and len(store.paths("receipts_current")) == 1
+
+
+def test_materialized_month_is_replaced_alone(spark, sf0001, workdir):
+    from agencyledger.plans import reports
+    t = Tables(spark, sf0001)
+    names = [r["name"] for r in t.periods.filter(F.col("removed_on") == F.lit(LIVE_UNTIL))
+             .orderBy("starts_on").select("name").collect()][-2:]
+    path = os.path.join(workdir, "monthly")
+
+    def rows_of(name):
+        return reports.commission_statement_lineage(t.credits, t.periods, t.transactions, t.brokers, t.assignments,
+                                                    [name])
+
+    maintenance.materialize_period(rows_of(names[0]), path)
+    maintenance.materialize_period(rows_of(names[1]), path)
+    cols = ["period_name", "credit_id", "premium", "commission"]
+    before = multiset(spark.read.parquet(path), cols)
+    maintenance.materialize_period(rows_of(names[1]), path)
+    after = multiset(spark.read.parquet(path), cols)
+    assert before == after
+    assert {r[0] for r in after} == set(names)
