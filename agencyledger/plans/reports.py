@@ -238,7 +238,9 @@ def participant_directory(brokers: DataFrame, day) -> DataFrame:
 def policy_trace(portfolio: DataFrame, portfolio_moves: DataFrame, receipt_moves: DataFrame,
                  policies: Sequence[int] | None = None) -> DataFrame:
     """Every portfolio, movement and receipt row of the chosen policies, or of
-    every policy carrying a special rate when none are given."""
+    every policy carrying a special rate when none are given.  Columns a
+    table lacks are NULL; receipts give their policy from the operation code
+    and their amount as premium."""
     spark = portfolio.sparkSession
     if policies:
         wanted = spark.createDataFrame([(int(p),) for p in policies], "policy bigint")
@@ -249,10 +251,10 @@ def policy_trace(portfolio: DataFrame, portfolio_moves: DataFrame, receipt_moves
     p = portfolio.join(wanted, "policy", "left_semi").select(
         F.lit("portfolio").alias("source"), "policy", "bond", "policy_year", "effect_on",
         F.lit(None).cast("date").alias("data_date"), "broker",
-        F.col("premium_int").alias("premium"), F.lit(None).cast("string").alias("status"))
+        F.lit(None).cast("decimal(25,10)").alias("premium"), F.lit(None).cast("string").alias("status"))
     m = portfolio_moves.join(wanted, "policy", "left_semi").select(
         F.lit("portfolio_moves").alias("source"), "policy", "bond", "policy_year", "effect_on",
-        "data_date", "broker", F.col("premium_int").alias("premium"), "status")
+        "data_date", "broker", F.lit(None).cast("decimal(25,10)").alias("premium"), "status")
     r = receipt_moves.withColumn("policy", policy_number_of("operation_code")) \
         .join(wanted, "policy", "left_semi").select(
         F.lit("receipt_moves").alias("source"), "policy", "bond", "policy_year", "effect_on",
