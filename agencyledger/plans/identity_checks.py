@@ -33,7 +33,7 @@ def audit_company_ids(brokers: DataFrame, portfolio: DataFrame) -> DataFrame:
     from_brokers = brokers.filter(F.col("tax_id_type") == COMPANY_ID_TYPE).select(
         F.lit("brokers").alias("source"), "version_id", "tax_id")
     holders = portfolio.select(F.col("holder_tax_id").alias("tax_id")).distinct() \
-        .filter(F.substring("tax_id", 1, 1).rlike("^[A-Za-z]\\z")
+        .filter(F.substring("tax_id", 1, 1).rlike("^\\p{L}\\z")
                 & ~F.substring("tax_id", 1, 1).isin(*PERSONAL_FIRST_LETTERS)) \
         .select(F.lit("portfolio").alias("source"), F.lit(None).cast("bigint").alias("version_id"), "tax_id")
     return from_brokers.unionByName(holders).select(

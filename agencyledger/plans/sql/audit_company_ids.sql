@@ -3,7 +3,7 @@ WITH ids AS (
   SELECT 'brokers' AS source, version_id, tax_id FROM brokers WHERE tax_id_type = 'CIF'
   UNION ALL
   SELECT DISTINCT 'portfolio', CAST(NULL AS BIGINT), holder_tax_id FROM portfolio
-  WHERE regexp_full_match(substr(holder_tax_id, 1, 1), '[A-Za-z]')
+  WHERE regexp_full_match(substr(holder_tax_id, 1, 1), '\pL')
     AND substr(holder_tax_id, 1, 1) NOT IN ('K', 'L', 'M', 'X', 'Y', 'Z')
 ), d AS (
   SELECT *, regexp_full_match(tax_id, '[ABCDEFGHJNPQRSUVW][0-9]{7}[ABCDEFGHIJ0-9]') AS shape,

@@ -90,3 +90,14 @@ def test_legacy_verdict_rejects_single_digit_checks(spark):
         F.concat(F.lit("ES0"), F.col("k").cast("string"), F.substring("c", 5, 20)).alias("iban")).first()["iban"]
     assert _one(spark, lambda c: iban_check(c)["is_valid"], small) is True
     assert _one(spark, iban_legacy_valid, small) is False
+
+
+def test_company_audit_takes_letter_led_holders(spark):
+    from agencyledger.plans.identity_checks import audit_company_ids
+    from agencyledger.sources.schemas import BROKERS
+    brokers = spark.createDataFrame([], BROKERS)
+    # Made-up holder ids for the test.
+    holders = spark.createDataFrame([("B12345674",), ("B12345674",), ("Ñ1234567",), ("b12345674",), ("X1234567L",),
+                                     (" B12345674",), ("",), (None,), ("12345678Z",)], "holder_tax_id string")
+    got = sorted(r["tax_id"] for r in audit_company_ids(brokers, holders).collect())
+    assert got == sorted(["B12345674", "Ñ1234567", "b12345674"])
