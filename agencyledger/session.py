@@ -95,9 +95,14 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # A cluster folder: the package is deployed with the job (--py-files).
+        spark.conf.set(_SHIPPED_CONF, "deployed")
+        return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "pyfiles", uuid.uuid4().hex)
+    target = os.path.join(root.removeprefix("file:"), "pyfiles", uuid.uuid4().hex)
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "agencyledger"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="agencyledger")
