@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.functions.numbers import rounded
-from agencyledger.functions.temporal import day_range, is_live
-from agencyledger.functions.text import commas_to_semicolons, modality_of, person_name, policy_number_of
+from agencyledger.functions.temporal import day_range, is_live, live_and_valid_on
+from agencyledger.functions.text import (before_first, commas_to_semicolons, modality_of, person_name,
+                                         policy_number_of)
 from agencyledger.operators.versions import latest_per_key
+from agencyledger.plans.loading import RECEIPT_KEY, dedupe_policy_moves
 from agencyledger.plans.common import (NEW_BUSINESS_PATTERN, RENEWAL_PATTERN, broker_versions_at,
                                        credits_in_periods, latest_share, live_periods)
 
@@ -222,8 +224,6 @@ def uncredited_transactions(transactions: DataFrame, assignments: DataFrame, cre
 def participant_directory(brokers: DataFrame, day) -> DataFrame:
     """Live positions with an email, linked to their principal office
     (``BBBB-0000``) in its own version valid on ``day``."""
-    from agencyledger.functions.temporal import live_and_valid_on
-    from agencyledger.functions.text import before_first
     current = brokers.filter(live_and_valid_on(day))
     people = current.filter(F.col("email").isNotNull()).withColumn(
         "principal_position", F.concat(before_first("position", "-"), F.lit("-0000")))
@@ -276,7 +276,6 @@ def current_receipts(receipt_moves: DataFrame) -> DataFrame:
     """Latest version (latest data_date, then highest id) per movement key;
     rows without an operation code are excluded.  Every input column is
     carried through the aggregate, so select only the needed ones first."""
-    from agencyledger.plans.loading import RECEIPT_KEY
     keyed = receipt_moves.filter(F.col("operation_code").isNotNull())
     return latest_per_key(keyed, RECEIPT_KEY, ["data_date", "id"])
 
@@ -333,7 +332,6 @@ def late_movements(policy_moves: DataFrame) -> DataFrame:
     """Per data date and line: distinct movements, how many arrived on a
     later day than their data date, and the longest delay in days.  Repeats
     of a movement across batches count once, at their first arrival."""
-    from agencyledger.plans.loading import dedupe_policy_moves
     first = dedupe_policy_moves(policy_moves)
     delay = F.datediff(F.to_date("created_at"), F.col("data_date"))
     return first.groupBy("data_date", "line").agg(
