@@ -48,21 +48,27 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+LOCAL_CHECKPOINT_CONF = "spark.agencyledger.localCheckpointDir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, taken from ``spark.checkpoint.dir``.
 
-    When the setting is missing on a local-mode session a new temporary folder
-    is created and registered; on a cluster the setting is required.
+    When the setting is missing on a local-mode session a new temporary
+    folder is created once per session (remembered under
+    ``spark.agencyledger.localCheckpointDir``); on a cluster the setting is
+    required.  The folder is registered as the checkpoint directory once.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None) \
+        or spark.conf.get(LOCAL_CHECKPOINT_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="agencyledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from agencyledger.session import build_session
+from agencyledger.session import build_session, checkpoint_root
 
 
 def data_root() -> str:
@@ -20,8 +20,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="agencyledger-test-"))
+    checkpoint_root(session)
     yield session
 
 
