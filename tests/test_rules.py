@@ -271,7 +271,7 @@ def test_load_control_random_sequences_match_brute_force(spark):
     aid = 0
     for day_no in range(40):
         day = D(2024, 1, 1) + dt.timedelta(days=day_no)
-        size = 60 if day_no == 0 else rnd.randint(1, 12)
+        size = 2000 if day_no == 0 else rnd.randint(1, 12)
         pool = [f"F{i}" for i in range(rnd.randint(1, 8))]
         for _ in range(size):
             aid += 1
