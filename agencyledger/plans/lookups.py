@@ -230,13 +230,16 @@ def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "
     position, with that position's three managers.
 
     ``resolved`` is the output of :func:`position_by_code`.  The payee of a
-    position is identified by its tax id.  The other position must be live,
+    position is the tax id of its latest live version.  The other position must be live,
     valid on the row's date, with an open role (NULL end), and not itself a
     collector; its managers are its versions' manager chain on that date
     without the role-date test.  Rows that are not collectors pass unchanged
     with ``redirected`` false.
     """
-    payees = brokers.select("position_id", F.col("tax_id").alias("__payee")).distinct()
+    # One payee per position: the tax id of its latest live version, so an
+    # assignment row is never repeated when versions disagree.
+    payees = brokers.filter(is_live()).groupBy("position_id").agg(
+        F.max_by(F.col("tax_id"), F.struct("valid_from", "version_id")).alias("__payee"))
     r = resolved.join(payees, "position_id", "left")
     collectors = r.filter(F.col("title") == COLLECTOR_WITHOUT_PLAN_TITLE)
     others = brokers.filter(F.col("role_to").isNull() & (F.col("title") != COLLECTOR_WITHOUT_PLAN_TITLE)
