@@ -346,3 +346,21 @@ def test_code_lookups(spark):
     assert out == {"A": (1, "ok"), "B": (None, "ambiguous"), "C": (None, "missing"), None: (None, "missing")}
     one = lookups.single_value(facts.filter(F.col("unit").isNotNull()), "unit").first()
     assert one["values"] == 3
+
+
+def test_collector_redirect_to_open_position(spark):
+    day = D(2024, 6, 30)
+    brokers = spark.createDataFrame([
+        _broker(1, 1, "1001-0001", D(2020, 1, 1), LIVE, title=lookups.COLLECTOR_WITHOUT_PLAN_TITLE, tax_id="T1"),
+        _broker(2, 2, "1001-0002", D(2020, 1, 1), LIVE, manager_id=3, tax_id="T1"),
+        _broker(3, 3, "9000-0000", D(2020, 1, 1), LIVE, role_to=D(2021, 1, 1), tax_id="T3"),
+        _broker(4, 4, "1004-0001", D(2020, 1, 1), LIVE, tax_id="T4"),
+    ], BROKERS)
+    resolved = spark.createDataFrame(
+        [(10, 1, "1001-0001", day, "ok", 1, lookups.COLLECTOR_WITHOUT_PLAN_TITLE, None),
+         (11, 1, "1004-0001", day, "ok", 4, "TTL_AGENTE", None)],
+        "txn_id long, set_no int, position string, as_of date, match_status string, position_id long, "
+        "title string, business_unit string")
+    out = {r["txn_id"]: r for r in lookups.redirect_collector(resolved, brokers).collect()}
+    assert out[10]["redirected"] and out[10]["new_position_id"] == 2 and out[10]["manager1_id"] == 3
+    assert not out[11]["redirected"] and out[11]["new_position_id"] == 4 and out[11]["manager1_id"] is None
