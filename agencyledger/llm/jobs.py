@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.llm import exact_duplicates as exact
-from agencyledger.llm import mixing, near_duplicates, packing, quality_rules, token_files
+from agencyledger.llm import mixing, near_duplicates, packing, quality_rules, token_files, toxicity, url_filter
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import table_path
 
@@ -59,3 +59,21 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge_quality(read(spark, folder, "documents")).drop("clean_text")
+
+
+URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
+             url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow")]
+
+
+def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's address."""
+    return url_filter.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of training to measure it."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    weights = toxicity.fit_toxicity(docs, read(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

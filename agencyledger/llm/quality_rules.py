@@ -56,12 +56,10 @@ def repeated_phrase_words(w: Column, size: int = PHRASE) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line passes all line rules; a line without words does."""
-    n = F.regexp_count(line, F.lit(WORD))
-    return (n == 0) | (line.rlike(PROSE_END)
-                       & (F.regexp_count(line, F.lit(SEPARATOR)) * 5 <= n)
-                       & ~line.rlike(BOILERPLATE)
-                       & (F.regexp_count(line, F.lit(SYMBOL)) * 5 <= n)
-                       & (F.regexp_count(line, F.lit(EMPHASIS)) * 5 <= n))
+    def few(pattern: str) -> Column:
+        return ~line.rlike(pattern) | (F.regexp_count(line, F.lit(pattern)) * 5 <= F.regexp_count(line, F.lit(WORD)))
+    return ~line.rlike(WORD) | (F.right(F.rtrim(line), F.lit(8)).rlike(PROSE_END) & few(SEPARATOR) & few(SYMBOL)
+                                & few(EMPHASIS) & ~line.rlike(BOILERPLATE))
 
 
 def quality_columns(text: Column, max_lost: float = MAX_LOST) -> dict[str, Column]:
