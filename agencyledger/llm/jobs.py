@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.llm import exact_duplicates as exact
-from agencyledger.llm import mixing, near_duplicates, packing, quality_rules, token_files, toxicity, url_filter
+from agencyledger.llm import (mixing, near_duplicates, packing, personal_data, quality_rules, token_files, toxicity,
+                              url_filter)
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import table_path
 
@@ -77,3 +78,20 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     weights = toxicity.fit_toxicity(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    docs = read(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+
+    def places(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", _of_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places("base"), 256).alias("base_sha256"),
+                        places("spans").alias("spans"))
