@@ -68,7 +68,7 @@ class TableStore:
         every append after it."""
         current: list[str] = []
         for row in self._commits(table, tag):
-            if row["mode"] == APPEND and current:
+            if row["mode"] == APPEND:
                 current.append(row["path"])
             else:
                 current = [row["path"]]
@@ -119,19 +119,24 @@ class TableStore:
                 writer = df.repartitionByRange(*[F.col(c) for c in cols + spread]) \
                     .write.mode("errorifexists").option(COMMITTER_OPTION, "2").partitionBy(*cols)
             writer.parquet(path)
-            table_mode = (modes or {}).get(table, mode)
-            if table_mode == APPEND and not self.paths(table, tag):
-                table_mode = REPLACE
             entries.append((table, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                            table_mode))
+                            (modes or {}).get(table, mode)))
+        self._commit(entries)
+        return version
+
+    def publish_again(self, table: str, tag: str) -> None:
+        """Make the version tagged ``tag`` the newest one; its folders are shared, not copied."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self._commit([(table, f"{now:%Y%m%dT%H%M%S%f}-{number:04d}", path, None, now, APPEND if number else REPLACE)
+                      for number, path in enumerate(self.paths(table, tag))])
+
+    def _commit(self, entries: list[tuple]) -> None:
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._known = None
-        return version
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> str:
         """Add ``rows`` to the current version of ``table`` (or start it)."""
-        mode = APPEND if self.paths(table, tag) else REPLACE
-        return self.write_together({table: rows}, tag, mode=mode)
+        return self.write_together({table: rows}, tag, mode=APPEND)
 
     def compact(self, table: str, partition_by: list[str] | None = None) -> str:
         """Rewrite the current version (base plus appended folders) as one

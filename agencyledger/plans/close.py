@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import audits, maintenance, reports
 from agencyledger.plans.repair import repair_portfolio
 from agencyledger.session import checkpoint_root
+from agencyledger.streaming.load_control import LOAD_ERROR, LOADING, load_readiness
 
 
 def replay_matches(receipts: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -32,11 +34,21 @@ def replay_matches(receipts: DataFrame, portfolio: DataFrame) -> DataFrame:
     return r.select("id", matched.alias("matched"))
 
 
-def month_end_close(store: TableStore, statement_path: str, receipt_moves: DataFrame, portfolio: DataFrame,
+def month_end_close(store: TableStore, statements: TableStore, receipt_moves: DataFrame, portfolio: DataFrame,
                     portfolio_moves: DataFrame, credits: DataFrame, periods: DataFrame,
                     transactions: DataFrame, brokers: DataFrame, assignments: DataFrame,
-                    period_name: str, start=None, end=None) -> DataFrame:
-    loads = reports.daily_load_counts(receipt_moves, start, end)
+                    period_name: str, file_arrivals: DataFrame, start=None, end=None) -> DataFrame:
+    """Run the close of ``period_name`` and return its summary.
+
+    Only receipts with a data date from ``start`` to ``end`` are diagnosed and
+    repaired; by default the period's own first and last day.
+    """
+    if start is None and end is None:
+        start, end = periods.filter(is_live() & (F.col("name") == period_name)) \
+            .agg(F.min("starts_on"), F.date_sub(F.max("ends_on"), 1)).first()
+    days = load_readiness(file_arrivals)
+    days = days.filter(F.col("day") >= F.lit(start)) if start is not None else days
+    days = days.filter(F.col("day") <= F.lit(end)) if end is not None else days
     # The diagnosis feeds the repair, the replay and the summary: compute it
     # once and cut its lineage in the shared checkpoint folder.
     checkpoint_root(store.spark)
@@ -46,14 +58,13 @@ def month_end_close(store: TableStore, statement_path: str, receipt_moves: DataF
     repaired = store.read("portfolio", period_name)
     replay = replay_matches(diagnosis, repaired)
     rows = reports.commission_statement_lineage(credits, periods, transactions, brokers, assignments, [period_name])
-    maintenance.materialize_period(rows, statement_path)
-    kept = store.spark.read.parquet(statement_path).filter(F.col("period_name") == period_name)
+    kept = maintenance.materialize_period(statements, rows, period_name)
 
     def step(name: str, df: DataFrame, item) -> DataFrame:
         return df.groupBy(item.alias("item")).agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("step"), "item", "rows")
 
-    return step("load_days", loads, F.lit("days_with_rows")) \
+    return step("load_days", days, F.when(~F.col("state").isin(LOADING, LOAD_ERROR), "complete").otherwise("incomplete")) \
         .unionByName(step("diagnosis", diagnosis, F.col("reason"))) \
         .unionByName(step("repair", store.read("portfolio_changes", period_name), F.col("action"))) \
         .unionByName(step("replay", replay, F.when(F.col("matched"), "matched").otherwise("unmatched"))) \

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from agencyledger.operators.dense_ids import number_rows
 from agencyledger.operators.joins import join_null_safe
 from agencyledger.operators.store import APPEND, TableStore
 from agencyledger.operators.versions import latest_per_key, version_flags
+from agencyledger.session import checkpoint_root
 
 # Movement key of a receipt movement.
 RECEIPT_KEY = ["operation_code", "bond", "receipt_no", "move_no", "levy_code", "risk_code", "move_type"]
@@ -274,9 +276,10 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
 
     Keyed rows replace earlier versions of their movement key (latest data
     date, then highest id, stays current); rows without an operation code go
-    to quarantine.  Files already loaded are skipped by batch name (rows
-    without one by id), so replaying files, or restarting after a stop,
-    leaves the tables unchanged.
+    to quarantine.  Of a batch that has been loaded before, and of rows
+    without a batch name, only the ids not stored yet are taken; replaying
+    files, or restarting after a stop, leaves the tables unchanged, and a
+    batch delivered in parts arrives whole.
 
     Nothing is rewritten: the winning new versions are appended to the
     current table, the ids of the versions they replace are appended to a
@@ -288,21 +291,20 @@ def ingest_receipt_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFra
     have = {name: bool(store.paths(name)) for name in RECEIPT_TABLES}
     current = current_receipts_view(store) if have["receipts_current"] else feed.limit(0)
     fresh = feed
-    if have["receipts_batches"]:
-        fresh = fresh.join(store.read("receipts_batches"), "batch_name", "left_anti")
-    unnamed_seen = [store.read(name).filter(F.col("batch_name").isNull()).select("id")
-                    for name in RECEIPT_TABLES[:3] if have[name]]
-    if unnamed_seen:
-        seen = unnamed_seen[0]
-        for more in unnamed_seen[1:]:
-            seen = seen.unionByName(more)
-        fresh = fresh.filter(F.col("batch_name").isNotNull()).unionByName(
-            fresh.filter(F.col("batch_name").isNull()).join(seen, "id", "left_anti"))
+    stored = [store.read(name).select("id") for name in RECEIPT_TABLES[:3] if have[name]]
+    if stored:
+        seen = reduce(DataFrame.unionByName, stored)
+        known = store.read("receipts_batches").distinct()
+        again = feed.join(known, "batch_name", "left_semi").unionByName(feed.filter(F.col("batch_name").isNull()))
+        fresh = feed.filter(F.col("batch_name").isNotNull()).join(known, "batch_name", "left_anti") \
+            .select(*feed.columns).unionByName(again.select(*feed.columns).join(seen, "id", "left_anti"))
     keyed = fresh.filter(F.col("operation_code").isNotNull()).withColumn("__stored", F.lit(False))
     touched = keyed.select(*RECEIPT_KEY).distinct()
     contested = join_null_safe(current, touched, RECEIPT_KEY, "left_semi").withColumn("__stored", F.lit(True)) \
         .unionByName(keyed)
-    flagged = version_flags(contested, RECEIPT_KEY, ["data_date", "id"], "__live")
+    # Three tables are cut from the ranked rows, so they are computed once.
+    checkpoint_root(store.spark)
+    flagged = version_flags(contested, RECEIPT_KEY, ["data_date", "id"], "__live").checkpoint()
     added = flagged.filter(F.col("__live") & ~F.col("__stored")).drop("__live", "__stored")
     replaced = flagged.filter(~F.col("__live"))
     superseded = replaced.filter(F.col("__stored")).select("id")
@@ -377,18 +379,21 @@ def archive_receipt_versions(store: TableStore, receipt_moves: DataFrame, run_id
     """Move superseded receipt versions to history stamped with ``run_id``.
 
     Within each movement key the latest version stays live; rows without an
-    operation code always stay live.  Live and history are published together
-    and returned as one frame with ``place``.
+    operation code always stay live.  The live table is replaced and history
+    grows by the rows not in it yet; both are published together.  Returned
+    as one frame with ``place``: all live rows and all of history, each with
+    the run that archived it.
     """
     keyed = receipt_moves.withColumn("__keyed", F.col("operation_code").isNotNull())
     flagged = version_flags(keyed.filter("__keyed"), RECEIPT_KEY, ["data_date", "id"], "__live")
     unkeyed = keyed.filter(~F.col("__keyed")).withColumn("__live", F.lit(True))
-    every = flagged.unionByName(unkeyed).drop("__keyed")
+    checkpoint_root(store.spark)
+    every = flagged.unionByName(unkeyed).drop("__keyed").checkpoint()
     live = every.filter("__live").drop("__live")
     history = every.filter(~F.col("__live")).drop("__live").withColumn("archived_by", F.lit(run_id).cast("bigint"))
-    store.write_together({"receipts_live": live, "receipts_history": history}, tag=str(run_id))
-    spark = receipt_moves.sparkSession
-    live_back = spark.read.parquet(store.find("receipts_live", str(run_id)))
-    hist_back = spark.read.parquet(store.find("receipts_history", str(run_id)))
+    if store.paths("receipts_history"):
+        history = history.join(store.read("receipts_history").select("id"), "id", "left_anti")
+    store.write_together({"receipts_live": live, "receipts_history": history}, modes={"receipts_history": APPEND})
+    live_back, hist_back = store.read("receipts_live"), store.read("receipts_history")
     return live_back.select("id", F.lit("live").alias("place"), F.lit(None).cast("bigint").alias("archived_by")) \
         .unionByName(hist_back.select("id", F.lit("history").alias("place"), "archived_by"))

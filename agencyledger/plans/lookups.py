@@ -238,8 +238,10 @@ def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "
     """
     # One payee per position: the tax id of its latest live version, so an
     # assignment row is never repeated when versions disagree.
+    # A blank tax id names nobody.
+    tax_id = F.when(F.trim("tax_id") != "", F.col("tax_id"))
     payees = brokers.filter(is_live()).groupBy("position_id").agg(
-        F.max_by(F.col("tax_id"), F.struct("valid_from", "version_id")).alias("__payee"))
+        F.max_by(tax_id, F.struct("valid_from", "version_id")).alias("__payee"))
     r = resolved.join(payees, "position_id", "left")
     collectors = r.filter(F.col("title") == COLLECTOR_WITHOUT_PLAN_TITLE)
     others = brokers.filter(F.col("role_to").isNull() & (F.col("title") != COLLECTOR_WITHOUT_PLAN_TITLE)
@@ -340,12 +342,14 @@ def resolve_product(requests: DataFrame, classifiers: DataFrame, products: DataF
     a NULL attribute), and both the classifier and its product row are live
     and valid on ``as_of``.  The request's candidates are counted: one gives
     ``ok`` and the id, none ``missing``, several ``ambiguous``.  Classifiers
-    are joined by their 2-character line prefix, so the match keeps an
-    equality key; line codes must have that length.
+    are joined by every beginning of their id, so the match keeps an
+    equality key for line codes of any length.
     """
     req = requests.select("line_code", "fund", "plan", "subplan", "as_of").distinct()
     cl = classifiers.filter(is_live()).select(
-        F.col("classifier_id"), F.substring("classifier_id", 1, 2).alias("__prefix"),
+        F.col("classifier_id"), F.explode(F.transform(
+            F.sequence(F.lit(1), F.length("classifier_id")),
+            lambda n: F.left("classifier_id", n))).alias("__prefix"),
         F.col("valid_from").alias("c_from"), F.col("valid_to").alias("c_to"), "classifier_key")
     pr = products.filter(is_live()).select("classifier_key", "fund", "plan", "subplan",
                                            F.col("valid_from").alias("p_from"), F.col("valid_to").alias("p_to"))
@@ -355,8 +359,7 @@ def resolve_product(requests: DataFrame, classifiers: DataFrame, products: DataF
         r, p = req[name], cat[name]
         return (p == r) | ((F.length(r) == 0) & p.isNull())
 
-    joined = req.join(cat, (F.substring(req["line_code"], 1, 2) == cat["__prefix"])
-                      & cat["classifier_id"].startswith(req["line_code"])
+    joined = req.join(cat, (req["line_code"] == cat["__prefix"])
                       & attr("fund") & attr("plan") & attr("subplan")
                       & (cat["c_from"] <= req["as_of"]) & (req["as_of"] < cat["c_to"])
                       & (cat["p_from"] <= req["as_of"]) & (req["as_of"] < cat["p_to"]), "left")

@@ -48,8 +48,7 @@ def restore_snapshot(store: TableStore, table: str, day) -> DataFrame:
     tag = f"snapshot:{day}"
     if store.find(table, tag) is None:
         raise FileNotFoundError(f"no copy of {table!r} for {day}")
-    copy = store.read(table, tag)
-    store.write_together({table: copy}, tag=f"restored:{day}")
+    store.publish_again(table, tag)
     return store.read(table)
 
 
@@ -156,11 +155,17 @@ def hold_to_pending(receipt_moves: DataFrame, held: DataFrame) -> DataFrame:
 
 # -- monthly results -----------------------------------------------------------
 
-def materialize_period(statement_rows: DataFrame, path: str) -> None:
-    """Write the statement rows as ``period_name`` partitions of the table at
-    ``path``; periods present in the rows are replaced, others untouched."""
-    statement_rows.repartition("period_name").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("period_name").parquet(path)
+STATEMENT = "monthly_statement"
+
+
+def materialize_period(store: TableStore, rows: DataFrame, period_name: str) -> DataFrame:
+    """Keep ``rows`` as the statement of one period and return what is kept.
+
+    Each period is a part of its own: keeping it again, also without any
+    rows, replaces exactly that part.
+    """
+    store.write(STATEMENT, rows, tag=period_name)
+    return store.read(STATEMENT, period_name)
 
 
 EXPORT_COLUMNS = ["credit_id", "broker_name", "holder", "premium", "rate", "commission", "share",

@@ -68,23 +68,30 @@ def period_ends(periods: DataFrame) -> DataFrame:
 
 
 def cancelled_policies(policy_moves: DataFrame) -> DataFrame:
-    """Earliest start of a planned cancellation or reduction per (line, policy)."""
+    """Earliest start of a planned cancellation or reduction per (line, policy).
+
+    Lines are written as in product codes: two digits for credit, three for
+    surety."""
     planned = policy_moves.filter(F.col("move_type").isin(CANCELLATION, REDUCTION) & F.col("ends_on").isNotNull())
-    return planned.groupBy(F.lpad(F.col("modality").cast("string"), 2, "0").alias("line"),
+    digits = F.when(F.col("line") == "CAUCION", 3).otherwise(2)
+    return planned.groupBy(F.lpad(F.col("modality").cast("string"), digits, F.lit("0")).alias("line"),
                            F.col("policy").cast("string").alias("policy")) \
         .agg(F.min("effect_on").alias("cancel_from"))
 
 
+def _with_cancellation(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """``cancel_from`` of each row's (line, policy); of its whole line where
+    the policy is NULL, as a SQL ``NOT IN`` on the pair would read it."""
+    by_line = cancelled.groupBy("line").agg(F.min("cancel_from").alias("__line_from"))
+    return rows.join(cancelled, ["line", "policy"], "left").join(by_line, "line", "left") \
+        .withColumn("cancel_from", F.when(F.col("policy").isNull(), F.col("__line_from")).otherwise(F.col("cancel_from"))) \
+        .drop("__line_from")
+
+
 def _drop_cancelled(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Rows whose (line, policy) has no cancellation starting by ``close_on``;
-    a NULL policy is dropped when its line has any such cancellation, as a
-    SQL ``NOT IN`` on the pair would."""
-    exact = rows.join(cancelled, ["line", "policy"], "left") \
+    """Rows without a cancellation starting by ``close_on``."""
+    return _with_cancellation(rows, cancelled) \
         .filter(F.col("cancel_from").isNull() | (F.col("cancel_from") > F.col("close_on"))).drop("cancel_from")
-    by_line = cancelled.groupBy("line").agg(F.min("cancel_from").alias("line_cancel_from"))
-    return exact.join(by_line, "line", "left").filter(
-        F.col("policy").isNotNull() | F.col("line_cancel_from").isNull()
-        | (F.col("line_cancel_from") > F.col("close_on"))).drop("line_cancel_from")
 
 
 def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, policy_moves: DataFrame,
@@ -104,11 +111,14 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
     c = credits.filter(earns_points(F.col("product"))).join(live, "period_id") \
         .groupBy("position_id", "period_start", line_of(F.col("product")).alias("line"), "policy") \
         .agg(F.sum("value").alias("value"))
+    # Policies cancelled from the same day are summed before the rows multiply
+    # by the month ends they count for.
+    c = _with_cancellation(c, cancelled_policies(policy_moves)).groupBy("position_id", "period_start", "cancel_from") \
+        .agg(F.sum("value").alias("value"))
     widest = max(windows)
     c = c.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(widest - 1)))) \
         .withColumn("period_end", F.last_day(F.add_months("period_start", F.col("k")))).drop("k")
-    c = c.join(ends, "period_end")
-    c = _drop_cancelled(c, cancelled_policies(policy_moves))
+    c = c.join(ends, "period_end").filter(F.col("cancel_from").isNull() | (F.col("cancel_from") > F.col("close_on")))
     # The position's live version valid at the period end names it (the
     # latest one when versions overlap, so credits are never counted twice).
     named = broker_versions_at(c.select("position_id", "period_end"), brokers, "position_id", "period_end",
@@ -126,7 +136,8 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
                                  F.lit(None).cast(T.DecimalType(38, 10)).alias("legacy_points"),
                                  total.alias("points"))
     lg = legacy.filter(earns_points(F.col("product"))).select(
-        "position", line_of(F.col("product")).alias("line"), "policy", "compensation_on",
+        "position", line_of(F.col("product")).alias("line"),
+        F.col("policy").cast("string").alias("policy"), "compensation_on",
         F.when(F.col("concept") == NEGATIVE_CONCEPT, -F.col("points")).otherwise(F.col("points")).alias("points"))
     dif = F.floor(F.months_between("first_start", "period_end")).cast("int")
     if legacy_offset == "after_end":

@@ -9,6 +9,9 @@ By diagnosis reason, for credit receipts:
 * cancelled: reactivate the policy year's lines.
 
 Surety receipts and the other reasons need a person and are left alone.
+Movements carry no product, so an inserted line takes that of the policy's
+other lines, else the commonest one of its modality; a line for which neither
+is known is not inserted but listed as unresolved.
 The job returns the next portfolio state and the list of changes.
 """
 
@@ -25,13 +28,26 @@ REPAIR_USER = "month_end_repair"
 KEY = ["policy", "policy_year"]
 
 
+def with_product(lines: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """``lines`` with the product of their policy in ``portfolio``, else of their modality."""
+    known = portfolio.filter(F.col("product").isNotNull())
+
+    def commonest(*keys: str, name: str) -> DataFrame:
+        counts = known.groupBy(*keys, "product").agg(F.count(F.lit(1)).alias("n"))
+        return counts.groupBy(*keys).agg(F.max_by("product", F.struct("n", "product")).alias(name))
+    return lines.join(commonest("policy", "modality", name="__own"), ["policy", "modality"], "left") \
+        .join(commonest("modality", name="__usual"), "modality", "left") \
+        .withColumn("product", F.coalesce("__own", "__usual")).drop("__own", "__usual")
+
+
 def repair_portfolio(portfolio: DataFrame, diagnosis: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(next portfolio, changes) from a detailed diagnosis."""
     credit = diagnosis.filter(~F.col("is_surety"))
     wanted = credit.filter(F.col("reason").isin(NO_POLICY, DATE_MISMATCH)) \
         .select(*KEY, "effect_on", "reason").distinct()
     derived = derive_credit_portfolio(moves)
-    inserts = derived.join(wanted.select(*KEY, "effect_on").distinct(), KEY + ["effect_on"], "left_semi")
+    lines = with_product(derived.drop("product") if "product" in derived.columns else derived, portfolio).join(wanted.select(*KEY, "effect_on").distinct(), KEY + ["effect_on"], "left_semi")
+    inserts = lines.filter(F.col("product").isNotNull())
     inserted_keys = inserts.select(*KEY, F.col("effect_on").alias("__new_effect")).distinct()
     mismatched = wanted.filter(F.col("reason") == DATE_MISMATCH).select(*KEY).distinct() \
         .join(inserted_keys, KEY)
@@ -47,11 +63,12 @@ def repair_portfolio(portfolio: DataFrame, diagnosis: DataFrame, moves: DataFram
                            {"active": F.when(F.col("__action") == "deactivate", 0).otherwise(1)}, user=REPAIR_USER)
     new_rows = inserts.select(*[F.col(c) if c in inserts.columns else F.lit(None).cast(portfolio.schema[c].dataType).alias(c)
                                 for c in portfolio.columns]) \
-        .withColumn("product", F.lit(None).cast("string")) \
         .withColumn("source", F.lit(REPAIR_USER)).withColumn("created_at", F.current_timestamp().cast("timestamp_ntz"))
     next_state = updated.select(*portfolio.columns).unionByName(new_rows)
     changes = updated.filter(F.col("__action").isNotNull()).select(F.col("__action").alias("action"), *KEY, "bond",
                                                                    "broker", "subcode", "effect_on", "active") \
         .unionByName(new_rows.select(F.lit("insert").alias("action"), *KEY, "bond", "broker", "subcode",
-                                     "effect_on", "active"))
+                                     "effect_on", "active")) \
+        .unionByName(lines.filter(F.col("product").isNull()).select(
+            F.lit("unresolved").alias("action"), *KEY, "bond", "broker", "subcode", "effect_on", "active"))
     return next_state, changes

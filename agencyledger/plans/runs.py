@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import audits, close, identity_checks, loading, lookups, maintenance, points, repair, reports
-from agencyledger.session import checkpoint_root, new_run_folder
+from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
 
@@ -403,10 +403,11 @@ def run_load_readiness(spark: SparkSession, base: str) -> DataFrame:
 PORTFOLIO_KEY_COLUMNS = ["policy", "bond", "policy_year", "broker", "subcode", "active"]
 
 
-def run_snapshot_table(spark: SparkSession, base: str, table: str = "portfolio", day=None) -> DataFrame:
+def run_snapshot_table(spark: SparkSession, base: str, table: str = "portfolio", day=None,
+                       root: str | None = None) -> DataFrame:
     """A dated full copy of a table, kept once per day, read back."""
     day = day or dt.date.today().isoformat()
-    store = TableStore(spark, new_run_folder(spark, "snapshots"))
+    store = TableStore(spark, root or lasting_folder(spark, "snapshots", base))
     copy = maintenance.snapshot_table(store, table, getattr(Tables(spark, base), table), day)
     return copy.select(*PORTFOLIO_KEY_COLUMNS) if table == "portfolio" else copy
 
@@ -457,17 +458,15 @@ def _latest_live_period(periods: DataFrame) -> str:
     return periods.filter(is_live()).orderBy(F.col("starts_on").desc()).select("name").first()["name"]
 
 
-def run_materialize_period(spark: SparkSession, base: str, period_name=None) -> DataFrame:
-    """One month of the statement kept as a table partition; rerunning the month replaces it."""
+def run_materialize_period(spark: SparkSession, base: str, period_name=None, root: str | None = None) -> DataFrame:
+    """One month of the statement kept as a part of a lasting table; rerunning the month replaces it."""
     t = Tables(spark, base)
     name = period_name or _latest_live_period(t.periods)
     rows = reports.commission_statement_lineage(t.credits, t.periods, t.transactions, t.brokers,
                                                 t.assignments, [name])
-    path = new_run_folder(spark, "monthly_statement")
-    maintenance.materialize_period(rows, path)
-    back = spark.read.parquet(path).filter(F.col("period_name") == name)
-    return back.select("period_name", "credit_id", "txn_id", "position_id", "commission_type",
-                       "premium", "rate", "commission")
+    store = TableStore(spark, root or lasting_folder(spark, maintenance.STATEMENT, base))
+    return maintenance.materialize_period(store, rows, name).select(
+        "period_name", "credit_id", "txn_id", "position_id", "commission_type", "premium", "rate", "commission")
 
 
 def run_export_commission_statement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
@@ -482,10 +481,9 @@ def run_export_commission_statement(spark: SparkSession, base: str, period_names
 
 def run_rolling_points(spark: SparkSession, base: str) -> DataFrame:
     """Six- and eighteen-month points; planned cancellations come from the
-    policy movement feed.  No legacy-points table is delivered, so legacy
-    points count 0."""
+    policy movement feed."""
     t = Tables(spark, base)
-    return points.rolling_points(t.credits, t.periods, t.brokers, t.portfolio_moves)
+    return points.rolling_points(t.credits, t.periods, t.brokers, t.portfolio_moves, t.legacy_points)
 
 
 def run_repair_portfolio(spark: SparkSession, base: str) -> DataFrame:
@@ -502,9 +500,9 @@ def run_month_end_close(spark: SparkSession, base: str, period_name=None, start=
     t = Tables(spark, base)
     name = period_name or _latest_live_period(t.periods)
     store = TableStore(spark, new_run_folder(spark, "month_end_close"))
-    return close.month_end_close(store, new_run_folder(spark, "monthly_statement"), t.receipt_moves, t.portfolio,
+    return close.month_end_close(store, TableStore(spark, lasting_folder(spark, maintenance.STATEMENT, base)), t.receipt_moves, t.portfolio,
                                  t.portfolio_moves, t.credits, t.periods, t.transactions, t.brokers,
-                                 t.assignments, name, start, end)
+                                 t.assignments, name, t.file_arrivals, start, end)
 
 
 def run_fallback_managers(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:

@@ -8,6 +8,7 @@ gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -89,6 +90,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(warehouse_root(spark), job, uuid.uuid4().hex)
 
 
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps its tables about the tables in ``source``,
+    the same in every call."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(warehouse_root(spark), job, name)
+
+
 _SHIPPED_CONF = "spark.agencyledger.shippedPackage"
 
 

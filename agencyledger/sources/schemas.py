@@ -114,6 +114,11 @@ EVENTS = _struct(
     ("value", T.DoubleType()), ("props", S),
 )
 
+LEGACY_POINTS = _struct(
+    ("entry_id", L), ("position", S), ("product", S), ("policy", L), ("concept", S), ("points", MONEY),
+    ("compensation_on", D),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "brokers": BROKERS,
     "rate_plan": RATE_PLAN,
@@ -128,4 +133,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "settlements": SETTLEMENTS,
     "file_arrivals": FILE_ARRIVALS,
     "events": EVENTS,
+    "legacy_points": LEGACY_POINTS,
 }

@@ -133,7 +133,7 @@ def load_readiness(events: DataFrame, expected: int = EXPECTED_FILES) -> DataFra
 _STATE = T.StructType([
     T.StructField("created", T.BooleanType()), T.StructField("state", T.IntegerType()),
     T.StructField("file_count", T.IntegerType()), T.StructField("files", T.StringType()),
-    T.StructField("last_arrival_id", T.LongType()), T.StructField("last_seen", T.LongType()),
+    T.StructField("last_arrival_id", T.LongType()),
 ])
 
 _OUTPUT = T.StructType([
@@ -171,23 +171,22 @@ def apply_event(day: dict, arrival_id: int, file_name, requested: int, expected:
 def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     unit, day_value = key
     if state.exists:
-        created, st, count, files, last, seen = state.get
+        created, st, count, files, last = state.get
         day = dict(created=created, state=st, file_count=count, files=json.loads(files),
-                   last_arrival_id=last, last_seen=seen)
+                   last_arrival_id=last)
     else:
-        day = dict(created=False, state=None, file_count=0, files=[], last_arrival_id=None, last_seen=None)
+        day = dict(created=False, state=None, file_count=0, files=[], last_arrival_id=None)
     events = pd.concat(list(batches)).sort_values("arrival_id")
     rejected = []
     for row in events.itertuples(index=False):
         aid = int(row.arrival_id)
-        if day["last_seen"] is not None and aid <= day["last_seen"]:
+        if day["last_arrival_id"] is not None and aid <= day["last_arrival_id"]:
             rejected.append(aid)
             continue
         name = None if pd.isna(row.file_name) else row.file_name
         apply_event(day, aid, name, int(row.requested_state))
-        day["last_seen"] = aid
     state.update((day["created"], day["state"], day["file_count"], json.dumps(day["files"]),
-                  day["last_arrival_id"], day["last_seen"]))
+                  day["last_arrival_id"]))
     rows = [("out_of_order", unit, day_value, None, None, None, None, aid) for aid in rejected]
     if day["created"]:
         rows.append(("state", unit, day_value, day["state"], day["file_count"], day["files"],
@@ -204,8 +203,8 @@ def load_readiness_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
     events, reported but not applied) to ``output_dir`` with its batch id;
     :func:`read_day_states` gives the current state of every day.  Rerunning
     on the same input applies nothing twice: the stream's checkpoint skips
-    processed files, and events at or below a day's last seen id are only
-    reported.
+    processed files, and events at or below the last one applied to a day are
+    only reported.
     """
     ship_package(spark)
     reader = spark.readStream.schema(FILE_ARRIVALS)

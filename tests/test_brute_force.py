@@ -34,10 +34,14 @@ def test_rolling_points_current_part(spark, sf0001):
     start_of = {p["period_id"]: p["starts_on"] for p in periods}
     ends = {p["ends_on"] - dt.timedelta(days=1): p["actual_close"] or p["planned_close"] for p in periods}
     brokers = [r.asDict() for r in t.brokers.collect() if r["removed_on"] == LIVE]
+    codes = {r["product"].split("_")[0] for r in t.credits.select("product").distinct().collect() if r["product"]}
     cancels = defaultdict(list)
     for m in t.portfolio_moves.collect():
         if m["move_type"] in (3, 4) and m["ends_on"] is not None:
-            cancels[(str(m["modality"]).zfill(2), str(m["policy"]))].append(m["effect_on"])
+            # The line code is the one that products of this modality start with.
+            for line in codes:
+                if line.isdigit() and int(line) == m["modality"]:
+                    cancels[(line, str(m["policy"]))].append(m["effect_on"])
 
     def earns(product):
         return product is not None and product not in points.EXCLUDED_PRODUCTS and \

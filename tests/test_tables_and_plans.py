@@ -183,17 +183,20 @@ def test_materialized_month_is_replaced_alone(spark, sf0001, workdir):
     t = Tables(spark, sf0001)
     names = [r["name"] for r in t.periods.filter(F.col("removed_on") == F.lit(LIVE_UNTIL))
              .orderBy("starts_on").select("name").collect()][-2:]
-    path = os.path.join(workdir, "monthly")
+    store = TableStore(spark, os.path.join(workdir, "monthly"))
 
     def rows_of(name):
         return reports.commission_statement_lineage(t.credits, t.periods, t.transactions, t.brokers, t.assignments,
                                                     [name])
 
-    maintenance.materialize_period(rows_of(names[0]), path)
-    maintenance.materialize_period(rows_of(names[1]), path)
-    cols = ["period_name", "credit_id", "premium", "commission"]
-    before = multiset(spark.read.parquet(path), cols)
-    maintenance.materialize_period(rows_of(names[1]), path)
-    after = multiset(spark.read.parquet(path), cols)
-    assert before == after
-    assert {r[0] for r in after} == set(names)
+    def kept(name):
+        return multiset(store.read(maintenance.STATEMENT, name), ["period_name", "credit_id", "premium", "commission"])
+
+    for name in names:
+        maintenance.materialize_period(store, rows_of(name), name)
+    before = [kept(name) for name in names]
+    assert all(before)
+    maintenance.materialize_period(store, rows_of(names[1]), names[1])
+    assert [kept(name) for name in names] == before
+    maintenance.materialize_period(store, rows_of(names[1]).limit(0), names[1])
+    assert not kept(names[1]) and kept(names[0]) == before[0]
