@@ -152,8 +152,8 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
     # Positions with legacy points but no credits in a window still get a
     # row, worth 0: without credits there is no legacy window either.
     keys = ["position", "period_end", "months"]
-    legacy_keys = legacy.filter(earns_points(F.col("product"))).select("position", "compensation_on") \
-        .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(widest - 1)))) \
+    legacy_keys = legacy.filter(earns_points(F.col("product"))).select("position", "compensation_on").distinct() \
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(widest)))) \
         .withColumn("period_end", F.last_day(F.add_months("compensation_on", F.col("k")))) \
         .join(ends.select("period_end"), "period_end") \
         .withColumn("months", F.explode(F.array(*[F.lit(n) for n in windows]))) \
