@@ -151,10 +151,11 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     Options are those of :func:`mix_copies`; documents taken no time are gone.
     """
     copies = mix_copies(docs, **options).select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
-                                                F.col("size").alias("__size"), "copies")
+                                                F.col("size").alias("__size"),
+                                                F.col("copies").alias("__copies"))
     sized = docs.withColumn("__words", word_count(docs[options.get("text_col", "text")]))
     return sized.join(copies, sized[options.get("id_col", "doc_id")].eqNullSafe(F.col("__id"))
                       & sized[options.get("source_col", "source")].eqNullSafe(F.col("__source"))
                       & (F.col("__words") == F.col("__size"))) \
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))) \
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int")))) \
         .select(*[F.col(f"`{c}`") for c in docs.columns])

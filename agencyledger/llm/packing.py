@@ -14,6 +14,7 @@ tokens.  Ties (copies of one text) are spread by a hash of the document's id.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +56,15 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+@cache
+def _directions() -> np.ndarray:
+    return np.random.default_rng(5).standard_normal((BUCKETS, DIMS))
+
+
 def project(ids: np.ndarray) -> np.ndarray:
     """A document's hashed token vector of length one, projected to ``DIMS`` numbers."""
     counts = np.bincount((ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(23), minlength=BUCKETS)
-    away = np.random.default_rng(5).standard_normal((BUCKETS, DIMS)) if not hasattr(project, "to") else project.to
-    project.to = away
-    return (counts / max(np.linalg.norm(counts), 1)) @ away
+    return (counts / max(np.linalg.norm(counts), 1)) @ _directions()
 
 
 def curve_keys(points: np.ndarray, spread: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -129,7 +129,7 @@ def fit_toxicity(docs: DataFrame, marks: DataFrame, rows: int = TRAINING_ROWS) -
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # The marks are bounded by ``rows``, so their broadcast is too.
-    sample = docs.join(F.broadcast(chosen), "doc_id") \
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
         .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic"))
     voters = find_voters(sample)
     seen = sample.mapInArrow(_votes_of(voters), "toxic long, votes array<int>").toArrow()

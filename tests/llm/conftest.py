@@ -15,12 +15,13 @@ def tokenizer():
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    """Made-up documents: nulls, empty and very long texts, copies, repeated rows, and a clashing extra column."""
+    """Made-up documents: nulls, empty and very long texts, copies, repeated rows, and extra columns with clashing names."""
     prose = "The quick brown fox jumps over the lazy dog near the river bank. " * 8
     rows = [(1, prose, "a"), (2, prose.replace(" ", "\n"), "a"), (3, prose + "Once more.", "b"), (3, prose + "Once more.", "b"),
             (4, None, None), (5, "", "b"), (None, "two words", "a"), (None, None, None), (6, "word " * 60_000, "c"),
             (7, "É" * 40_000, "c"), (8, "tab\tand\x0bodd space <|endoftext|> 'S end \n ", "b"), (2**60 + 1, "x", "b")]
-    return spark.createDataFrame([(*r, "k", 0) for r in rows], "doc_id long, text string, source string, key string, n int") \
+    return spark.createDataFrame([(*r, "k", 0, 0) for r in rows],
+                                 "doc_id long, text string, source string, key string, copies int, toxic int") \
         .repartition(3)
 
 
