@@ -397,3 +397,81 @@ def archive_receipt_versions(store: TableStore, receipt_moves: DataFrame, run_id
     live_back, hist_back = store.read("receipts_live"), store.read("receipts_history")
     return live_back.select("id", F.lit("live").alias("place"), F.lit(None).cast("bigint").alias("archived_by")) \
         .unionByName(hist_back.select("id", F.lit("history").alias("place"), "archived_by"))
+
+
+# -- transactions with their assignments -------------------------------------
+
+def current_staged(store: TableStore, table: str) -> DataFrame:
+    """Live rows of ``transactions`` or ``assignments``: all that were staged,
+    less those whose transaction has moved to history (merge on read)."""
+    live = store.read(f"{table}_live")
+    return join_null_safe(live, store.read("transactions_history").select("txn_id"), ["txn_id"], "left_anti")
+
+
+def _replacements(staged: DataFrame, arriving: DataFrame) -> DataFrame:
+    """``already_staged`` and ``replaced_by`` of all transactions whose staging
+    key arrives: their neighbours in one global order, so a key with many
+    transactions is spread over tasks."""
+    order = [*STAGING_KEY, "txn_id"]
+    keys = arriving.select(*STAGING_KEY).distinct()
+    rows = join_null_safe(staged, keys, STAGING_KEY, "left_semi").select(*order) \
+        .unionByName(arriving.select(*order)).distinct()
+    placed = number_rows(rows, order, "place").select("txn_id", "place", F.struct(*STAGING_KEY).alias("key"))
+    before, after = (placed.select((F.col("place") + step).alias("place"), F.col("key").alias(f"{name}_key"),
+                                   F.col("txn_id").alias(name)) for step, name in ((1, "earlier"), (-1, "later")))
+    return placed.join(before, "place", "left").join(after, "place", "left").select(
+        "txn_id", F.col("earlier_key").eqNullSafe(F.col("key")).alias("already_staged"),
+        F.when(F.col("later_key") == F.col("key"), F.col("later")).alias("replaced_by"))
+
+
+def load_transactions(store: TableStore, transactions: DataFrame, assignments: DataFrame, run_id: int) -> DataFrame:
+    """Stage a delivery of transactions with their assignments.
+
+    Deliveries arrive in ``txn_id`` order.  A transaction whose staging key is
+    staged already replaces the earlier one, which moves to history with all
+    its assignments, stamped with ``run_id``.  Transactions and assignments
+    loaded before are skipped, so a delivery can be loaded again.  All four
+    tables grow by appends published in one commit; nothing is rewritten.
+
+    Returns one row per transaction: its place, what replaced it, and how many
+    assignments it has.
+    """
+    if store.paths("transactions_live"):
+        staged, held = current_staged(store, "transactions"), current_staged(store, "assignments")
+        gone = store.read("transactions_history").select("txn_id")
+        transactions, assignments = (
+            join_null_safe(rows, store.read(f"{name}_live").select("txn_id")
+                           .unionByName(store.read(f"{name}_history").select("txn_id")), ["txn_id"], "left_anti")
+            for name, rows in (("transactions", transactions), ("assignments", assignments)))
+    else:
+        staged, held = transactions.limit(0).withColumn("already_staged", F.lit(False)), assignments.limit(0)
+        gone = transactions.select("txn_id").limit(0)
+    checkpoint_root(store.spark)
+    moves = _replacements(staged, transactions).checkpoint()
+    replaced = moves.filter("replaced_by is not null")
+    stamp = F.lit(run_id).cast("bigint").alias("archived_by")
+    fresh = transactions.join(moves, "txn_id")
+    history = staged.join(replaced.drop("already_staged"), "txn_id").unionByName(fresh.filter("replaced_by is not null"))
+    gone = gone.unionByName(replaced.select("txn_id"))
+    store.write_together({
+        "transactions_live": fresh.filter("replaced_by is null").drop("replaced_by"),
+        "transactions_history": history.select("*", stamp),
+        "assignments_live": assignments.join(gone, "txn_id", "left_anti"),
+        "assignments_history": held.unionByName(assignments).join(gone, "txn_id", "left_semi").select("*", stamp),
+    }, mode=APPEND)
+    return staged_transactions(store)
+
+
+def staged_transactions(store: TableStore) -> DataFrame:
+    """Every transaction loaded so far, live or in history, with its number of assignments."""
+    counts = current_staged(store, "assignments").select("txn_id") \
+        .unionByName(store.read("assignments_history").select("txn_id")) \
+        .groupBy("txn_id").agg(F.count(F.lit(1)).alias("assignments"))
+    none = F.lit(None).cast("bigint")
+    rows = current_staged(store, "transactions").select(
+        "txn_id", F.lit("live").alias("place"), "already_staged", none.alias("replaced_by"), none.alias("archived_by")) \
+        .unionByName(store.read("transactions_history").select(
+            "txn_id", F.lit("history").alias("place"), "already_staged", "replaced_by", "archived_by"))
+    return rows.join(counts, "txn_id", "left").select(
+        "txn_id", "place", "already_staged", "replaced_by",
+        F.coalesce("assignments", F.lit(0)).cast("bigint").alias("assignments"), "archived_by")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.functions.temporal import day_literal, is_live, live_and_valid_on, role_active_on
-from agencyledger.operators.asof import MISSING, OK, match_status, resolve_requests
+from agencyledger.operators.asof import AMBIGUOUS, MISSING, OK, match_status, resolve_requests
 from agencyledger.operators.versions import latest_per_key
 from agencyledger.plans.common import live_periods, version_condition
 
@@ -377,21 +377,22 @@ def pay_runs_since(runs: DataFrame, since) -> DataFrame:
                        & (F.col("started_at") > start)).orderBy(F.col("started_at").desc(), F.col("run_id").desc())
 
 
-def business_unit_masks(brokers: DataFrame) -> DataFrame:
-    """The business-unit map: each unit name of the live broker master with
-    its mask, and how many distinct masks the name carries."""
-    units = brokers.filter(is_live() & F.col("business_unit").isNotNull()) \
-        .groupBy("business_unit").agg(F.countDistinct("unit_mask").alias("match_count"),
-                                      F.min("unit_mask").alias("unit_mask"))
-    return units
+def business_unit_map(brokers: DataFrame, day) -> DataFrame:
+    """Each unit name of the broker master on ``day`` with its mask and number
+    of positions.  A name with several masks is ``ambiguous`` and gets none."""
+    units = brokers_as_of(brokers, day).filter(F.col("business_unit").isNotNull()).groupBy("business_unit").agg(
+        F.min("unit_mask").alias("unit_mask"), F.max("unit_mask").alias("__highest"),
+        F.countDistinct("position_id").alias("positions"))
+    agree = F.col("unit_mask") == F.col("__highest")
+    return units.select("business_unit", F.when(agree, F.col("unit_mask")).alias("unit_mask"),
+                        F.when(agree, OK).otherwise(AMBIGUOUS).alias("match_status"), "positions")
 
 
 def enrich_codes(facts: DataFrame, unit_col: str, units: DataFrame) -> DataFrame:
-    """Attach the unit mask of each fact's business-unit name, with a match
-    status; a name with several masks is ``ambiguous`` and gets none."""
-    u = units.select(F.col("business_unit").alias(unit_col), "unit_mask", "match_count")
-    out = facts.join(u, unit_col, "left").withColumn("match_status", match_status())
-    return out.withColumn("unit_mask", F.when(F.col("match_status") == OK, F.col("unit_mask"))).drop("match_count")
+    """Attach the unit mask of each fact's business-unit name, with the match
+    status of :func:`business_unit_map`; an unknown name is ``missing``."""
+    u = units.select(F.col("business_unit").alias(unit_col), "unit_mask", "match_status")
+    return facts.join(u, unit_col, "left").withColumn("match_status", F.coalesce("match_status", F.lit(MISSING)))
 
 
 def single_value(df: DataFrame, col: str) -> DataFrame:

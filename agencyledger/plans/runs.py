@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import audits, close, identity_checks, loading, lookups, maintenance, points, repair, reports
+from agencyledger.plans import (audits, close, commissions, identity_checks, loading, lookups, maintenance, matching,
+                                points, repair, reports)
 from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -214,6 +215,44 @@ def run_archive_receipt_versions(spark: SparkSession, base: str, run_id: int = 1
     return loading.archive_receipt_versions(store, Tables(spark, base).receipt_moves, run_id)
 
 
+def run_load_transactions(spark: SparkSession, base: str, run_id: int = 1) -> DataFrame:
+    """Load the transactions with their assignments in two deliveries (the
+    first half of the ids, then everything), moving replaced ones to history."""
+    t = Tables(spark, base)
+    store = TableStore(spark, new_run_folder(spark, "load_transactions"))
+    middle = t.transactions.select(F.percentile_approx("txn_id", 0.5)).scalar()
+    loading.load_transactions(store, t.transactions.filter(F.col("txn_id") <= middle),
+                              t.assignments.filter(F.col("txn_id") <= middle), run_id)
+    return loading.load_transactions(store, t.transactions, t.assignments, run_id)
+
+
+def run_match_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Current receipts split among the brokers of their portfolio lines; those without a line are marked."""
+    t = Tables(spark, base)
+    moves = t.receipt_moves.select(*loading.RECEIPT_KEY, "id", "data_date", "amount", "effect_on", "policy_year", "country")
+    return matching.match_receipts(moves, t.portfolio)
+
+
+# -- commissions -------------------------------------------------------------
+
+def run_network_commission(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly commission of every position and of the whole sales network it manages."""
+    t = Tables(spark, base)
+    return commissions.network_commission(t.credits, t.periods, t.brokers)
+
+
+def run_reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Each position's month from credited commission through deposits to payments, with what is missing."""
+    t = Tables(spark, base)
+    return commissions.reconcile_payments(t.credits, t.pay_entries, t.periods)
+
+
+def run_regularise_commissions(spark: SparkSession, base: str) -> DataFrame:
+    """Credited commissions beside those that special rates and plans grant, to find amounts to regularise."""
+    t = Tables(spark, base)
+    return commissions.regularise_commissions(t.credits, t.periods, t.transactions, t.brokers, t.portfolio, t.rate_plan)
+
+
 # -- audits ------------------------------------------------------------------
 
 def run_unknown_portfolio_brokers(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
@@ -360,6 +399,11 @@ def run_business_unit_of(spark: SparkSession, base: str, day="2024-06-30") -> Da
     return lookups.business_unit_of(t.assignments, t.brokers, day)
 
 
+def run_business_unit_map(spark: SparkSession, base: str, day="2024-12-31") -> DataFrame:
+    """Mask of each business unit name on a day, to translate names in feeds and reports."""
+    return lookups.business_unit_map(Tables(spark, base).brokers, day)
+
+
 def run_run_cutoff(spark: SparkSession, base: str, now="2025-06-30 00:00:00", variant="first") -> DataFrame:
     """Per period and unit, the pay run that is the cut-off for month-end extracts."""
     now_value = dt.datetime.fromisoformat(now) if isinstance(now, str) else now

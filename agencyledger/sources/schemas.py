@@ -119,6 +119,15 @@ LEGACY_POINTS = _struct(
     ("compensation_on", D),
 )
 
+PAY_ENTRIES = _struct(
+    ("entry_id", L), ("kind", S), ("period_id", L), ("position_id", L), ("value", MONEY), ("currency", S),
+    ("name", S), ("company_flag", S), ("earning_code", S), ("trial_run_at", TS), ("payment_id", L), ("deposit_id", L),
+)
+
+PAY_CODES = _struct(("code_id", L), ("kind", S), ("code", S), ("value", S), ("removed_on", D))
+
+POSITION_PAYEES = _struct(("position_id", L), ("payee_id", L))
+
 SCHEMAS: dict[str, T.StructType] = {
     "brokers": BROKERS,
     "rate_plan": RATE_PLAN,
@@ -134,4 +143,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "file_arrivals": FILE_ARRIVALS,
     "events": EVENTS,
     "legacy_points": LEGACY_POINTS,
+    "pay_entries": PAY_ENTRIES,
+    "pay_codes": PAY_CODES,
+    "position_payees": POSITION_PAYEES,
 }

@@ -63,6 +63,24 @@ def test_staged_keys_are_flagged(spark):
     assert found == {"a": True, "b": False}
 
 
+def test_transactions_do_not_depend_on_their_deliveries(spark, sf0001, workdir):
+    t = Tables(spark, sf0001)
+
+    def load(name, *parts):
+        store = TableStore(spark, os.path.join(workdir, name))
+        for part in parts:
+            out = loading.load_transactions(store, t.transactions.filter(part), t.assignments.filter(part), 7)
+        kept = sum(store.read("assignments_history").count() if place == "history"
+                   else loading.current_staged(store, "assignments").count() for place in ("live", "history"))
+        assert kept == t.assignments.count()
+        return sorted(map(tuple, out.collect()), key=str)
+    first, second = t.transactions.approxQuantile("txn_id", [0.3, 0.7], 0.01)
+    early, late = f"txn_id <= {int(first)}", f"txn_id > {int(second)}"
+    whole = load("whole", "true")
+    assert whole == load("parts", early, f"not ({early}) and not ({late})", early, late, late)
+    assert len(whole) == t.transactions.count() and any(row[1] == "history" for row in whole)
+
+
 def test_event_after_ignored_ones_is_applied(spark, workdir):
     day = dt.date(2024, 1, 2)
     schema = load_control.FILE_ARRIVALS

@@ -342,7 +342,7 @@ def test_code_lookups(spark):
     doubled = brokers.unionByName(brokers.filter("position_id = 2").withColumn("unit_mask", F.lit(16).cast("bigint")))
     facts = spark.createDataFrame([("A",), ("B",), ("C",), (None,)], "unit string")
     out = {r["unit"]: (r["unit_mask"], r["match_status"])
-           for r in lookups.enrich_codes(facts, "unit", lookups.business_unit_masks(doubled)).collect()}
+           for r in lookups.enrich_codes(facts, "unit", lookups.business_unit_map(doubled, "2024-06-30")).collect()}
     assert out == {"A": (1, "ok"), "B": (None, "ambiguous"), "C": (None, "missing"), None: (None, "missing")}
     one = lookups.single_value(facts.filter(F.col("unit").isNotNull()), "unit").first()
     assert one["values"] == 3
