@@ -106,4 +106,5 @@ def clean_documents(docs: DataFrame, text_col: str = "text", max_lost: float = M
         (F.col("__q.n_words") >= MIN_WORDS)
         & (100 * F.col("__q.n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("__q.n_words"))
         & (word_count(F.col("__q.clean_text")) >= (1 - max_lost) * F.col("__q.n_words"))) \
-        .select(*[F.col("__q.clean_text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+        .withColumn(text_col, F.when(F.col(f"`{text_col}`").isNotNull(), F.col("__q.clean_text"))) \
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
