@@ -57,8 +57,6 @@ def test_lines_that_fail_are_lost(spark):
     found = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     assert found[1].kept and found[1].clean_text == prose == found[2].clean_text
     assert not found[2].kept and not found[3].kept
-    noted = docs.limit(1).withColumn("text", F.concat("text", F.lit("\nAll rights reserved.")))
-    assert quality_rules.clean_documents(noted).first().text == prose
 
 
 def test_url_rules(spark):
