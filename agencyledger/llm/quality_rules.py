@@ -96,11 +96,16 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def clean_documents(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
-    """The rows of ``docs`` that are kept, with their text and columns as they were."""
+    """The rows of ``docs`` that are kept, their text without the lines that fail.
+
+    Other columns stay as they were.
+    """
     columns = quality_columns(docs[text_col], max_lost)
-    verdict = F.struct(*[columns[name].alias(name) for name in ("n_words", "n_repeat_words", "clean_text")])
-    return docs.withColumn("__q", verdict).where(
-        (F.col("__q.n_words") >= MIN_WORDS)
-        & (100 * F.col("__q.n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("__q.n_words"))
-        & (word_count(F.col("__q.clean_text")) >= (1 - max_lost) * F.col("__q.n_words"))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    measured = F.array(F.struct(*[columns[name].alias(name) for name in ("n_words", "n_repeat_words", "clean_text")]))
+    kept = F.filter(measured, lambda m: (m["n_words"] >= MIN_WORDS)
+                    & (100 * m["n_repeat_words"] <= MAX_REPEAT_PERCENT * m["n_words"])
+                    & (word_count(m["clean_text"]) >= (1 - max_lost) * m["n_words"]))
+    # A plain filter would be moved below the measures and compute them twice.
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode_outer(kept).alias("__kept")) \
+        .where("__kept is not null") \
+        .select(*[F.col("__kept.clean_text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])

@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Low-quality documents go first, then exact and near copies; the rest is mixed
-to the sources' target weights and packed.  Each stage takes the session, the
+Low-quality documents and lines go first, then exact and near copies; the rest
+is mixed to the sources' target weights and packed.  Each stage takes the session, the
 documents that the one before it kept, and the folder of the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agencyledger.llm import exact_duplicates, jobs, mixing, near_duplicates, packing, quality_rules
 from agencyledger.session import new_run_folder
@@ -15,8 +16,9 @@ from agencyledger.sources.tables import table_path
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.clean_documents(docs)
+    """Documents that pass the quality rules, without the lines that fail them."""
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return quality_rules.clean_documents(docs).withColumn("n_chars", length)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

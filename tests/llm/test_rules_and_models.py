@@ -57,6 +57,8 @@ def test_lines_that_fail_are_lost(spark):
     found = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     assert found[1].kept and found[1].clean_text == prose == found[2].clean_text
     assert not found[2].kept and not found[3].kept
+    short = docs.withColumn("text", F.replace("text", F.lit(" | ".join(f"entry{k}" for k in range(20, 150))), F.lit("")))
+    assert {r.doc_id: r.text for r in quality_rules.clean_documents(short).collect()} == {1: prose, 2: prose}
 
 
 def test_url_rules(spark):
