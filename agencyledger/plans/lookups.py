@@ -224,29 +224,26 @@ def enrich_runs(runs: DataFrame, periods: DataFrame) -> DataFrame:
         "run_id", "period_id", "period_name", "period_start", "processing_unit", "stage", "status", "started_at")
 
 
-def redirect_collector(resolved: DataFrame, brokers: DataFrame, day_col: str = "as_of",
+def redirect_collector(resolved: DataFrame, brokers: DataFrame, position_payees: DataFrame, day_col: str = "as_of",
                        chain_day="2024-06-30") -> DataFrame:
     """Replace collector-without-plan positions by the same payee's other open
     position, with that position's three managers.
 
-    ``resolved`` is the output of :func:`position_by_code`.  The payee of a
-    position is the tax id of its latest live version.  The other position must be live,
-    valid on the row's date, with an open role (NULL end), and not itself a
-    collector; its managers are its versions' manager chain on that date
-    without the role-date test.  Rows that are not collectors pass unchanged
-    with ``redirected`` false.
+    ``resolved`` is the output of :func:`position_by_code`; ``position_payees``
+    says who is paid for a position.  The other position must be live, valid on
+    the row's date, with an open role (NULL end), and neither a collector nor a
+    co-broker; of several, the one that started last is taken.  Its managers are
+    its versions' manager chain on that date without the role-date test.  Rows
+    that are not collectors pass unchanged with ``redirected`` false.
     """
-    # One payee per position: the tax id of its latest live version, so an
-    # assignment row is never repeated when versions disagree.
-    # A blank tax id names nobody.
-    tax_id = F.when(F.trim("tax_id") != "", F.col("tax_id"))
-    payees = brokers.filter(is_live()).groupBy("position_id").agg(
-        F.max_by(tax_id, F.struct("valid_from", "version_id")).alias("__payee"))
+    # One payee per position, so an assignment row is never repeated.
+    payees = position_payees.groupBy("position_id").agg(F.max("payee_id").alias("__payee"))
     r = resolved.join(payees, "position_id", "left")
     collectors = r.filter(F.col("title") == COLLECTOR_WITHOUT_PLAN_TITLE)
-    others = brokers.filter(F.col("role_to").isNull() & (F.col("title") != COLLECTOR_WITHOUT_PLAN_TITLE)
-                            & is_live()).select(
-        F.col("tax_id").alias("__p"), F.col("position_id").alias("new_position_id"),
+    others = brokers.filter(F.col("role_to").isNull() & is_live()
+                            & ~F.col("title").isin(COLLECTOR_WITHOUT_PLAN_TITLE, CO_BROKER_TITLE)) \
+        .join(payees, "position_id").select(
+        F.col("__payee").alias("__p"), F.col("position_id").alias("new_position_id"),
         F.col("position").alias("new_position"), F.col("title").alias("new_title"),
         F.col("manager_id").alias("manager1_id"), "valid_from", "valid_to")
     req = collectors.select("__payee", day_col).distinct()

@@ -290,40 +290,51 @@ INVOICED_DEPOSIT_COUNTRY = 28
 PORTUGAL_ROUTE = "V"
 
 
-def provisional_settlement(payments: DataFrame, traces: DataFrame, deposits: DataFrame,
-                           earning_codes: DataFrame, brokers: DataFrame, routes: DataFrame,
-                           companies: DataFrame, period_id=None,
+def _pay_codes(pay_codes: DataFrame, kind: str, code: str, value: str) -> DataFrame:
+    """Live codes of one kind as (``code``, ``value``), one row per code."""
+    return pay_codes.filter((F.col("kind") == kind) & is_live()).groupBy(F.col("code").alias(code)) \
+        .agg(F.max_by("value", "code_id").alias(value))
+
+
+def provisional_settlement(pay_entries: DataFrame, pay_codes: DataFrame, brokers: DataFrame, periods: DataFrame,
+                           period_names: Sequence[str] | None = None,
                            portugal_units: Sequence[str] = ("Portugal", "SL_PORTUGAL")) -> DataFrame:
     """Payments traced to deposits other than manual adjustments, with the
     broker, concept, amount, company and payment route.
 
     A payment traced to several deposits appears once per deposit (the
     ``deposit_id`` column says which), so amounts must not be summed over
-    this report.  The route comes from the broker's payment method and
-    self-billing flag (``V`` for the Portuguese unit); the company is that of
-    country 28 for invoiced deposits, else the broker's country.
+    this report; a pair traced twice appears once.  The route comes from the
+    broker's payment method and self-billing flag (``V`` for the Portuguese
+    unit); the company is that of country 28 for invoiced deposits, else of the
+    broker's country.  Removed earning codes and unknown positions leave their
+    columns NULL.
     """
-    p = payments if period_id is None else payments.filter(F.col("period_id") == period_id)
-    dep = deposits.filter(F.col("name") != MANUAL_ADJUSTMENTS_DEPOSIT) \
-        .select("deposit_id", F.col("flag").alias("deposit_flag"))
-    traced = p.join(traces.select("payment_id", "deposit_id"), "payment_id").join(dep, "deposit_id")
-    codes = earning_codes.filter(is_live()).select("earning_code", "label")
+    entries = pay_entries.join(live_periods(periods, period_names).select("period_id"), "period_id", "left_semi")
+    payments = entries.filter(F.col("kind") == "PAYMENT").select(
+        F.col("entry_id").alias("payment_id"), "position_id", "earning_code", "value", "currency", "trial_run_at")
+    # A payment may draw on a deposit of an earlier period, so deposits are not restricted.
+    deposits = pay_entries.filter((F.col("kind") == "DEPOSIT") & (F.col("name") != MANUAL_ADJUSTMENTS_DEPOSIT)) \
+        .select(F.col("entry_id").alias("deposit_id"), "company_flag")
+    traces = entries.filter(F.col("kind") == "TRACE").select("payment_id", "deposit_id").distinct()
     live = brokers.filter(is_live()).select("position_id", "position", "first_name", "surname", "tax_id",
                                             "tax_id_type", "business_unit", "country", "payment_method",
                                             "self_billing", "valid_from", "version_id")
-    broker = latest_per_key(live, ["position_id"], ["valid_from", "version_id"])
-    out = traced.join(codes, "earning_code", "left").join(broker, "position_id", "left")
-    route_key = F.concat(F.col("payment_method"), F.when(F.col("self_billing") == 1, "1").otherwise("0"))
-    out = out.withColumn("route_key", route_key).join(routes.select("route_key", "route"), "route_key", "left")
-    country = F.when(F.col("deposit_flag") == "F", F.lit(INVOICED_DEPOSIT_COUNTRY)).otherwise(F.col("country"))
-    out = out.withColumn("company_country", country) \
-        .join(companies.select(F.col("country").alias("company_country"), "company_id"), "company_country", "left")
-    route = F.when(F.col("business_unit").isin(*portugal_units), F.lit(PORTUGAL_ROUTE)).otherwise(F.col("route"))
+    out = payments.join(traces, "payment_id").join(deposits, "deposit_id") \
+        .join(latest_per_key(live, ["position_id"], ["valid_from", "version_id"]), "position_id", "left")
+    country = F.when(F.col("company_flag") == "F", F.lit(INVOICED_DEPOSIT_COUNTRY)).otherwise(F.col("country"))
+    out = out.withColumns({
+        "route_key": F.concat("payment_method", F.when(F.col("self_billing") == 1, "1").otherwise("0")),
+        "company_country": country.cast("string")}) \
+        .join(_pay_codes(pay_codes, "EARNING_CODE", "earning_code", "label"), "earning_code", "left") \
+        .join(_pay_codes(pay_codes, "ROUTE", "route_key", "method_route"), "route_key", "left") \
+        .join(_pay_codes(pay_codes, "COMPANY", "company_country", "company_id"), "company_country", "left")
+    route = F.when(F.col("business_unit").isin(*portugal_units), PORTUGAL_ROUTE).otherwise(F.col("method_route"))
     name = F.concat(F.when(F.col("first_name").isNull(), F.lit("")).otherwise(F.concat(F.col("first_name"), F.lit(" "))),
                     F.col("surname"))
     return out.select(
-        F.to_date("run_at").alias("settlement_day"), "position", name.alias("broker_name"),
-        F.when(F.col("earning_code") == NO_PAYMENT, F.lit(NO_PAYMENT)).otherwise(F.col("label")).alias("concept"),
+        F.to_date("trial_run_at").alias("settlement_day"), "position", name.alias("broker_name"),
+        F.when(F.col("earning_code") == NO_PAYMENT, NO_PAYMENT).otherwise(F.col("label")).alias("concept"),
         rounded("value", 2).alias("amount"), "currency", "tax_id", "tax_id_type", "company_id",
         F.concat(F.lit("000"), route).alias("payment_terms"), route.alias("route"), "payment_id", "deposit_id")
 

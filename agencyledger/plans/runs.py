@@ -422,10 +422,17 @@ def run_enrich_runs(spark: SparkSession, base: str) -> DataFrame:
     return lookups.enrich_runs(t.pay_runs, t.periods)
 
 
+def run_provisional_settlement(spark: SparkSession, base: str, period_names=None) -> DataFrame:
+    """Payments of the chosen (or all) periods with their deposits, payment route and company."""
+    t = Tables(spark, base)
+    return reports.provisional_settlement(t.pay_entries, t.pay_codes, t.brokers, t.periods, period_names)
+
+
 def run_redirect_collector(spark: SparkSession, base: str) -> DataFrame:
     """Assignments of collectors without plan redirected to the same payee's open position."""
     t = Tables(spark, base)
-    return lookups.redirect_collector(lookups.position_by_code(t.assignments, t.transactions, t.brokers), t.brokers)
+    resolved = lookups.position_by_code(t.assignments, t.transactions, t.brokers)
+    return lookups.redirect_collector(resolved, t.brokers, t.position_payees)
 
 
 def run_related_position(spark: SparkSession, base: str, day="2024-06-30") -> DataFrame:

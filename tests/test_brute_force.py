@@ -140,12 +140,18 @@ def test_collector_redirect_keeps_every_assignment(spark, sf0001):
     from agencyledger.plans import lookups
     t = Tables(spark, sf0001)
     resolved = lookups.position_by_code(t.assignments, t.transactions, t.brokers)
-    out = lookups.redirect_collector(resolved, t.brokers)
-    assert out.count() == resolved.count()
-    rows = out.collect()
-    assert all(r["new_position_id"] == r["position_id"] for r in rows if r["title"] != lookups.COLLECTOR_WITHOUT_PLAN_TITLE)
-    brokers = [r.asDict() for r in t.brokers.collect()]
+    rows = lookups.redirect_collector(resolved, t.brokers, t.position_payees).collect()
+    assert len(rows) == resolved.count()
+    brokers = [b.asDict() for b in t.brokers.collect() if b["removed_on"] == LIVE and b["role_to"] is None]
+    payee = {p["position_id"]: p["payee_id"] for p in t.position_payees.collect()}
+    passed_over = (lookups.COLLECTOR_WITHOUT_PLAN_TITLE, lookups.CO_BROKER_TITLE)
     for r in rows:
-        if r["redirected"]:
-            target = [b for b in brokers if b["position_id"] == r["new_position_id"]]
-            assert target and all(b["title"] != lookups.COLLECTOR_WITHOUT_PLAN_TITLE for b in target)
+        want = r["position_id"]
+        if r["title"] == lookups.COLLECTOR_WITHOUT_PLAN_TITLE:
+            others = [(b["valid_from"], b["position_id"]) for b in brokers
+                      if b["title"] not in passed_over and b["valid_from"] <= r["as_of"] < b["valid_to"]
+                      and payee.get(b["position_id"]) == payee.get(r["position_id"], -1)]
+            want = max(others)[1] if others else None
+            assert r["redirected"] == bool(others)
+        assert r["new_position_id"] == want
+    assert any(r["redirected"] for r in rows)

@@ -294,36 +294,45 @@ def test_load_control_random_sequences_match_brute_force(spark):
 
 def test_provisional_settlement_rules(spark):
     from agencyledger.plans.reports import provisional_settlement
+    from agencyledger.sources.schemas import PAY_CODES, PAY_ENTRIES, PERIODS
     run_at = dt.datetime(2024, 7, 3, 10)
-    payments = spark.createDataFrame([(1, 7, 100, "EC_X", Decimal("10.005"), "EUR", run_at),
-                                      (2, 7, 200, "SIN_PAGO", Decimal("0"), "EUR", run_at)],
-                                     "payment_id long, period_id long, position_id long, earning_code string, "
-                                     "value decimal(25,10), currency string, run_at timestamp_ntz")
-    traces = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 13)], "payment_id long, deposit_id long")
-    deposits = spark.createDataFrame([(10, "D_SP_A", "R"), (11, "D_SP_B", "F"), (12, "D_SP_Ajustes_Manuales", "R"),
-                                      (13, "D_SP_A", "R")], "deposit_id long, name string, flag string")
-    codes = spark.createDataFrame([("EC_X", "Comision X", LIVE), ("SIN_PAGO", "Sin pago", LIVE)],
-                                  "earning_code string, label string, removed_on date")
-    b1 = list(_broker(1, 100, "1001-0001", D(2020, 1, 1), LIVE))
-    b2 = list(_broker(2, 200, "1002-0001", D(2020, 1, 1), LIVE))
-    names = [f.name for f in BROKERS.fields]
-    for b, unit, first, method in ((b1, "SL_ESPANA_DIRECTO", "Ana", "TRANSFERENCIA"), (b2, "SL_PORTUGAL", None, "SIN_PAGO")):
-        b[names.index("business_unit")] = unit
-        b[names.index("first_name")] = first
-        b[names.index("surname")] = "Ruiz"
-        b[names.index("payment_method")] = method
-        b[names.index("self_billing")] = 0
-    brokers = spark.createDataFrame([tuple(b1), tuple(b2)], BROKERS)
-    routes = spark.createDataFrame([("TRANSFERENCIA0", "T"), ("SIN_PAGO0", "N")], "route_key string, route string")
-    companies = spark.createDataFrame([(116, "SOC116"), (28, "SOC28")], "country int, company_id string")
-    out = {r["deposit_id"]: r for r in provisional_settlement(payments, traces, deposits, codes, brokers, routes,
-                                                              companies).collect()}
-    assert sorted(out) == [10, 11, 13]
+
+    def rows(schema, *given):
+        return spark.createDataFrame([tuple(g.get(f.name) for f in schema.fields) for g in given], schema)
+    payment = {"kind": "PAYMENT", "period_id": 7, "currency": "EUR", "trial_run_at": run_at}
+    traces = [(1, 10), (1, 10), (1, 11), (1, 12), (2, 13), (3, 13)]
+    entries = rows(
+        PAY_ENTRIES,
+        payment | {"entry_id": 1, "position_id": 100, "earning_code": "EC_X", "value": Decimal("10.005")},
+        payment | {"entry_id": 2, "position_id": 200, "earning_code": "SIN_PAGO", "value": Decimal("0")},
+        payment | {"entry_id": 3, "position_id": 999, "earning_code": "EC_OLD", "value": Decimal("1"), "period_id": 8},
+        *[{"entry_id": i, "kind": "DEPOSIT", "name": name, "company_flag": flag, "period_id": 7} for i, name, flag in
+          ((10, "D_SP_A", "N"), (11, "D_SP_B", "F"), (12, "D_SP_Ajustes_Manuales", "N"), (13, "D_SP_A", None))],
+        *[{"entry_id": 20 + n, "kind": "TRACE", "payment_id": p, "deposit_id": d, "period_id": 8 if p == 3 else 7}
+          for n, (p, d) in enumerate(traces)])
+    codes = rows(PAY_CODES, *[dict(zip(("code_id", "kind", "code", "value", "removed_on"), c)) for c in (
+        (1, "EARNING_CODE", "EC_X", "Comision X", LIVE), (2, "EARNING_CODE", "EC_OLD", "Old", D(2023, 1, 1)),
+        (3, "ROUTE", "TRANSFERENCIA0", "T", LIVE), (4, "ROUTE", "SIN_PAGO0", "N", LIVE),
+        (5, "COMPANY", "116", "SOC116", LIVE), (6, "COMPANY", "28", "SOC28", LIVE))])
+    periods = rows(PERIODS, {"period_id": 7, "name": "Junio 2024", "removed_on": LIVE},
+                   {"period_id": 8, "name": "Julio 2024", "removed_on": LIVE})
+    broker = {"valid_from": D(2020, 1, 1), "valid_to": LIVE, "removed_on": LIVE, "surname": "Ruiz", "self_billing": 0,
+              "country": 116}
+    brokers = rows(BROKERS, broker | {"version_id": 1, "position_id": 100, "business_unit": "SL_ESPANA_DIRECTO",
+                                      "first_name": "Ana", "payment_method": "TRANSFERENCIA"},
+                   broker | {"version_id": 2, "position_id": 200, "business_unit": "SL_PORTUGAL",
+                             "payment_method": "SIN_PAGO"})
+    june = provisional_settlement(entries, codes, brokers, periods, ["Junio 2024"]).collect()
+    assert sorted(r["deposit_id"] for r in june) == [10, 11, 13]
+    out = {r["deposit_id"]: r for r in june}
     assert (out[10]["concept"], out[10]["amount"], out[10]["company_id"], out[10]["route"]) == \
         ("Comision X", Decimal("10.01"), "SOC116", "T")
     assert out[11]["company_id"] == "SOC28" and out[11]["payment_terms"] == "000T"
     assert (out[13]["concept"], out[13]["route"], out[13]["broker_name"]) == ("SIN_PAGO", "V", "Ruiz")
     assert out[10]["broker_name"] == "Ana Ruiz"
+    # A removed code and an unknown position leave gaps, not missing payments.
+    july = provisional_settlement(entries, codes, brokers, periods, ["Julio 2024"]).first()
+    assert (july["payment_id"], july["concept"], july["position"], july["route"]) == (3, None, None, None)
 
 
 def test_version_flags_split_every_row(spark):
@@ -351,16 +360,18 @@ def test_code_lookups(spark):
 def test_collector_redirect_to_open_position(spark):
     day = D(2024, 6, 30)
     brokers = spark.createDataFrame([
-        _broker(1, 1, "1001-0001", D(2020, 1, 1), LIVE, title=lookups.COLLECTOR_WITHOUT_PLAN_TITLE, tax_id="T1"),
-        _broker(2, 2, "1001-0002", D(2020, 1, 1), LIVE, manager_id=3, tax_id="T1"),
-        _broker(3, 3, "9000-0000", D(2020, 1, 1), LIVE, role_to=D(2021, 1, 1), tax_id="T3"),
-        _broker(4, 4, "1004-0001", D(2020, 1, 1), LIVE, tax_id="T4"),
+        _broker(1, 1, "1001-0001", D(2020, 1, 1), LIVE, title=lookups.COLLECTOR_WITHOUT_PLAN_TITLE),
+        _broker(2, 2, "1001-0002", D(2020, 1, 1), LIVE, manager_id=3),
+        _broker(3, 3, "9000-0000", D(2020, 1, 1), LIVE, role_to=D(2021, 1, 1)),
+        _broker(4, 4, "1004-0001", D(2020, 1, 1), LIVE),
+        _broker(5, 5, "1001-0005", D(2021, 1, 1), LIVE, title=lookups.CO_BROKER_TITLE),
     ], BROKERS)
+    payees = spark.createDataFrame([(1, 50), (2, 50), (3, 51), (4, 52), (5, 50)], "position_id long, payee_id long")
     resolved = spark.createDataFrame(
         [(10, 1, "1001-0001", day, "ok", 1, lookups.COLLECTOR_WITHOUT_PLAN_TITLE, None),
          (11, 1, "1004-0001", day, "ok", 4, "TTL_AGENTE", None)],
         "txn_id long, set_no int, position string, as_of date, match_status string, position_id long, "
         "title string, business_unit string")
-    out = {r["txn_id"]: r for r in lookups.redirect_collector(resolved, brokers).collect()}
+    out = {r["txn_id"]: r for r in lookups.redirect_collector(resolved, brokers, payees).collect()}
     assert out[10]["redirected"] and out[10]["new_position_id"] == 2 and out[10]["manager1_id"] == 3
     assert not out[11]["redirected"] and out[11]["new_position_id"] == 4 and out[11]["manager1_id"] is None
