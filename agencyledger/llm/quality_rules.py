@@ -1,7 +1,7 @@
 """Line-first cleaning of documents, as column expressions only.
 
 Every line is judged on its own: it must end like prose, and must not be
-navigation, boilerplate, symbol noise or shouting.  Lines that fail are
+navigation, mostly boilerplate, symbol noise or shouting.  Lines that fail are
 removed, and a document that loses too large a part of its words with them is
 rejected.  Two rules on the whole text come first: too few words, or too many
 words in repeated phrases.
@@ -26,8 +26,17 @@ MAX_LOST = 0.5
 PROSE_END = r"""[.!?:;…。！？]["'»”’)\]]*\s*$"""
 # Marks that separate the entries of menus, breadcrumbs and tables.
 SEPARATOR = r"[|»›•·>]"
-BOILERPLATE = (r"(?i)\b(all rights reserved|cookies?|javascript|terms of (use|service)|privacy policy|lorem ipsum"
-               r"|licensed under|released under|subscribe|sign (in|up)|log ?in|click here|read more|share this)\b")
+# Phrases that sites repeat on every page; single words would also meet articles about them.
+BOILERPLATE = (
+    r"(?i)\b(all rights reserved|(we|(site|page|website) uses?|by using|accept|allow|manage)( use| all| our)? cookies"
+    r"|(cookie|privacy) (policy|notice|settings)|terms of (use|service)"
+    r"|(enable|requires?|turn on) javascript|javascript (is|must be|to be) (disabled|enabled|required)"
+    r"|(this \w+ is )?(licensed|released) under( (the|an?))?( (creative commons|cc|mit|apache|gnu|bsd)\b)?"
+    r"|subscribe (now|today|here|to (our|the|this))|(please|must|or) (sign|log) ?(in|up)"
+    r"|(sign|log) ?(in|up) (now|here|or|to (continue|comment|post|view|read|your)|for (our|free|the))"
+    r"|(subscribe|log ?in|sign (in|up))(?=\W*$)|click here|read more|share this"
+    r"|lorem ipsum( dolor sit amet,? consectetur adipi\w+ elit"
+    r"(,? sed do eiusmod tempor incididunt ut labore et dolore magna aliqua)?)?)\b")
 EMPHASIS = r"[!?]{2,}"
 
 
@@ -58,8 +67,10 @@ def good_line(line: Column) -> Column:
     """Whether a line passes all line rules; a line without words does."""
     def few(pattern: str) -> Column:
         return ~line.rlike(pattern) | (F.regexp_count(line, F.lit(pattern)) * 5 <= F.regexp_count(line, F.lit(WORD)))
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+    own_words = ~line.rlike(BOILERPLATE) | (word_count(phrases) * 5 < word_count(line))
     return ~line.rlike(WORD) | (F.right(F.rtrim(line), F.lit(8)).rlike(PROSE_END) & few(SEPARATOR) & few(SYMBOL)
-                                & few(EMPHASIS) & ~line.rlike(BOILERPLATE))
+                                & few(EMPHASIS) & own_words)
 
 
 def quality_columns(text: Column, max_lost: float = MAX_LOST) -> dict[str, Column]:

@@ -61,6 +61,23 @@ def test_lines_that_fail_are_lost(spark):
     assert {r.doc_id: r.text for r in quality_rules.clean_documents(short).collect()} == {1: prose, 2: prose}
 
 
+def good_lines(spark, lines):
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    return [r.line for r in rows.where(quality_rules.good_line(F.col("line"))).collect()]
+
+
+def test_articles_may_mention_what_sites_repeat(spark):
+    # Made-up lines.
+    prose = ["Bake the cookies for ten minutes, let them cool on a rack and serve them with milk.",
+             "JavaScript was written in ten days and now runs in every browser.",
+             "Many readers subscribe to two papers, and log in to neither of them after the first month.",
+             "To play the old game, enable JavaScript in the browser's settings and load the page a second time."]
+    notes = ["We use cookies to improve your visit.", "Please enable JavaScript to view this page.", "Subscribe now!",
+             "All rights reserved.", "This work is licensed under the GNU General Public License, version 3.",
+             "Log in to continue.", "Read our privacy policy and terms of use."]
+    assert good_lines(spark, prose + notes) == prose
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x", "http://example.net/de/1", "https://b.example.com/de/?q", "http://x.org/fr/#a",
             "http://notnet/", "mailto:x", None, "", "http://y.net", "http://casino-win.example.com/en/1"]
