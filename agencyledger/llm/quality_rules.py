@@ -1,7 +1,8 @@
 """Line-first cleaning of documents, as column expressions only.
 
-Every line is judged on its own: it must end like prose, and must not be
-navigation, mostly boilerplate, symbol noise or shouting.  Lines that fail are
+Every line is judged on its own: it must be punctuated like prose, and must not
+be navigation, mostly boilerplate, symbol noise or shouting.  Only for
+punctuation, a line that was wrapped counts together with those it runs on to.  Lines that fail are
 removed, and a document that loses too large a part of its words with them is
 rejected.  Two rules on the whole text come first: too few words, or too many
 words in repeated phrases.
@@ -22,13 +23,25 @@ MAX_REPEAT_PERCENT = 50
 PHRASE = 3
 MAX_LOST = 0.5
 
+# Full stops, question and exclamation marks of the world's scripts.
+MARKS = ".!?…。！？．｡।॥؟۔։።፧፨។៕။༎།᙮᠃᠉܀߹꓿꘎꛳"
+CLOSING = r"""["'»”’」』）)\]]"""
 # A closing mark, perhaps followed by quotes or brackets.
-PROSE_END = r"""[.!?:;…。！？]["'»”’)\]]*\s*$"""
+PROSE_END = rf"[{MARKS}:;：；؛፤]{CLOSING}*\s*$"
+SENTENCE_END = rf"[.!?…]{CLOSING}*(?=\s|$)|[{MARKS[4:]}]"
+SENTENCE_WORDS = 40
+# Lines of this many characters can hold a sentence, or be wrapped; ideographs are twice as wide.
+LONG = r"[^\n]{40}|[\u3000-\u9fff\uac00-\ud7a3\uff00-\uffef]{20}"
+# Thai and Lao write sentences without marks.
+UNMARKED = r"(?:[\u0e00-\u0eff] ?){30}"
+# Line breaks after a short line or a closing mark; at others the text runs on.
+BREAK = rf"\n(?:(?<!(?:{LONG})\n)|(?<=[{MARKS}:;：；؛፤]{CLOSING}{{0,3}}\s{{0,3}}\n))"
 # Marks that separate the entries of menus, breadcrumbs and tables.
 SEPARATOR = r"[|»›•·>]"
 # Phrases that sites repeat on every page; single words would also meet articles about them.
+# The first letters of all phrases come first, which makes the search twice as fast.
 BOILERPLATE = (
-    r"(?i)\b(all rights reserved|(we|(site|page|website) uses?|by using|accept|allow|manage)( use| all| our)? cookies"
+    r"(?i)\b(?=[abcejlmoprstw])(all rights reserved|(we|(site|page|website) uses?|by using|accept|allow|manage)( use| all| our)? cookies"
     r"|(cookie|privacy) (policy|notice|settings)|terms of (use|service)"
     r"|(enable|requires?|turn on) javascript|javascript (is|must be|to be) (disabled|enabled|required)"
     r"|(this \w+ is )?(licensed|released) under( (the|an?))?( (creative commons|cc|mit|apache|gnu|bsd)\b)?"
@@ -63,14 +76,36 @@ def repeated_phrase_words(w: Column, size: int = PHRASE) -> Column:
     return bind(w, lambda v: F.when(F.size(v) <= size, 0).otherwise(bind(runs(v), count))).cast("long")
 
 
+def closed(passage: Column) -> Column:
+    """Whether a closing mark ends a passage."""
+    return F.right(F.rtrim(passage), F.lit(8)).rlike(PROSE_END)
+
+
+def punctuated(passage: Column) -> Column:
+    """Whether a line, or several that run on, has the marks that prose of its length has."""
+    def enough(more: int) -> Column:
+        marks = F.regexp_count(passage, F.lit(SENTENCE_END)) + more
+        return marks * SENTENCE_WORDS >= F.regexp_count(passage, F.lit(WORD))
+    return F.when(closed(passage), ~passage.contains("\n") | enough(1)).otherwise(
+        passage.rlike(LONG) & (passage.rlike(SENTENCE_END) & enough(0) | passage.rlike(UNMARKED)))
+
+
 def good_line(line: Column) -> Column:
-    """Whether a line passes all line rules; a line without words does."""
+    """Whether a line passes all rules but punctuation."""
     def few(pattern: str) -> Column:
         return ~line.rlike(pattern) | (F.regexp_count(line, F.lit(pattern)) * 5 <= F.regexp_count(line, F.lit(WORD)))
     phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
     own_words = ~line.rlike(BOILERPLATE) | (word_count(phrases) * 5 < word_count(line))
-    return ~line.rlike(WORD) | (F.right(F.rtrim(line), F.lit(8)).rlike(PROSE_END) & few(SEPARATOR) & few(SYMBOL)
-                                & few(EMPHASIS) & own_words)
+    return few(SEPARATOR) & few(SYMBOL) & few(EMPHASIS) & own_words
+
+
+def good_lines(text: Column) -> Column:
+    """The lines of ``text`` that pass all line rules, in order; those without words do."""
+    def passing(passage: Column) -> Column:
+        lines = F.split(passage, "\n", -1)
+        return F.when(punctuated(passage), F.filter(lines, lambda line: ~line.rlike(WORD) | good_line(line))) \
+            .otherwise(F.filter(lines, lambda line: ~line.rlike(WORD) | (closed(line) & good_line(line))))
+    return F.flatten(F.transform(F.split(text, BREAK, -1), passing))
 
 
 def quality_columns(text: Column, max_lost: float = MAX_LOST) -> dict[str, Column]:
@@ -83,7 +118,7 @@ def quality_columns(text: Column, max_lost: float = MAX_LOST) -> dict[str, Colum
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    clean = F.array_join(F.filter(F.split(text, "\n", -1), good_line), "\n")
+    clean = F.array_join(good_lines(text), "\n")
     return {
         "n_words": word_count(text),
         "word_chars": F.char_length(without_spaces(text)).cast("long"),

@@ -61,9 +61,9 @@ def test_lines_that_fail_are_lost(spark):
     assert {r.doc_id: r.text for r in quality_rules.clean_documents(short).collect()} == {1: prose, 2: prose}
 
 
-def good_lines(spark, lines):
-    rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    return [r.line for r in rows.where(quality_rules.good_line(F.col("line"))).collect()]
+def good_lines(spark, texts):
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [line for r in rows.select(quality_rules.good_lines(F.col("text")).alias("lines")).collect() for line in r.lines]
 
 
 def test_articles_may_mention_what_sites_repeat(spark):
@@ -78,6 +78,21 @@ def test_articles_may_mention_what_sites_repeat(spark):
     assert good_lines(spark, prose + notes) == prose
 
 
+def test_prose_without_a_mark_at_the_end_of_the_line(spark):
+    # Made-up texts.
+    cut = "The river rose in the night. By morning the bridge was gone, and the mill with it. Nobody had"
+    wrapped = ("When the river rose in the night the miller Hans\nPeter took his two sons and the old horse up to\n"
+               "the church on the hill, where they stayed for a week.")
+    hindi = "नदी रात में बढ़ गई और सुबह तक पुल बह गया था।"
+    thai = "แม่น้ำเอ่อล้นในตอนกลางคืน และสะพานก็หายไปในตอนเช้า"
+    chinese = "河水在夜里上涨到了桥面以上的地方并且淹没了磨坊和\n旁边的田地。"
+    good = [cut, wrapped, hindi, thai, chinese]
+    tags = "\n".join(["shoes boots sandals cheap discount sale women men kids outlet"] * 9)
+    bad = ["Home", "Opening hours", "Dr. Smith", "หน้าแรก", tags]
+    assert good_lines(spark, good + bad) == "\n".join(good).split("\n")
+    assert good_lines(spark, [tags + "\nAll of them are here."]) == ["All of them are here."]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x", "http://example.net/de/1", "https://b.example.com/de/?q", "http://x.org/fr/#a",
             "http://notnet/", "mailto:x", None, "", "http://y.net", "http://casino-win.example.com/en/1"]
