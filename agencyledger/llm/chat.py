@@ -17,9 +17,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agencyledger.operators.dense_ids import number_rows
 from agencyledger.session import ship_package
 
 ROLES = ("system", "user", "assistant")
@@ -136,6 +137,37 @@ def _ends(table: pa.Table) -> pa.Table:
         .append_column("end", pa.array(ends[1:], pa.int32()))
 
 
+def _chain(table: pa.Table) -> pa.Table:
+    """The ends of a transcript's blocks, and how many lines of its first part lie before each."""
+    table = _ends(table)
+    before, last, seen = [], None, 0
+    for first, final, lines in zip(*[table.column(c).to_pylist() for c in ("first", "last", "lines")]):
+        before.append(seen if first == last else 0)
+        seen = lines + (before[-1] if first == final else 0)
+        last = final
+    return table.drop(["first", "last", "lines"]).append_column("before", pa.array(before, pa.int64()))
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Add ``block``: consecutive rows of a transcript, at most ``BLOCK_PARTS`` of them.
+
+    Where parts are distinct their value gives the block.  If any block would
+    hold more rows, as with repeated or null parts, rows are numbered first.
+    """
+    by_part = rows.withColumn("block", F.floor(F.col("part") / BLOCK_PARTS))
+    if by_part.groupBy("conv_id", "block").count().where(F.col("count") > BLOCK_PARTS).isEmpty():
+        return by_part
+    numbered = number_rows(rows, ["conv_id", "part", "text"], "__no") \
+        .withColumn("__chunk", F.floor(F.col("__no") / BLOCK_PARTS))
+    # A transcript's first number reaches its rows chunk by chunk, so that a long one is spread over tasks.
+    starts = numbered.groupBy("conv_id", "__chunk").agg(F.min("__no").alias("__first")) \
+        .select(F.col("conv_id").alias("__conv"), F.col("__chunk").alias("__at"),
+                F.min("__first").over(Window.partitionBy("conv_id")).alias("__first"))
+    return numbered.join(starts, numbered["conv_id"].eqNullSafe(F.col("__conv")) & (F.col("__chunk") == F.col("__at"))) \
+        .withColumn("block", F.floor((F.col("__no") - F.col("__first")) / BLOCK_PARTS)) \
+        .select("conv_id", "part", "text", "block")
+
+
 def _lines(table: pa.Table) -> tuple[list[str], list[int]]:
     """A block's lines in order, and the part each comes from."""
     table = table.sort_by([("part", "ascending"), ("text", "ascending")])
@@ -151,40 +183,47 @@ def recover_turns(transcripts: DataFrame, model: list[np.ndarray]) -> DataFrame:
     ``text`` of one or more lines.  Returns one row per turn: ``conv_id``,
     ``part`` and ``line`` where it starts, ``role``, ``continued`` and
     ``rendered``: a role header and the text without speaker markers.  Where a
-    turn runs on from one block of ``BLOCK_PARTS`` parts into the next, the
+    turn runs on from one block of ``BLOCK_PARTS`` rows into the next, the
     rest is a row of its own, ``continued`` and without a header.  Null texts
     are empty lines; rows with a null ``conv_id`` form one transcript, and a
     null ``part`` comes first.
     """
     ship_package(transcripts.sparkSession)
-    rows = transcripts.select("conv_id", F.coalesce("part", F.lit(-1)).cast("long").alias("part"),
-                              F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("block", F.floor(F.col("part") / BLOCK_PARTS))
+    rows = _blocks(transcripts.select("conv_id", F.coalesce("part", F.lit(-1)).cast("long").alias("part"),
+                                      F.coalesce("text", F.lit("")).alias("text")))
     kind = rows.schema["conv_id"].dataType.simpleString()
     steps = model[0]
 
     def score(table: pa.Table) -> pa.Table:
-        scores = block_scores(_fits(_lines(table)[0], model), steps)
-        return table.slice(0, 1).select(["conv_id", "block"]).append_column("scores", pa.array([scores.ravel().tolist()]))
+        lines, parts = _lines(table)
+        found = {"scores": block_scores(_fits(lines, model), steps).ravel().tolist(), "first": parts[0],
+                 "last": parts[-1], "lines": parts.count(parts[-1])}
+        table = table.slice(0, 1).select(["conv_id", "block"])
+        for name, value in found.items():
+            table = table.append_column(name, pa.array([value]))
+        return table
 
     def turns(table: pa.Table) -> pa.Table:
         lines, parts = _lines(table)
-        entry, end = table.column("entry")[0].as_py(), table.column("end")[0].as_py()
+        entry, end, before = [table.column(c)[0].as_py() for c in ("entry", "end", "before")]
         path = decode(_fits(lines, model), steps, entry, end)
         starts = [k for k, s in enumerate(path) if k == 0 or s % 2 == 0]
         out = []
         for a, b in zip(starts, [*starts[1:], len(path)]):
             role, continued = ROLES[path[a] // 2], path[a] % 2 == 1
             text = "\n".join([strip_marker(lines[a]), *lines[a + 1:b]])
-            out.append((parts[a], a - parts.index(parts[a]), role, continued,
+            line = a - parts.index(parts[a]) + (before if parts[a] == parts[0] else 0)
+            out.append((parts[a], line, role, continued,
                         text if continued else f"<|{role}|>\n{text}"))
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.string()))]
         ids = pa.array([table.column("conv_id")[0].as_py()] * len(out), table.schema.field("conv_id").type)
         return pa.table([ids, *columns], names=["conv_id", "part", "line", "role", "continued", "rendered"])
 
-    scored = rows.groupBy("conv_id", "block").applyInArrow(score, f"conv_id {kind}, block long, scores array<double>")
-    ends = scored.groupBy("conv_id").applyInArrow(_ends, f"conv_id {kind}, block long, entry int, end int") \
-        .select(F.col("conv_id").alias("c"), F.col("block").alias("b"), "entry", "end")
+    scored = rows.groupBy("conv_id", "block").applyInArrow(
+        score, f"conv_id {kind}, block long, scores array<double>, first long, last long, lines long")
+    ends = scored.groupBy("conv_id").applyInArrow(
+        _chain, f"conv_id {kind}, block long, entry int, end int, before long") \
+        .select(F.col("conv_id").alias("c"), F.col("block").alias("b"), "entry", "end", "before")
     return rows.join(ends, rows["conv_id"].eqNullSafe(F.col("c")) & (rows["block"] == F.col("b"))).drop("c", "b") \
         .groupBy("conv_id", "block").applyInArrow(
             turns, f"conv_id {kind}, part long, line long, role string, continued boolean, rendered string")

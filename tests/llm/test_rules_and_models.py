@@ -179,6 +179,20 @@ def test_roles_are_recovered(chats, monkeypatch):
     assert chat.recover_turns(odd.limit(0), model).count() == 0
 
 
+def test_no_block_holds_more_rows_than_allowed(spark, chats, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_PARTS", 16)
+    # Made-up turns without an id or a place, beside whole transcripts.
+    lost = spark.range(100).select(F.lit(None).cast("long").alias("conv_id"), F.lit(-1).cast("long").alias("part"),
+                                   F.format_string("User: line %03d", "id").alias("text"))
+    rows = chats.drop("role").unionByName(lost)
+    sizes = chat._blocks(rows).groupBy("conv_id", "block").count().collect()
+    assert max(r["count"] for r in sizes) == 16 and sum(r["count"] for r in sizes) == rows.count()
+    assert all(r.block == 0 for r in sizes if r.conv_id is not None)
+    model = chat.fit_chat(chats.withColumn("last_role", F.lit(None).cast("string")))
+    places = [r.line for r in chat.recover_turns(rows, model).where("conv_id IS NULL").collect()]
+    assert len(set(places)) == len(places) and max(places) >= 84
+
+
 def test_blocks_give_the_path_of_the_whole():
     rng = np.random.default_rng(8)
     steps, fits = rng.normal(size=(chat.STATES, chat.STATES)), rng.normal(size=(60, chat.STATES))
