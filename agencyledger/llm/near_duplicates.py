@@ -113,8 +113,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
     """Fingerprint and component of every document.
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint),
-    ``component_id`` (the smallest id reachable over links, its own included)
-    and ``key`` (see :func:`agencyledger.llm.keep.row_key`).  Null and empty
+    ``component_id`` (the smallest id reachable over links, its own included),
+    ``root`` (a fingerprint that no other component has) and ``key`` (see
+    :func:`agencyledger.llm.keep.row_key`).  Null and empty
     texts have fingerprint 0 and are linked like any other.  Null ids take
     part, but name a component only where it holds no other id.  Equal rows
     get equal results.
@@ -132,8 +133,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
     rooted = least.join(roots, least["fp"] == roots["node"], "left") \
         .select("fp", "least", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = rooted.join(named, "root").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "key")
+    classes = rooted.join(named, "root").select("fp", "root", "component_id")
+    return prints.join(classes, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "root", "key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -144,7 +145,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     """
     found = near_duplicates(docs, shingle, radius)
     order = F.struct(F.col("doc_id").isNull(), "key")
-    # One survivor per component; components of null ids are told apart by fingerprint.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
     named = found.where(F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-    return keep_rows(docs, named.groupBy(*group).agg(F.min(order).alias("least")).select("least.key"))
+    return keep_rows(docs, named.groupBy("root").agg(F.min(order).alias("least")).select("least.key"))

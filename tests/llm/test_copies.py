@@ -90,6 +90,18 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert rows[4].fingerprint == 0 and rows[5].component_id == 4
 
 
+def test_one_document_of_each_component_stays(spark):
+    # Made-up texts: two that share an id, and near copies without ids.
+    rng = random.Random(3)
+    long = [f"w{rng.randrange(10**6)}" for _ in range(6000)]
+    rows = [(1, "the river rose in the night"), (1, "prices of bread fell again last year"),
+            *[(None, " ".join([*long[:k], "other", *long[k + 1:]])) for k in range(0, 6000, 400)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    copies = near.near_duplicates(docs).where("doc_id IS NULL").collect()
+    assert len({r.fingerprint for r in copies}) > 1 and len({r.root for r in copies}) == 1
+    assert Counter(r.doc_id for r in near.drop_near_duplicates(docs).collect()) == {1: 2, None: 1}
+
+
 def test_chain_is_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in components(links).collect()} == {0}
