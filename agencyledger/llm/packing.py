@@ -7,8 +7,8 @@ to end, so a sequence holds neighbours.  A sequence is full at ``length``
 tokens; what remains at the end of a range is cut into sequences of powers of
 two, which need no padding.
 
-The ranges come from the keys of a bounded sample of documents, weighed by
-tokens.  Ties (copies of one text) are spread by a hash of the document's id.
+Centre and scale of the projections are those of all documents.  The ranges
+come from the keys of a sample, weighed by tokens, that grows with their number.  Ties (copies of one text) are spread by a hash of the document's id.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.llm.tokens import open_tokenizer
-from agencyledger.session import ship_package
+from agencyledger.session import checkpoint_root, ship_package
 
 DIMS, BITS, BUCKETS = 3, 10, 512
-SAMPLE = 2000
+RANGE_SAMPLE = 100
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -74,8 +74,8 @@ def curve_keys(points: np.ndarray, spread: np.ndarray, centre: np.ndarray, scale
     return (hilbert_keys(cells, BITS) << 32) | spread
 
 
-def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, fit, id_col: str, text_col: str) -> DataFrame:
-    """Each document's ids; with ``fit`` also its key and range, else its projection."""
+def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """Each document's ids, their projection and what spreads it among equals."""
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
                        F.abs(F.hash(docs[id_col], F.length(docs[text_col]))).cast("long").alias("spread"))
     def run(batches):
@@ -85,33 +85,38 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, fit, id_col: s
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = [x + end for x in tokenizer.encode(part.column("text").to_pylist())]
-                points = np.array([project(np.frombuffer(x, tokenizer.dtype)) for x in ids]).reshape(-1, DIMS)
-                if fit is None:
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("spread"), pa.array(points.tolist(), pa.list_(pa.float64())),
-                         pa.array([len(x) for x in ids], pa.int64())], ["spread", "point", "weight"])
-                    continue
-                centre, scale, bounds = fit
-                keys = curve_keys(points, part.column("spread").to_numpy(), centre, scale)
+                points = [project(np.frombuffer(x, tokenizer.dtype)).tolist() for x in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(keys),
-                     pa.array(np.searchsorted(bounds, keys, side="right").astype(np.int32)),
-                     pa.array(ids, pa.binary())], ["doc_id", "key", "range", "ids"])
-    return rows.mapInArrow(run, "spread long, point array<double>, weight long" if fit is None
-                           else "doc_id long, key long, range int, ids binary")
-
-
-def _fit(docs: DataFrame, ranges: int, *rest):
-    """Centre and scale of the projections and the bounds of equal shares of tokens."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    seen = _tokenized(docs.sample(False, share, 3), *rest).collect()
-    if not seen:
+                    [part.column("doc_id"), part.column("spread"), pa.array(points, pa.list_(pa.float64())),
+                     pa.array(ids, pa.binary())], ["doc_id", "spread", "point", "ids"])
+    return rows.mapInArrow(run, "doc_id long, spread long, point array<double>, ids binary")
+
+
+def _keys(batch: pa.RecordBatch, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    points = np.array(batch.column("point").to_pylist(), float).reshape(-1, DIMS)
+    return curve_keys(points, batch.column("spread").to_numpy(), centre, scale)
+
+
+def _fit(tokenized: DataFrame, ranges: int):
+    """Centre and scale of all projections and the bounds of equal shares of tokens."""
+    measures = [f(F.col("point")[k]) for f in (F.avg, F.stddev_pop) for k in range(DIMS)]
+    total, *found = tokenized.agg(F.count("*"), *measures).first()
+    if not total:
         return np.zeros(DIMS), np.ones(DIMS), np.zeros(0, np.int64)
-    points = np.array([r["point"] for r in seen])
-    centre, scale = points.mean(axis=0), np.maximum(points.std(axis=0), 1e-9)
-    keys = curve_keys(points, np.array([r["spread"] for r in seen]), centre, scale)
+    centre, scale = np.array(found[:DIMS]), np.maximum(found[DIMS:], 1e-9)
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(batch, centre, scale)), batch.column("weight")],
+                                             ["key", "weight"])
+    seen = tokenized.sample(False, min(1.0, RANGE_SAMPLE * ranges / total), 3) \
+        .select("spread", "point", F.length("ids").cast("long").alias("weight")) \
+        .mapInArrow(run, "key long, weight long").toArrow()
+    if not seen.num_rows:
+        return centre, scale, np.zeros(0, np.int64)
+    keys, weights = [seen.column(c).to_numpy() for c in ("key", "weight")]
     order = np.argsort(keys, kind="stable")
-    filled = np.cumsum(np.array([r["weight"] for r in seen], float)[order])
+    filled = np.cumsum(weights[order].astype(float))
     cuts = np.searchsorted(filled, filled[-1] * np.arange(1, ranges) / ranges)
     return centre, scale, np.unique(keys[order][cuts])
 
@@ -170,10 +175,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     spark = docs.sparkSession
     ship_package(spark)
     count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rest = (tokenizer_path, end_id)
-    fit = _fit(docs, count, *rest, None, id_col, text_col)
+    checkpoint_root(spark)
+    # Kept once, since the measures, the sample and the packing all read it.
+    tokenized = _tokenized(docs, tokenizer_path, end_id, id_col, text_col).checkpoint()
+    centre, scale, bounds = _fit(tokenized, count)
     wide = open_tokenizer(tokenizer_path).dtype
 
+    def place(batches):
+        for batch in batches:
+            keys = _keys(batch, centre, scale)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(keys),
+                 pa.array(np.searchsorted(bounds, keys, side="right").astype(np.int32)), batch.column("ids")],
+                ["doc_id", "key", "range", "ids"])
+
     def run(batches):
         packer, current = None, None
         def out(pieces):
@@ -193,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
         if packer:
             yield out(packer.finish())
 
-    return _tokenized(docs, *rest, fit, id_col, text_col) \
+    return tokenized.mapInArrow(place, "doc_id long, key long, range int, ids binary") \
         .repartitionById(count, F.col("range")).sortWithinPartitions("range", "key", "doc_id") \
         .select("doc_id", "range", "ids") \
         .mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "

@@ -72,6 +72,17 @@ def test_pieces_make_up_documents_and_sequences(odd_docs, no_docs, tokenizer):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_ranges_are_even_and_measured_on_all_documents(spark, tokenizer):
+    docs = spark.range(12000).selectExpr("id AS doc_id", "concat_ws(' ', hex(id * 7919), hex(id * 104729)) AS text")
+    tokenized = packing._tokenized(docs, tokenizer("byte_bpe_50k.json"), 0, "doc_id", "text").checkpoint()
+    centre, scale, bounds = packing._fit(tokenized, 100)
+    points = np.array([r.point for r in tokenized.select("point").collect()])
+    assert np.allclose(centre, points.mean(axis=0)) and np.allclose(scale, points.std(axis=0))
+    keys = packing.curve_keys(points, np.array([r.spread for r in tokenized.select("spread").collect()]), centre, scale)
+    sizes = np.bincount(np.searchsorted(bounds, keys, side="right"))
+    assert len(sizes) == 100 and sizes.max() < 2 * sizes.mean()
+
+
 def test_neighbours_on_the_curve_are_adjacent_cells():
     side = 8
     cells = np.stack(np.meshgrid(*[np.arange(side)] * 3), -1).reshape(-1, 3)
