@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agencyledger.llm import exact_duplicates as exact
-from agencyledger.llm import (mixing, near_duplicates, packing, personal_data, quality_rules, token_files, toxicity,
-                              url_filter)
+from agencyledger.llm import (infilling, mixing, near_duplicates, nearest, packing, personal_data, quality_rules,
+                              token_files, toxicity, url_filter, whitening)
 from agencyledger.session import new_run_folder
 from agencyledger.sources.tables import table_path
 
@@ -95,3 +95,24 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places("base"), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
+
+
+def run_whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight strongest components, decorrelated and of unit variance."""
+    found = whitening.whiten(read(spark, folder, "embeddings"), components=8, scale=1024)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint")) \
+        .withColumn("exact_deviation", found["deviation"])
+
+
+def run_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for infilling, with checksums of the example and of the text rebuilt from it."""
+    found = infilling.fill_in_middle(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def run_top_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows of the highest inner product for every fiftieth embedding."""
+    return nearest.top_matches(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
