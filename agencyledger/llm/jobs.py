@@ -100,8 +100,8 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def run_whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the eight strongest components, decorrelated and of unit variance."""
     found = whitening.whiten(read(spark, folder, "embeddings"), components=8, scale=1024)
-    return found.withColumn("deviation", F.col("deviation").try_cast("bigint")) \
-        .withColumn("exact_deviation", found["deviation"])
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+                        "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
 
 
 def run_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
