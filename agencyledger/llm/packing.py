@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.llm.tokens import open_tokenizer
@@ -74,10 +74,16 @@ def curve_keys(points: np.ndarray, spread: np.ndarray, centre: np.ndarray, scale
     return (hilbert_keys(cells, BITS) << 32) | spread
 
 
+def _spread(hashed: Column) -> Column:
+    """A 32-bit hash as a number from 0 to 2**31, its smallest value included."""
+    return F.abs(hashed.cast("long"))
+
+
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Each document's ids, their projection and what spreads it among equals."""
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
-                       F.abs(F.hash(docs[id_col], F.length(docs[text_col]))).cast("long").alias("spread"))
+                       _spread(F.hash(docs[id_col], F.length(docs[text_col]))).alias("spread"))
+
     def run(batches):
         tokenizer = open_tokenizer(tokenizer_path)
         end = np.array([end_id], tokenizer.dtype).tobytes()

@@ -23,7 +23,7 @@ MAX_REPEAT_PERCENT = 50
 PHRASE = 3
 MAX_LOST = 0.5
 
-# Full stops, question and exclamation marks of the world's scripts.
+# Full stops, question and exclamation marks of the world's writing systems.
 MARKS = ".!?…。！？．｡।॥؟۔։።፧፨។៕။༎།᙮᠃᠉܀߹꓿꘎꛳"
 CLOSING = r"""["'»”’」』）)\]]"""
 # A closing mark, perhaps followed by quotes or brackets.

@@ -1,53 +1,89 @@
 """Tokenizing documents with a memory of words seen before.
 
 Both splitters supported here break a text before the white space between two
-words, so a text's ids are those of its words in a row.  Each Python worker
-keeps the ids of the words it has met; only new ones go through the merges.
+words, and between a letter or digit and the punctuation that ends a word, so
+a text's ids are those of these pieces in a row.  Each Python worker keeps the
+ids of the pieces it has met; only new ones go through the merges.  The memory
+has two generations: when the young one is full it becomes the old one, and
+pieces met again return to the young one, so rare words are forgotten and
+common ones never are.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
-
-# A word with the blanks before it, or blanks at the end of the text.
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# A line feed before a word, a word before the marks that end it, anything else with the blanks
+# before it, or blanks at the end of the text.
+_PIECE = re.compile(r"""\n(?=[^\W_])|[ \n]*+[^\W_]++(?=[!-&(-;=?@\[-^`{}~]++(?:[ \n]|\Z))|[ \n]*+[^ \n]++|[ \n]++""")
 # White space other than a blank or a line feed, which may join onto either.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_MEMORY = 600_000
+# Plain words, which no splitter or normalizer of these tokenizers takes apart.
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_GENERATION = 400_000
 _LONGEST = 64
 
 _open: dict[str, "WordTokenizer"] = {}
 
 
-class WordTokenizer:
-    """Ids of whole texts, as little-endian integers of ``dtype``."""
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for every byte.
+
+    Bytes that are visible characters in Latin-1 stand for themselves, the
+    others for the characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_LETTERS = byte_letters()
+
+
+class WordTokenizer(dict):
+    """Ids of whole texts, as little-endian integers of ``dtype``.
+
+    As a dictionary, it holds the young generation of pieces and their ids.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model.tokenize
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.dtype, self.code = ("<u2", "H") if small else ("<u4", "I")
+        # Vocabularies with word ends have no blanks and no capitals.
+        self.bare = bool(self.tokenizer.model.end_of_word_suffix)
+        self.old: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+    def _new_ids(self, piece: str) -> bytes:
+        if _PLAIN.fullmatch(piece):
+            word = piece.lstrip().lower() if self.bare else piece
+            ids = [token.id for token in self.merges(word.encode().decode("latin-1").translate(_LETTERS))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return array(self.code, ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.old.get(piece)
+        if ids is None:
+            ids = self._new_ids(piece)
+        # Very long words are rare and not worth remembering.
+        if len(piece) <= _LONGEST:
+            self[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to those of encoding it as a whole."""
-        if len(self.known) > _MEMORY:
-            self.known.clear()
-        pieces = [None if _OTHER_SPACE.search(t) else _PIECE.findall(t) for t in texts]
-        new = list(set().union(*[p for p in pieces if p]).difference(self.known))
-        fresh = dict(zip(new, self._ids(new)))
-        # Very long words are rare and not worth remembering.
-        self.known.update((w, ids) for w, ids in fresh.items() if len(w) <= _LONGEST)
-        long = {w: ids for w, ids in fresh.items() if len(w) > _LONGEST}
-        of = self.known.__getitem__ if not long else (lambda w: long[w] if w in long else self.known[w])
-        return [self._ids([t])[0] if p is None else b"".join(map(of, p)) for t, p in zip(texts, pieces)]
+        if len(self) > _GENERATION:
+            self.old = dict(self)
+            self.clear()
+        return [self._new_ids(t) if _OTHER_SPACE.search(t) else b"".join(map(self.__getitem__, _PIECE.findall(t)))
+                for t in texts]
 
 
 def open_tokenizer(path: str) -> WordTokenizer:

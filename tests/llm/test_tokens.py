@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from agencyledger.llm import packing, token_files
+from agencyledger.llm import packing, token_files, tokens
 from agencyledger.llm.tokens import WordTokenizer
 
 
@@ -19,7 +21,8 @@ def whole(path, rows, end):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_ids_of_the_whole_text(tokenizer, name):
-    texts = ["", " ", "\n\n a  b \n", "it's  I'll\n\n\nsay 'so'", "a\t b\r\n c", "é ́x É", "x<|endoftext|> y", "\x1c a\x1c!", "日本 語。"]
+    texts = ["", " ", "\n\n a  b \n", "it's  I'll\n\n\nsay 'so'", "a\t b\r\n c", "é ́x É", "x<|endoftext|> y", "\x1c a\x1c!", "日本 語。",
+             "Añejo, STRASSE; façade?! foo_, it's, 3.14, x). (y), ÿ÷×ß \nß. a.b, नहीं, ½, ²,"]
     model = Tokenizer.from_file(tokenizer(name))
     mine = WordTokenizer(tokenizer(name))
     for _ in range(2):
@@ -27,6 +30,25 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer, name):
             == [model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_forgotten_words_keep_their_ids(tokenizer, name, monkeypatch):
+    """Made-up words over a memory that is full after a few texts."""
+    monkeypatch.setattr(tokens, "_GENERATION", 40)
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdeéñßZ.,'1_-", k=rng.randrange(1, 9))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, weights=range(1, 301), k=20)) for _ in range(200)]
+    model = Tokenizer.from_file(tokenizer(name))
+    mine = WordTokenizer(tokenizer(name))
+    for text in texts:
+        assert np.frombuffer(mine.encode([text])[0], mine.dtype).tolist() == model.encode(text, add_special_tokens=False).ids
+    assert 0 < len(mine) < 70 and len(mine.old) < 70
+
+
+def test_smallest_hash_of_a_document(spark):
+    least = spark.range(1).select(packing._spread(F.lit(-2 ** 31).cast("int")).alias("spread"))
+    assert least.first()["spread"] == 2 ** 31
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tokenizer, workdir):
     path = tokenizer("word_bpe_49k.json")
     token_files.write_token_files(odd_docs, workdir + "/ids", path, 2, partitions=3)
