@@ -26,3 +26,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*["__r_" + k for k in keys])
+
+
+def join_to_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``facts`` to an aggregate by ``keys`` of which one may hold very many facts.
+
+    An aggregate leaves its rows partitioned by its keys.  A plain join would
+    use that partitioning, and Spark then never splits the task of a hot key.
+    NULL-aware keys make it shuffle the (small) summary once more, after which
+    skewed partitions of the facts are split.  NULL still matches nothing.
+    """
+    return join_null_safe(facts, summary.dropna(subset=list(keys)), keys, how)

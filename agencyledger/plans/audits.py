@@ -8,12 +8,15 @@ other side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agencyledger.functions.temporal import day_literal, day_range, valid_on
 from agencyledger.functions.text import modality_of, policy_number_of
+from agencyledger.operators.joins import join_to_summary
 from agencyledger.operators.setops import distinct_difference, not_in, not_in_pair
 from agencyledger.plans.loading import RECEIPT_KEY
 
@@ -48,12 +51,12 @@ def unknown_assigned_positions(transactions: DataFrame, assignments: DataFrame,
     return assigned.join(known, "position", "left_anti")
 
 
-def reconcile_totals(settlements: DataFrame) -> DataFrame:
-    """Header amount beside the sum of its non-NULL line amounts."""
+def reconcile_totals(settlements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Header amount beside the sum of its non-NULL line amounts; columns in ``keep`` stay."""
     money = T.DecimalType(25, 10)
     total = F.aggregate(F.coalesce(F.col("lines"), F.array()), F.lit(0).cast(T.DecimalType(38, 10)),
                         lambda acc, line: (acc + F.coalesce(line["amount"], F.lit(0))).cast(T.DecimalType(38, 10)))
-    out = settlements.select("settlement_id", "kind", "amount", total.cast(money).alias("lines_total"))
+    out = settlements.select("settlement_id", "kind", "amount", total.cast(money).alias("lines_total"), *keep)
     diff = (F.col("amount") - F.col("lines_total")).cast(money)
     return out.withColumn("difference", diff).withColumn("matches", F.col("difference") == 0)
 
@@ -65,7 +68,7 @@ def duplicate_portfolio(portfolio: DataFrame) -> DataFrame:
     four = six[:4]
     complete = portfolio.dropna(subset=six)
     groups = complete.groupBy(*six).count().filter(F.col("count") >= 2).select(*four).distinct()
-    return portfolio.join(groups, four, "left_semi")
+    return join_to_summary(portfolio, groups, four, "left_semi")
 
 
 def subcode_conflicts(portfolio: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def subcode_conflicts(portfolio: DataFrame) -> DataFrame:
     bad = credit.filter(F.col("active") == 1).groupBy(*keys).agg(
         F.countDistinct("broker").alias("brokers"), F.countDistinct("subcode").alias("subcodes")) \
         .filter((F.col("brokers") >= 1) & (F.col("brokers") < F.col("subcodes"))).select(*keys)
-    return credit.join(bad, keys, "left_semi")
+    return join_to_summary(credit, bad, keys, "left_semi")
 
 
 def orphan_renewals(moves: DataFrame, portfolio: DataFrame, since) -> DataFrame:
@@ -92,7 +95,7 @@ def orphan_renewals(moves: DataFrame, portfolio: DataFrame, since) -> DataFrame:
     def part(side: DataFrame, keys: list[str]) -> DataFrame:
         null_active = side.select(*cols).join(
             unflagged.select(*keys, F.col("active").alias("portfolio_active")), keys)
-        missing = side.select(*cols).join(portfolio.select(*keys).distinct(), keys, "left_anti") \
+        missing = join_to_summary(side.select(*cols), portfolio.select(*keys).distinct(), keys, "left_anti") \
             .withColumn("portfolio_active", F.lit(None).cast("int"))
         return null_active.select(*cols, "portfolio_active").unionByName(missing.select(*cols, "portfolio_active"))
 
@@ -105,7 +108,7 @@ def sole_broker_not_principal(portfolio: DataFrame) -> DataFrame:
     keys = ["policy", "bond", "policy_year"]
     single = portfolio.filter(F.col("active") == 1).groupBy(*keys).count() \
         .filter(F.col("count") == 1).select(*keys)
-    return portfolio.join(single, keys, "left_semi").filter(F.col("is_principal") != 1)
+    return join_to_summary(portfolio, single, keys, "left_semi").filter(F.col("is_principal") != 1)
 
 
 def brokers_without_plan(brokers: DataFrame, plan: DataFrame, day, product: str = "091",
@@ -176,8 +179,10 @@ def diagnose_unmatched_detail(receipt_moves: DataFrame, portfolio: DataFrame, st
             F.max("effect_on").alias("p_effect_on"), F.min("active").alias("p_min_active"),
             F.max("country").alias("p_max_country"), F.lit(True).alias("p_found"))
 
-    credit = r.filter(~F.col("is_surety")).join(summary(["policy", "policy_year"]), ["policy", "policy_year"], "left")
-    surety = r.filter(F.col("is_surety")).join(summary(["policy", "bond"]), ["policy", "bond"], "left")
+    def summarised(side: DataFrame, keys: list[str]) -> DataFrame:
+        return join_to_summary(side, summary(keys), keys, "left")
+    credit = summarised(r.filter(~F.col("is_surety")), ["policy", "policy_year"])
+    surety = summarised(r.filter(F.col("is_surety")), ["policy", "bond"])
     found = F.coalesce(F.col("p_found"), F.lit(False))
     date_differs = F.coalesce(F.col("p_effect_on") != F.col("effect_on"), F.lit(False))
     credit_reason = F.when(~found, NO_POLICY).when(date_differs, DATE_MISMATCH) \

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import (audits, close, commissions, identity_checks, loading, lookups, maintenance, matching,
-                                points, repair, reports)
+from agencyledger.plans import (audits, close, commissions, explanations, history, identity_checks, loading, lookups,
+                                maintenance, matching, points, repair, reports, run_log)
 from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -577,3 +577,25 @@ def run_reloaded_receipts(spark: SparkSession, base: str) -> DataFrame:
 def run_late_movements(spark: SparkSession, base: str) -> DataFrame:
     """Movements per data date and line with how many arrived late and the longest delay, to watch the feeds."""
     return reports.late_movements(Tables(spark, base).portfolio_moves)
+
+
+def run_broker_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping versions of each sales position cut into periods with exactly one valid version."""
+    return history.broker_timeline(Tables(spark, base).brokers)
+
+
+def run_check_run_order(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end runs that broke the order pay, post, finalise within a period and processing unit."""
+    return run_log.check_run_order(Tables(spark, base).pay_runs)
+
+
+def run_repair_tax_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The right tax id for each failing one, where typing habits or one slip explain it."""
+    t = Tables(spark, base)
+    return identity_checks.repair_tax_ids(t.brokers, t.portfolio)
+
+
+def run_explain_commission_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly commission of each position against the month before, by policies gained, lost and kept."""
+    t = Tables(spark, base)
+    return explanations.explain_commission_changes(t.credits, t.periods)

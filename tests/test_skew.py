@@ -60,3 +60,37 @@ def test_heavy_aggregations_combine_before_the_shuffle(spark, skewed):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan
         assert "Window" not in plan
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Settings under which small tables are joined like large ones: nothing is broadcast, little is skewed."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    yield
+    for key in small:
+        spark.conf.unset(key)
+
+
+def test_a_hot_policy_is_split_over_tasks(spark, sf001, large_tables):
+    """Every portfolio audit and the diagnosis, with one policy holding half of the portfolio, moves and receipts."""
+    t = Tables(spark, sf001)
+
+    def half_hot(rows, **values):
+        hot = rows
+        for name, value in values.items():
+            hot = hot.withColumn(name, F.lit(value).cast(rows.schema[name].dataType))
+        return spark.createDataFrame(rows.unionByName(hot).repartition(4).toPandas(), rows.schema).repartition(4)
+    portfolio = half_hot(t.portfolio.drop("holder_name"), policy=99000001, policy_year=2024, line="CREDITO", bond=0)
+    moves = half_hot(t.portfolio_moves.drop("holder_name"), policy=98000001, line="CREDITO", move_type=2)
+    receipts = half_hot(t.receipt_moves.drop("holder_name"), operation_code=HOT_OPERATION, policy_year=2024,
+                        status="NO_CARTERA")
+    for audit in (audits.duplicate_portfolio(portfolio), audits.subcode_conflicts(portfolio),
+                  audits.sole_broker_not_principal(portfolio), audits.orphan_renewals(moves, portfolio, "2023-01-01"),
+                  audits.diagnose_unmatched(receipts, portfolio)):
+        audit.collect()
+        assert "skew=true" in audit._jdf.queryExecution().executedPlan().toString()
