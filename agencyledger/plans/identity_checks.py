@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.functions.identifiers import company_id_check, iban_check, personal_id_check
+from agencyledger.session import checkpoint_root
 
 # Personal id kinds (residents and foreigners) and the company id kind.
 PERSONAL_ID_TYPES = ("NIF", "NIE")
@@ -84,10 +85,17 @@ def repair_tax_ids(brokers: DataFrame, portfolio: DataFrame) -> DataFrame:
             F.substring("cleaned", place, 1), F.substring("cleaned", place + 2, ID_LENGTH)).alias("rest"))
 
     ids = brokers.select("tax_id").unionByName(portfolio.select(F.col("holder_tax_id").alias("tax_id"))) \
-        .where("tax_id IS NOT NULL").distinct().withColumn("valid", valid("tax_id"))
+        .where("tax_id IS NOT NULL").distinct()
     cleaned = F.translate(F.regexp_replace("tax_id", r"(?U)[\s.\-]", ""), string.ascii_lowercase, string.ascii_uppercase)
-    failing = ids.where("NOT valid").select("tax_id", cleaned.alias("cleaned")).where("cleaned != ''") \
-        .withColumn("cleaned_valid", valid("cleaned"))
+    # Both spellings go through one check, which would otherwise repeat the cleaning for each character.
+    spellings = ids.select("tax_id", F.posexplode(F.array("tax_id", cleaned)).alias("at", "text")) \
+        .select("tax_id", "at", "text", valid("text").alias("valid"))
+    checkpoint_root(brokers.sparkSession)
+    ids = spellings.groupBy("tax_id").agg(
+        F.bool_or(F.when(F.col("at") == 0, F.col("valid"))).alias("valid"),
+        F.max(F.when(F.col("at") == 1, F.col("text"))).alias("cleaned"),
+        F.bool_or(F.when(F.col("at") == 1, F.col("valid"))).alias("cleaned_valid")).checkpoint()
+    failing = ids.where("NOT valid AND cleaned != ''").drop("valid")
     gaps = range(1, ID_LENGTH + 1)
     index = ids.where("valid").select(F.col("tax_id").alias("known"), F.explode(F.array(
         F.struct(F.lit(0).alias("place"), F.col("tax_id").alias("rest")), *[with_gap("tax_id", p) for p in gaps])).alias("key"))

@@ -352,7 +352,8 @@ def ingest_portfolio_moves(store: TableStore, feed: DataFrame) -> DataFrame:
         return store.read("policy_moves")
     # The batch's data dates: one row per calendar day it touches.
     days = [r[0] for r in incoming.select("data_date").distinct().collect()]
-    existing = store.read("policy_moves").filter(F.col("data_date").isin(days))
+    of_batch = F.col("data_date").isin([day for day in days if day])
+    existing = store.read("policy_moves").filter(of_batch | F.col("data_date").isNull() if None in days else of_batch)
     ident = F.xxhash64(*[F.col(c) for c in identity])
     old = existing.select(*[F.col(c).alias("__o_" + c) for c in identity + list(FEED_LINEAGE)],
                           ident.alias("__ident"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import (audits, close, commissions, explanations, history, identity_checks, loading, lookups,
-                                maintenance, matching, points, repair, reports, run_log)
+                                maintenance, matching, points, repair, reports, run_log, staging)
 from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -599,3 +599,10 @@ def run_explain_commission_changes(spark: SparkSession, base: str) -> DataFrame:
     """Monthly commission of each position against the month before, by policies gained, lost and kept."""
     t = Tables(spark, base)
     return explanations.explain_commission_changes(t.credits, t.periods)
+
+
+def run_stage_with_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions checked with their assignments before staging; rejected ones are kept apart with every reason."""
+    t = Tables(spark, base)
+    return staging.stage_with_rejects(TableStore(spark, new_run_folder(spark, "stage_with_rejects")), t.transactions,
+                                      t.assignments, t.brokers)
