@@ -151,12 +151,9 @@ def _chain(table: pa.Table) -> pa.Table:
 def _blocks(rows: DataFrame) -> DataFrame:
     """Add ``block``: consecutive rows of a transcript, at most ``BLOCK_PARTS`` of them.
 
-    Where parts are distinct their value gives the block.  If any block would
-    hold more rows, as with repeated or null parts, rows are numbered first.
+    Rows are counted from the start of their transcript, so its blocks do not
+    depend on the other transcripts, nor on repeated, missing or null parts.
     """
-    by_part = rows.withColumn("block", F.floor(F.col("part") / BLOCK_PARTS))
-    if by_part.groupBy("conv_id", "block").count().where(F.col("count") > BLOCK_PARTS).isEmpty():
-        return by_part
     numbered = number_rows(rows, ["conv_id", "part", "text"], "__no") \
         .withColumn("__chunk", F.floor(F.col("__no") / BLOCK_PARTS))
     # A transcript's first number reaches its rows chunk by chunk, so that a long one is spread over tasks.

@@ -25,10 +25,9 @@ def tokenizer(name: str) -> str:
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
-    found = mixing.mix_copies(read(spark, folder, "documents"))
-    return found.withColumn("row", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int")))) \
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                "source", "copies")
+    found = mixing.copies_by_row(mixing.mix_copies(read(spark, folder, "documents")))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "source", "copies")
 
 
 def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:

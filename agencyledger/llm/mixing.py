@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agencyledger.llm.text import word_count
@@ -82,7 +82,7 @@ def _pivot(size: np.ndarray, mass: np.ndarray, rng: np.random.Generator) -> int
 def _round_group(seed: int, last: bool):
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("unit")
-        size, mass = (rows[c].to_numpy().astype(float) for c in ("words", "mass"))
+        size, mass = (rows[c].to_numpy().astype(float) for c in ("size", "mass"))
         over = _pivot(size, mass, np.random.default_rng([seed, *[k.as_py() for k in key]]))
         if over is not None and last:
             mass[over] = size[over] if 2 * mass[over] >= size[over] else 0.0
@@ -98,10 +98,12 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
 
     Returns one row per distinct (``doc_id``, ``source``, ``size``) of ``docs``
     with ``rows`` (how often it occurs), ``copies`` (for each of them),
-    ``source_size`` and ``target``.  Sizes are in words; a null or empty text
-    has none and is taken once.  Rows equal in all three are rounded together.
-    The last document left over in a source goes the nearer way.  Results
-    depend only on the rows and ``seed``.
+    ``raised`` (how many of them, if not all, get one copy more), ``source_size`` and
+    ``target``.  Sizes are in words; a null or empty text has none and is taken
+    once.  Of rows equal in all three only one is left to chance, so a row that
+    fills a source by repetition still meets its target.  The last document
+    left over in a source goes the nearer way.  Results depend only on the rows
+    and ``seed``.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -121,9 +123,9 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     unit = F.xxhash64("doc_id", "size")
     rounds = units.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "source", "size", "rows", "source_size", "target", "rank", unit.alias("unit"),
-        F.floor("share").alias("whole"), (F.col("size") * F.col("rows")).alias("words"),
-        (F.col("size") * F.col("rows") * (F.col("share") - F.floor("share"))).alias("mass"),
-        F.pmod(unit, F.ceil(F.col("units") / GROUP_ROWS)).alias("part"))
+        F.floor("share").alias("whole"), (F.col("rows") * (F.col("share") - F.floor("share"))).alias("more"),
+        F.pmod(unit, F.ceil(F.col("units") / GROUP_ROWS)).alias("part")) \
+        .withColumns({"sure": F.floor("more"), "mass": F.col("size") * (F.col("more") - F.floor("more"))})
 
     groups = math.ceil(largest / GROUP_ROWS)
     work = rounds
@@ -140,9 +142,25 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     taken = settled[0]
     for more in settled[1:]:
         taken = taken.unionByName(more)
+    raised = F.col("sure") + (F.col("mass") > 0).cast("long")
+    every, sized = raised == F.col("rows"), F.col("size") > 0
     return taken.select(
         "doc_id", "source", "size", "rows", "source_size", "target",
-        F.when(F.col("size") > 0, F.col("whole") + (F.col("mass") > 0).cast("long")).otherwise(1).alias("copies"))
+        F.when(sized, F.col("whole") + every.cast("long")).otherwise(1).alias("copies"),
+        F.when(sized & ~every, raised).otherwise(0).alias("raised"))
+
+
+def copies_by_row(copies: DataFrame) -> DataFrame:
+    """The result of :func:`mix_copies` with one row for each of the ``rows``, and the ``copies`` of it.
+
+    Rows are listed a thousand at a time, so no repetition makes a long array.
+    """
+    step = 1000
+    first = F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(step)))
+    return copies.withColumn("__first", first) \
+        .withColumn("__row", F.explode(F.sequence("__first", F.least("rows", F.col("__first") + step) - 1))) \
+        .withColumn("copies", F.col("copies") + (F.col("__row") < F.col("raised")).cast("long")) \
+        .drop("__first", "__row", "rows", "raised")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
@@ -150,12 +168,18 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
 
     Options are those of :func:`mix_copies`; documents taken no time are gone.
     """
-    copies = mix_copies(docs, **options).select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
-                                                F.col("size").alias("__size"),
-                                                F.col("copies").alias("__copies"))
-    sized = docs.withColumn("__words", word_count(docs[options.get("text_col", "text")]))
-    return sized.join(copies, sized[options.get("id_col", "doc_id")].eqNullSafe(F.col("__id"))
-                      & sized[options.get("source_col", "source")].eqNullSafe(F.col("__source"))
+    copies = mix_copies(docs, **options).select(*[F.col(c).alias("__" + c) for c in (
+        "doc_id", "source", "size", "copies", "raised")])
+    named = [f"c{k}" for k in range(len(docs.columns))]
+    sized = docs.select(word_count(docs[options.get("text_col", "text")]).alias("__words"),
+                        docs[options.get("id_col", "doc_id")].alias("__id"),
+                        docs[options.get("source_col", "source")].alias("__from"),
+                        F.struct(*[docs[c].alias(n) for c, n in zip(docs.columns, named)]).alias("__doc"))
+    # Which of several equal rows gets the copy more makes no difference.
+    alike = Window.partitionBy("__doc_id", "__source", "__size").orderBy("__size")
+    return sized.join(copies, F.col("__id").eqNullSafe(F.col("__doc_id")) & F.col("__from").eqNullSafe(F.col("__source"))
                       & (F.col("__words") == F.col("__size"))) \
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int")))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .withColumn("__place", F.row_number().over(alike)) \
+        .withColumn("__n", F.col("__copies") + (F.col("__place") <= F.col("__raised")).cast("long")) \
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int")))) \
+        .select(*[F.col("__doc")[n].alias(c) for c, n in zip(docs.columns, named)])

@@ -32,6 +32,27 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert sorted(found, key=str) == sorted(mixing.mix_copies(docs.repartition(5)).collect(), key=str)
 
 
+def test_mix_of_repeated_rows_meets_targets(spark):
+    """Two sources that are one row many times over, and one of single rows."""
+    rows = [(None, "one two three four", "a")] * 3001 + [(7, "one two three four", "b")] * 3001 \
+        + [(100 + k, "word " * (k % 9 + 1), "c") for k in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    by_row = mixing.copies_by_row(mixing.mix_copies(docs)).collect()
+    assert Counter((r.doc_id, r.size) for r in by_row) == Counter((i, len(t.split())) for i, t, _ in rows)
+    mixed = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        mixed[r.source] += len(r.text.split())
+    # Weights 3, 1 and 2 of one and a half times all words; no source is taken more than twice.
+    sizes = {"a": 12004, "b": 12004, "c": sum(len(t.split()) for _, t, s in rows if s == "c")}
+    budget = 1.5 * sum(sizes.values())
+    want = {"a": 2 * sizes["a"], "c": 2 * sizes["c"]}
+    want["b"] = budget - sum(want.values())
+    for source, target in want.items():
+        assert abs(mixed[source] - target) <= 9
+        assert abs(sum(r.copies * r.size for r in by_row if r.source == source) - target) <= 9
+        assert all(abs(r.target - target) < 1e-6 for r in by_row if r.source == source)
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     mixed = mixing.mix_sources(odd_docs)
     assert mixed.schema == odd_docs.schema
@@ -193,6 +214,18 @@ def test_no_block_holds_more_rows_than_allowed(spark, chats, monkeypatch):
     assert len(set(places)) == len(places) and max(places) >= 84
 
 
+def test_a_transcript_does_not_depend_on_others(spark, chats, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_PARTS", 4)
+    model = chat.fit_chat(chats.withColumn("last_role", F.lit(None).cast("string")))
+    # Made-up transcript with gaps between its parts, and one without any place.
+    one = spark.range(11).select(F.lit(-5).cast("long").alias("conv_id"), (F.col("id") * 7).alias("part"),
+                                 F.format_string("User: line %03d", "id").alias("text"))
+    lost = one.select(F.lit(-6).cast("long").alias("conv_id"), F.lit(None).cast("long").alias("part"), "text")
+    alone, beside = [sorted(map(tuple, chat.recover_turns(rows, model).where("conv_id = -5").collect()))
+                     for rows in (one, lost.unionByName(one).unionByName(chats.drop("role")))]
+    assert alone == beside and alone
+
+
 def test_blocks_give_the_path_of_the_whole():
     rng = np.random.default_rng(8)
     steps, fits = rng.normal(size=(chat.STATES, chat.STATES)), rng.normal(size=(60, chat.STATES))
