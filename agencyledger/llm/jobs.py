@@ -84,7 +84,7 @@ def _of_kind(kind: str):
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts and places."""
+    """Personal data and secrets in every document: counts and places."""
     docs = read(spark, folder, "documents")
     found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
 
@@ -93,7 +93,7 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("base", _of_kind(kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places("base"), 256).alias("base_sha256"),
-                        places("spans").alias("spans"))
+                        places("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def run_whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:

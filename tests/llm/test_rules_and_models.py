@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -160,20 +161,71 @@ def test_pattern_spans_equal_the_plain_patterns():
         assert [(a, personal_data.KINDS.index(k), b) for a, b, k in personal_data.pattern_spans(text)] == sorted(want)
 
 
-def test_model_adds_card_with_wrong_check_digit():
+@pytest.fixture(scope="module")
+def span_weights():
     # Made-up numbers and addresses.
     rng = random.Random(6)
     cards = [n for n in (str(rng.randrange(10**15, 10**16)) for _ in range(900)) if personal_data.luhn(n)]
-    texts = cards + [f"{rng.randrange(1, 255)}.2.3.{k}" for k in range(60)] + [f"+1 (377) 555-{k:04}" for k in range(60)] \
-        + [str(k) for k in range(1900000, 1900060)] + [f"name{k}@mail.example.com" for k in range(60)]
-    weights = personal_data.fit_spans(texts)
-    base, spans = personal_data.all_spans("Paid with 4111111111111112 in 2024, order 1234567.", weights)
+    return personal_data.fit_spans(
+        cards + [f"{rng.randrange(1, 255)}.2.3.{k}" for k in range(60)] + [f"+1 (377) 555-{k:04}" for k in range(60)]
+        + [str(k) for k in range(1900000, 1900060)] + [f"name{k}@mail.example.com" for k in range(60)])
+
+
+def test_model_adds_card_with_wrong_check_digit(span_weights):
+    base, spans = personal_data.all_spans("Paid with 4111111111111112 in 2024, order 1234567.", span_weights)
     assert base == [] and spans == [(10, 26, "card")]
 
 
+def test_model_finds_altered_and_new_kinds(span_weights):
+    """Invented passages that were not trained on; nine in ten spans are found with the right bounds and kind."""
+    rng = random.Random(99)
+    found, every, false, clean = Counter(), Counter(), 0, 0
+    for _ in range(1000):
+        passage = personal_data.made_passage(rng)
+        for text, marks in (passage, personal_data.rewritten(*passage, rng)):
+            spans = personal_data.all_spans(text, span_weights)[1]
+            every.update(kind for *_, kind in marks)
+            found.update(m[2] for m in marks if m in spans)
+            clean += not marks
+            false += bool(spans and not marks)
+    assert set(every) == set(personal_data.ALL_KINDS)
+    assert all(found[kind] >= 0.85 * every[kind] for kind in every) and found.total() >= 0.9 * every.total()
+    assert false <= 0.15 * clean
+
+
+def test_best_spans_equal_the_best_of_all_sets():
+    """Against every set of spans that do not overlap, for weights drawn at random."""
+    rng = np.random.default_rng(8)
+    for text in ("12 345 67890 12", "+1 (22) 333-4444", "ab1@cd.ef 123456", "1.2.3.4 567 89 0", "123 456"):
+        for _ in range(20):
+            weights = rng.normal(size=(personal_data.N_FEATURES, len(personal_data.ALL_KINDS))) - 0.3
+            spans = list(personal_data.candidates(text, 0, len(text)))
+            scores = {s: max(np.array(personal_data.span_features(text, *s)) @ weights) for s in spans}
+
+            def best(start):
+                return max([0.0, *[scores[a, b] + best(b) for a, b in spans if a >= start]])
+            found = [(a, b) for a, b, _ in personal_data.best_spans(text, 0, len(text), weights)]
+            assert all(one[1] <= two[0] for one, two in zip(found, found[1:]))
+            assert sum(scores[s] for s in found) == pytest.approx(best(0))
+
+
+def test_long_line_of_numbers_needs_little_memory(span_weights):
+    line = "4111 1111 1111 1112, " * 2_000
+    tracemalloc.start()
+    spans = personal_data.all_spans(line, span_weights)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(spans) == 2_000 and peak < 6_000_000
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
+    """Each row comes back, repeated ones too; only texts have spans."""
     weights = personal_data.fit_personal_data(no_docs)
-    assert personal_data.find_personal_data(odd_docs, weights).count() == odd_docs.count()
+    found = personal_data.find_personal_data(odd_docs, weights).collect()
+    texts = [(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()]
+    want = [(i, [s[:2] for s in personal_data.all_spans(t or "", weights)[1]]) for i, t in texts]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, [(s.start, s.end) for s in r.spans])) for r in found)
+    assert personal_data.find_personal_data(no_docs, weights).count() == 0
 
 
 @pytest.fixture()
