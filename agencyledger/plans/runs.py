@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
-from agencyledger.plans import (audits, close, commissions, explanations, history, identity_checks, loading, lookups,
+from agencyledger.plans import (audits, close, commissions, explanations, history, holders, identity_checks, loading, lookups,
                                 maintenance, matching, points, repair, reports, run_log, staging)
 from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
@@ -595,6 +595,11 @@ def run_repair_tax_ids(spark: SparkSession, base: str) -> DataFrame:
     return identity_checks.repair_tax_ids(t.brokers, t.portfolio)
 
 
+def run_link_holders(spark: SparkSession, base: str) -> DataFrame:
+    """Policy holders whose tax ids or names are written in several ways, each with the holder it stands for."""
+    return holders.link_holders(Tables(spark, base).portfolio)
+
+
 def run_explain_commission_changes(spark: SparkSession, base: str) -> DataFrame:
     """Monthly commission of each position against the month before, by policies gained, lost and kept."""
     t = Tables(spark, base)
