@@ -22,6 +22,7 @@ with every period end is ever built.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,8 +97,8 @@ def _drop_cancelled(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
 
 def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, policy_moves: DataFrame,
                    legacy: DataFrame | None = None, windows: Sequence[int] = (6, 18),
-                   legacy_offset: str = "before_credits") -> DataFrame:
-    """Points per (position, period end, window).
+                   legacy_offset: str = "before_credits", month_end: dt.date | None = None) -> DataFrame:
+    """Points per (position, period end, window); of ``month_end`` alone where it is given.
 
     ``legacy_offset`` places the end of the legacy window: ``before_credits``
     (default) ends it where the earliest credited period begins;
@@ -107,6 +108,8 @@ def rolling_points(credits: DataFrame, periods: DataFrame, brokers: DataFrame, p
     if legacy_offset not in ("before_credits", "after_end"):
         raise ValueError("legacy_offset is 'before_credits' or 'after_end'")
     ends = period_ends(periods)
+    if month_end is not None:
+        ends = ends.where(F.col("period_end") == F.lit(month_end))
     live = periods.filter(is_live()).select("period_id", F.col("starts_on").alias("period_start"))
     c = credits.filter(earns_points(F.col("product"))).join(live, "period_id") \
         .groupBy("position_id", "period_start", line_of(F.col("product")).alias("line"), "policy") \

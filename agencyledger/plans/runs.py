@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from agencyledger.functions.temporal import is_live
 from agencyledger.operators.store import TableStore
 from agencyledger.plans import (audits, close, commissions, explanations, history, holders, identity_checks, loading, lookups,
-                                maintenance, matching, points, repair, reports, run_log, staging)
+                                maintenance, matching, monthly_points, points, repair, reports, run_log, staging)
 from agencyledger.session import checkpoint_root, lasting_folder, new_run_folder
 from agencyledger.sources.tables import Tables
 from agencyledger.streaming import load_control
@@ -537,6 +537,22 @@ def run_rolling_points(spark: SparkSession, base: str) -> DataFrame:
     return points.rolling_points(t.credits, t.periods, t.brokers, t.portfolio_moves, t.legacy_points)
 
 
+def run_rolling_points_update(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Points at the latest month end with credits: earlier credits come from the sums kept in ``folder``
+    (a new one by default), only that month's are read anew."""
+    t = Tables(spark, base)
+    store = TableStore(spark, folder or new_run_folder(spark, "monthly_points"))
+    months = t.periods.where(is_live()).select("period_id", "starts_on", "ends_on")
+    last = months.join(t.credits.select("period_id").distinct(), "period_id").agg(F.max(F.struct("starts_on", "ends_on"))).first()[0]
+    if last is None:
+        return points.rolling_points(t.credits, t.periods, t.brokers, t.portfolio_moves, t.legacy_points)
+    newest = months.where(F.col("starts_on") == F.lit(last["starts_on"])).select("period_id")
+    monthly_points.add_credits(store, t.credits.join(newest, "period_id", "left_anti"), t.periods, "earlier months")
+    monthly_points.add_credits(store, t.credits.join(newest, "period_id", "left_semi"), t.periods, str(last["starts_on"]))
+    return monthly_points.points_at(store, last["ends_on"] - dt.timedelta(days=1), t.periods, t.brokers, t.portfolio_moves,
+                                    t.legacy_points)
+
+
 def run_repair_portfolio(spark: SparkSession, base: str) -> DataFrame:
     """The changes a repair makes for every unmatched receipt of the data."""
     t = Tables(spark, base)
