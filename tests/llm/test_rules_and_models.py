@@ -132,6 +132,49 @@ def test_unruled_gambling_hosts_are_blocked(spark, sf001):
     assert wrong.count() <= 0.05 * found.count()
 
 
+def test_urls_of_unseen_hosts(spark):
+    """Made-up hosts; those judged are not among the labelled ones.  Few of the bad ones bear a listed word."""
+    rng = random.Random(11)
+
+    def some(letters, n):
+        return "".join(rng.choices(letters, k=n))
+
+    def host_urls():
+        bad = rng.random() < 0.4
+        name = some("abdeilmnorst", rng.randint(4, 9))
+        if bad:
+            name = f"{name}-{rng.choice(['win', 'free', 'casino', 'deal'])}{some('0123456789', 3)}.{rng.choice(['top', 'top', 'com'])}"
+        else:
+            name += rng.choice([".com", ".org", ".com", ".top"])
+        for _ in range(6):
+            tail = f"go?id={some('0123456789', 8)}&s={some('abc', 3)}" if bad and rng.random() < 0.7 else "news/" + some("abcdef", 9)
+            yield f"http://{name}/{tail}", name, int(bad)
+    seen, unseen = ([u for _ in range(150) for u in host_urls()] for _ in range(2))
+    labelled = spark.createDataFrame([(u, bad) for u, _, bad in seen], "url string, label int")
+    pages = spark.createDataFrame([(k, u) for k, (u, _, _) in enumerate(unseen)], "page_id long, url string")
+    found = url_filter.judge_urls(pages, [], labelled).withColumn("listed", url_filter.suspect_host(F.col("host"))).collect()
+    right = sum((r.verdict == "block") == bool(unseen[r.page_id][2]) for r in found) / len(unseen)
+    by_list = sum(bool(r.listed) == bool(unseen[r.page_id][2]) for r in found) / len(unseen)
+    assert len(found) == len(unseen) and right >= 0.95 and right > by_list
+
+
+def test_weak_signs_label_pages(spark):
+    # Made-up pages.
+    casino = "<p>Casino and poker: the best casino of all.</p><script>var x = 'news'</script>"
+    rows = [("http://a.com/", casino, 1.0), ("http://a.com/", "<p>A casino was built here in 1900.</p>" + "word " * 30, 0.0),
+            ("http://my-casino.com/", None, 1.0), ("http://a.com/?url=b", "<a href=x>x</a> <a href=y>y</a>", 1.0),
+            ("http://a.com/?url=b", "plain words of a page", 0.0), (None, None, 0.0), ("", "<a " * 50_000, 0.0)]
+    pages = spark.createDataFrame(rows, "url string, html string, want double")
+    label = url_filter.weak_label(url_filter.address(F.col("url"))[0], F.col("url"), F.col("html"))
+    assert [r.found for r in pages.select(label.alias("found")).collect()] == [want for *_, want in rows]
+
+
+def test_long_and_repeated_addresses(spark):
+    urls = ["http://a.com/" + "x" * 100_000, "http://casino.com/1", "http://casino.com/1", None, None]
+    pages = spark.createDataFrame([(k // 2, u, "k", 1) for k, u in enumerate(urls)], "page_id long, url string, label string, n int")
+    assert url_filter.judge_urls(pages, jobs.URL_RULES).count() == 5
+
+
 def test_toxicity_on_held_out_rows(spark, sf001, odd_docs, no_docs):
     marks = spark.read.parquet(sf001 + "/labels.parquet").select("doc_id", "toxic")
     rows = jobs.run_toxicity(spark, sf001).filter("held_out").join(marks, "doc_id").collect()
