@@ -7,8 +7,8 @@ the same holder.  How much a name tells is learned from the data: agreement by
 chance from how common names, words and legal forms are among all holders,
 agreement of true pairs by expectation and maximisation over the candidates.
 
-Only a failing id and a valid one ever meet, through spellings that at most a
-few dozen valid ids share, so no frequent name or placeholder id makes many pairs.
+Only a failing id and a valid one ever meet, through parts that at most a few
+hundred valid ids share, so no frequent name or placeholder id makes many pairs.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from agencyledger.functions.identifiers import company_id_check, personal_id_check
 from agencyledger.operators.joins import join_to_summary
+from agencyledger.plans.identity_checks import ids_a_slip_away
 from agencyledger.session import checkpoint_root
 
 LEGAL_FORMS = ("SA", "SAU", "SL", "SLU", "SLL", "SLP", "SC", "CB")
 SMALL_WORDS = ("Y", "E", "DE", "DEL", "LA", "EL", "LOS", "LAS")
-ID_LENGTH = 9
 # Agreement of names: same but for two letters, a word in common, none.
 SAME, SHARED, OTHER = 2, 1, 0
 SAME_HOLDER = 0.9
@@ -41,32 +41,14 @@ def name_words(name: Column) -> Column:
     return F.filter(F.split(plain, " "), lambda w: w != "")
 
 
-def _near_spellings(c: str) -> list[Column]:
-    """``c`` with each character left open."""
-    return [F.concat(F.substring(c, 1, k - 1), F.lit("_"), F.substring(c, k + 1, ID_LENGTH + 1))
-            for k in range(1, ID_LENGTH + 1)]
-
-
-def _without_one(c: str, length: int) -> list[Column]:
-    return [F.concat(F.substring(c, 1, k - 1), F.substring(c, k + 1, length)) for k in range(1, length + 1)]
-
-
-def _swapped(c: str) -> list[Column]:
-    return [F.concat(F.substring(c, 1, k - 1), F.substring(c, k + 1, 1), F.substring(c, k, 1), F.substring(c, k + 2, ID_LENGTH))
-            for k in range(1, ID_LENGTH)]
-
-
 def slip_candidates(failing: DataFrame, valid: DataFrame) -> DataFrame:
     """Each ``failing`` row with every ``valid`` row whose ``id`` is one slip away.
 
     ``valid``'s columns get the prefix ``known_``.
     """
-    index = valid.select(*[F.col(c).alias("known_" + c) for c in valid.columns],
-                         F.explode(F.array(F.col("id"), *_near_spellings("id"), *_without_one("id", ID_LENGTH))).alias("spelling"))
-    asked = F.when(F.length("id") == ID_LENGTH, F.array(*_near_spellings("id"), *_swapped("id"))) \
-        .when(F.length("id") == ID_LENGTH - 1, F.array("id")) \
-        .when(F.length("id") == ID_LENGTH + 1, F.array(*_without_one("id", ID_LENGTH + 1)))
-    return failing.withColumn("spelling", F.explode(asked)).join(index, "spelling").drop("spelling").distinct()
+    known = valid.select(*[F.col(c).alias("known_" + c) for c in valid.columns])
+    # Compressed tables hold far more than their files' size, by which the planner would broadcast them.
+    return ids_a_slip_away(failing, valid).join(failing.hint("merge"), "id").join(known.hint("merge"), "known_id")
 
 
 def match_weights(patterns: dict[tuple[int, bool], int], by_chance: dict[tuple[int, bool], float],
@@ -155,7 +137,7 @@ def link_holders(portfolio: DataFrame) -> DataFrame:
         .where("n = 1").select(F.lit("").alias("id"), "core", "form", "sole_id")
 
     linked = join_to_summary(ids, slips, ["id", "core", "form"], "left")
-    linked = join_to_summary(linked, sole, ["id", "core", "form"], "left").select(
+    linked = join_to_summary(linked, sole.hint("merge"), ["id", "core", "form"], "left").select(
         "id", "core", "form",
         F.when(F.col("valid"), F.col("id")).otherwise(F.coalesce("slip_of", "sole_id", F.concat_ws(" ", "id", "core", "form")))
         .alias("holder"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agencyledger.functions.identifiers import company_id_check, iban_check, personal_id_check
@@ -61,6 +61,35 @@ def id_quality_summary(personal: DataFrame, company: DataFrame, accounts: DataFr
     return every.groupBy("check", "source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _swapped(c: str) -> list[Column]:
+    return [F.concat(F.substring(c, 1, k - 1), F.substring(c, k + 1, 1), F.substring(c, k, 1), F.substring(c, k + 2, ID_LENGTH))
+            for k in range(1, ID_LENGTH)]
+
+
+def ids_a_slip_away(failing: DataFrame, valid: DataFrame) -> DataFrame:
+    """Pairs of an ``id`` of ``failing`` and a ``known_id``, the ``id`` of ``valid``, that one slip turns into each other.
+
+    A slip is a wrong, missing or added character or two neighbours swapped.
+    No id may be in both inputs.
+
+    It leaves two thirds of a valid id as they are, unless it swaps neighbours
+    of different thirds, so ids meet by two thirds, which a few hundred valid
+    ids share at most, and are then compared.
+    """
+    def thirds(c: Column) -> list[Column]:
+        return [F.concat(F.lit("<"), F.substring(c, 1, 6)), F.concat(F.lit(">"), F.substring(c, -6, 6)),
+                F.concat(F.substring(c, 1, 3), F.lit("-"), F.substring(c, -3, 3))]
+
+    swapped = _swapped("id")
+    index = valid.select(F.col("id").alias("known_id"), F.explode(F.array(*thirds(F.col("id")))).alias("part"))
+    asked = failing.select("id").where(F.length("id").between(ID_LENGTH - 1, ID_LENGTH + 1)).distinct() \
+        .select("id", F.explode(F.array(*thirds(F.col("id")), thirds(swapped[2])[0], thirds(swapped[5])[0])).alias("part"))
+    # The planner takes exploded rows for as few as they came from and would broadcast them.
+    return asked.join(index.hint("merge"), "part") \
+        .where((F.levenshtein("id", "known_id", 1) == 1) | ((F.length("id") == ID_LENGTH) & F.col("known_id").isin(*swapped))) \
+        .select("id", "known_id").distinct()
+
+
 def repair_tax_ids(brokers: DataFrame, portfolio: DataFrame) -> DataFrame:
     """A proposal for each tax id that fails its check.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 from agencyledger.functions.identifiers import NIF_LETTERS
-from agencyledger.plans.holders import link_holders
+from agencyledger.plans.holders import link_holders, slip_candidates
+from agencyledger.plans.identity_checks import ids_a_slip_away
 
 KINDS = ["Asesores", "Gestion", "Correduria", "Grupo", "Riesgos", "Inversiones", "Servicios", "Mediacion"]
 PLACES = ["Norte", "Sur", "Ebro", "Tajo", "Meseta", "Levante", "Rio Claro", "Sierra", "Bahia", "Valle Alto"]
@@ -55,3 +56,26 @@ def test_holders_without_id_or_name(spark):
     assert found["12345678Z", None] == ("12345678Z", "tax_id", 1)
     assert found["", "Riesgos Ebro SA"][1] == "none" and found[None, None][1:] == ("none", 2)
     assert link_holders(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_ids_a_slip_away_are_those_of_all_pairs(spark):
+    """Made-up ids close to each other, against every slip of every valid id."""
+    rng = random.Random(4)
+    valid = {"".join(rng.choices("12", k=8)) + rng.choice("AB") for _ in range(60)}
+    failing = {"".join(rng.choices("12", k=rng.choice([6, 7, 8, 9]))) + rng.choice("ABC") for _ in range(400)} - valid
+    failing |= {"", "1", "????????????"}
+
+    def slips(i: str) -> set[str]:
+        cut = [(i[:k], i[k:]) for k in range(10)]
+        return {a + c + b[1:] for a, b in cut[:9] for c in "12ABC"} | {a + b[1:] for a, b in cut[:9]} \
+            | {a + c + b for a, b in cut for c in "12ABC"} | {a + b[1] + b[0] + b[2:] for a, b in cut[:8]}
+    found = ids_a_slip_away(spark.createDataFrame([(i,) for i in failing], "id string"),
+                            spark.createDataFrame([(i,) for i in valid], "id string")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, v) for v in valid for i in slips(v) & failing)
+
+
+def test_holders_are_not_sent_whole_to_every_task(spark):
+    """The planner takes these tables for small ones, as it does compressed files."""
+    ids = spark.range(1000).selectExpr("lpad(id, 9, '0') AS id", "'' AS core")
+    plan = slip_candidates(ids.where("id < '000000500'"), ids.where("id >= '000000500'"))._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
