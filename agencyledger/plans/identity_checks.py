@@ -97,22 +97,10 @@ def repair_tax_ids(brokers: DataFrame, portfolio: DataFrame) -> DataFrame:
     dots and in capitals; ``known`` when exactly one valid id of the tables is
     one wrong character or one swap of neighbours away; else ``none``.
     ``candidates`` is the number of such ids.
-
-    Known ids are indexed by their spellings with one character left open, and
-    failing ids look up theirs, so only ids that share a spelling ever meet.
     """
     def valid(c: str):
         return F.coalesce(personal_id_check(c)["is_valid"], F.lit(False)) | company_id_check(c)["is_valid"]
 
-    def with_gap(c: str, place: int):
-        return F.struct(F.lit(place).alias("place"), F.concat(
-            F.substring(c, 1, place - 1), F.substring(c, place + 1, ID_LENGTH)).alias("rest"))
-
-    def swapped(place: int):
-        return F.struct(F.lit(0).alias("place"), F.concat(
-            F.substring("cleaned", 1, place - 1), F.substring("cleaned", place + 1, 1),
-            F.substring("cleaned", place, 1), F.substring("cleaned", place + 2, ID_LENGTH)).alias("rest"))
-
     ids = brokers.select("tax_id").unionByName(portfolio.select(F.col("holder_tax_id").alias("tax_id"))) \
         .where("tax_id IS NOT NULL").distinct()
     cleaned = F.translate(F.regexp_replace("tax_id", r"(?U)[\s.\-]", ""), string.ascii_lowercase, string.ascii_uppercase)
@@ -125,15 +113,11 @@ def repair_tax_ids(brokers: DataFrame, portfolio: DataFrame) -> DataFrame:
         F.max(F.when(F.col("at") == 1, F.col("text"))).alias("cleaned"),
         F.bool_or(F.when(F.col("at") == 1, F.col("valid"))).alias("cleaned_valid")).checkpoint()
     failing = ids.where("NOT valid AND cleaned != ''").drop("valid")
-    gaps = range(1, ID_LENGTH + 1)
-    index = ids.where("valid").select(F.col("tax_id").alias("known"), F.explode(F.array(
-        F.struct(F.lit(0).alias("place"), F.col("tax_id").alias("rest")), *[with_gap("tax_id", p) for p in gaps])).alias("key"))
-    asked = failing.where(~F.col("cleaned_valid") & (F.length("cleaned") == ID_LENGTH)).select("tax_id", F.explode(F.array(
-        *[with_gap("cleaned", p) for p in gaps], *[swapped(p) for p in gaps[:-1]])).alias("key"))
-    found = asked.join(index, "key").select("tax_id", "known").distinct().groupBy("tax_id") \
-        .agg(F.count("*").cast("int").alias("candidates"), F.min("known").alias("known"))
+    asked = failing.where(~F.col("cleaned_valid") & (F.length("cleaned") == ID_LENGTH)).select(F.col("cleaned").alias("id"))
+    found = ids_a_slip_away(asked, ids.where("valid").select(F.col("tax_id").alias("id"))) \
+        .groupBy(F.col("id").alias("cleaned")).agg(F.count("*").cast("int").alias("candidates"), F.min("known_id").alias("known"))
     one = F.col("candidates") == 1
-    return failing.join(found, "tax_id", "left").select(
+    return failing.join(found, "cleaned", "left").select(
         "tax_id", F.when(F.col("cleaned_valid"), "cleaned").when(one, "known").otherwise("none").alias("method"),
         F.when(F.col("cleaned_valid"), F.col("cleaned")).when(one, F.col("known")).alias("proposal"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"))

@@ -137,3 +137,10 @@ def test_slips_in_known_ids_are_repaired(spark, made_up_ids):
     assert len(repaired) >= 0.95 * len(slips)
     assert all((found[i]["method"] == "known") == (found[i]["candidates"] == 1) for i in slips)
     assert found["12"]["method"] == "none" and found["12"]["proposal"] is None
+
+
+def test_known_tax_ids_are_not_sent_whole_to_every_task(spark):
+    """The planner takes these tables for small ones, as it does compressed files."""
+    ids = spark.range(1000).selectExpr("lpad(id, 9, '0') AS tax_id")
+    plan = identity_checks.repair_tax_ids(ids, ids.withColumnRenamed("tax_id", "holder_tax_id"))._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
