@@ -7,6 +7,9 @@ ids of the pieces it has met; only new ones go through the merges.  The memory
 has two generations: when the young one is full it becomes the old one, and
 pieces met again return to the young one, so rare words are forgotten and
 common ones never are.
+
+Vocabularies with word ends ignore white space and capitals, so their texts are
+only split at white space, and a word is merged once however it is written.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from array import array
 _PIECE = re.compile(r"""\n(?=[^\W_])|[ \n]*+[^\W_]++(?=[!-&(-;=?@\[-^`{}~]++(?:[ \n]|\Z))|[ \n]*+[^ \n]++|[ \n]++""")
 # White space other than a blank or a line feed, which may join onto either.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+# Control characters that Python, but no tokenizer, takes for white space.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# A word and the marks that end it.
+_MARKED = re.compile(r"([^\W_]++)([!-&(-;=?@\[-^`{}~]++)")
 # Plain words, which no splitter or normalizer of these tokenizers takes apart.
 _PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _GENERATION = 400_000
@@ -58,6 +65,7 @@ class WordTokenizer(dict):
         self.dtype, self.code = ("<u2", "H") if small else ("<u4", "I")
         # Vocabularies with word ends have no blanks and no capitals.
         self.bare = bool(self.tokenizer.model.end_of_word_suffix)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.old: dict[str, bytes] = {}
 
     def _new_ids(self, piece: str) -> bytes:
@@ -71,19 +79,37 @@ class WordTokenizer(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.old.get(piece)
         if ids is None:
-            ids = self._new_ids(piece)
+            marked = self.bare and _MARKED.fullmatch(piece)
+            ids = self[marked[1]] + self[marked[2]] if marked else self._new_ids(piece)
         # Very long words are rare and not worth remembering.
         if len(piece) <= _LONGEST:
             self[piece] = ids
         return ids
 
+    def _small_letters(self, text: str) -> str:
+        """``text`` in small letters where that surely keeps its ids.
+
+        Beyond Latin-1 a small letter may join an accent that its capital does not.
+        """
+        if not text.isascii():
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return text
+        small = text.lower()
+        return text if any(token in small for token in self.added) else small
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.bare:
+            return [text] if any(c in text for c in _SEPARATORS) else self._small_letters(text).split()
+        return [text] if _OTHER_SPACE.search(text) else _PIECE.findall(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to those of encoding it as a whole."""
         if len(self) > _GENERATION:
             self.old = dict(self)
             self.clear()
-        return [self._new_ids(t) if _OTHER_SPACE.search(t) else b"".join(map(self.__getitem__, _PIECE.findall(t)))
-                for t in texts]
+        return [b"".join(map(self.__getitem__, self._pieces(t))) for t in texts]
 
 
 def open_tokenizer(path: str) -> WordTokenizer:

@@ -44,6 +44,25 @@ def test_forgotten_words_keep_their_ids(tokenizer, name, monkeypatch):
     assert 0 < len(mine) < 70 and len(mine.old) < 70
 
 
+def test_white_space_and_capitals_keep_the_ids(tokenizer):
+    """Made-up texts with every white space, separators, special words in capitals, and accents that only small letters join."""
+    path = tokenizer("word_bpe_49k.json")
+    texts = ["Ab\xa0cd\x85ef\u2028gh\u3000ij\x0bkl\x0cmn\top", "A\x1dB", "X <|ENDOFTEXT|> Y", "H\u0331 T\u0308 J\u030c", "ΟΔΟΣ Σ.",
+             "İI I\u0307", "ÀÉ, ÞÐ! ªº µ", "a.5: (B), c\u200bD \u180eE", "IT'S, 'Tis don'T!"]
+    model = Tokenizer.from_file(path)
+    mine = WordTokenizer(path)
+    assert [np.frombuffer(b, mine.dtype).tolist() for b in mine.encode(texts)] \
+        == [model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_is_merged_once_however_it_is_written(tokenizer):
+    mine, merged = WordTokenizer(tokenizer("word_bpe_49k.json")), []
+    merge = mine.merges
+    mine.merges = lambda word: merged.append(word) or merge(word)
+    mine.encode(["Granero granero\ngranero, GRANERO. \n granero"])
+    assert merged == ["granero"]
+
+
 def test_smallest_hash_of_a_document(spark):
     least = spark.range(1).select(packing._spread(F.lit(-2 ** 31).cast("int")).alias("spread"))
     assert least.first()["spread"] == 2 ** 31
